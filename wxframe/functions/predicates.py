@@ -57,3 +57,11 @@ def rule_reasons() -> Column:
         F.when(~has_source(), F.lit(RULE_NO_SOURCE)),
         F.when(~quality_accepted(), F.lit(RULE_FAILED_QUALITY)),
     ))
+
+
+# The same rules as SQL text, for queries written in SQL over ``daily_obs``.
+VALID_SQL = (
+    "value NOT IN (9999, -9999) AND coalesce(s_flag, '') <> '' "
+    "AND coalesce(q_flag, '') IN ('', 'Z', 'W')"
+)
+VALID_TEMPERATURE_SQL = f"{VALID_SQL} AND element IN ('TMAX', 'TMIN')"

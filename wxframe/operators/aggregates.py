@@ -11,8 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxframe.functions.predicates import is_temperature, is_valid
-from wxframe.functions.text import decimal_number, eight_digit_date
+from wxframe.functions.predicates import (
+    VALID_SQL,
+    VALID_TEMPERATURE_SQL,
+    is_temperature,
+    is_valid,
+)
+from wxframe.functions.text import (
+    DECIMAL_RE,
+    EIGHT_DIGITS_RE,
+    decimal_number,
+    eight_digit_date,
+)
 from wxframe.operators.filters import valid_element, valid_temperatures
 from wxframe.schema import TMAX, TMIN
 
@@ -222,3 +232,109 @@ def measurement_means(measurements: DataFrame) -> DataFrame:
             .where(F.col("number").isNotNull() & (F.col("number") != 9999))
             .groupBy("measurement")
             .agg(F.avg("number").alias("avg_value")))
+
+
+# ---------------------------------------------------------------- SQL forms
+# Reference SQL over ``daily_obs`` / ``measurements`` views, used to
+# cross-check the operators.  quantile_disc(x, 0.5) is the lower median.
+
+YEARLY_MEAN_TEMPS_SQL = f"""
+SELECT year, element, avg(value) AS avg_value
+FROM daily_obs WHERE {VALID_TEMPERATURE_SQL} GROUP BY year, element
+"""
+
+YEARLY_COLDEST_TMIN_SQL = f"""
+SELECT year, min(value) AS value
+FROM daily_obs WHERE {VALID_SQL} AND element = 'TMIN' GROUP BY year
+"""
+
+YEARLY_HOTTEST_TMAX_SQL = f"""
+SELECT year, max(value) AS value
+FROM daily_obs WHERE {VALID_SQL} AND element = 'TMAX' GROUP BY year
+"""
+
+STATION_MIN_BY_YEAR_SQL = f"""
+SELECT year, element, station_id, min(value) AS station_temp
+FROM daily_obs WHERE {VALID_TEMPERATURE_SQL} GROUP BY year, element, station_id
+"""
+
+STATION_TMAX_MEDIAN_BY_YEAR_SQL = f"""
+SELECT year, station_id, CAST(quantile_disc(value, 0.5) AS BIGINT) AS median_value
+FROM daily_obs WHERE {VALID_SQL} AND element = 'TMAX' GROUP BY year, station_id
+"""
+
+STATION_TMIN_MEDIAN_BY_YEAR_SQL = f"""
+SELECT year, station_id, CAST(quantile_disc(value, 0.5) AS BIGINT) AS median_value
+FROM daily_obs WHERE {VALID_SQL} AND element = 'TMIN' GROUP BY year, station_id
+"""
+
+YEARLY_DISTINCT_TMAX_SQL = f"""
+SELECT DISTINCT year, value
+FROM daily_obs WHERE {VALID_SQL} AND element = 'TMAX'
+"""
+
+DISTINCT_TEMPERATURE_READINGS_SQL = f"""
+SELECT DISTINCT year, element, station_id, dt, value
+FROM daily_obs WHERE {VALID_TEMPERATURE_SQL}
+"""
+
+STATION_YEAR_SUMMARY_SQL = f"""
+SELECT year, station_id, element, count(*) AS n_valid, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS avg_value
+FROM daily_obs WHERE {VALID_TEMPERATURE_SQL} GROUP BY year, station_id, element
+"""
+
+STATION_ALL_TIME_EXTREMES_SQL = f"""
+SELECT station_id,
+       max(value) FILTER (WHERE element = 'TMAX') AS max_tmax,
+       min(value) FILTER (WHERE element = 'TMIN') AS min_tmin
+FROM daily_obs WHERE {VALID_TEMPERATURE_SQL} GROUP BY station_id
+"""
+
+STATIONS_PER_YEAR_SQL = f"""
+SELECT year, element, count(DISTINCT station_id) AS n_stations
+FROM daily_obs WHERE {VALID_TEMPERATURE_SQL} GROUP BY year, element
+"""
+
+STATION_DAY_COVERAGE_SQL = f"""
+SELECT year, station_id, element, count(DISTINCT dt) AS n_days
+FROM daily_obs WHERE {VALID_TEMPERATURE_SQL} GROUP BY year, station_id, element
+"""
+
+DAILY_TEMPERATURE_RANGE_SQL = f"""
+WITH days AS (
+  SELECT year, station_id, dt,
+         max(value) FILTER (WHERE element = 'TMAX') AS tmax,
+         min(value) FILTER (WHERE element = 'TMIN') AS tmin
+  FROM daily_obs WHERE {VALID_TEMPERATURE_SQL} GROUP BY year, station_id, dt)
+SELECT year, count(*) AS n_days, avg(tmax - tmin) AS avg_range
+FROM days WHERE tmax IS NOT NULL AND tmin IS NOT NULL GROUP BY year
+"""
+
+MONTHLY_MEAN_TEMPS_SQL = f"""
+SELECT CAST(substr(dt, 1, 4) AS INTEGER) AS obs_year,
+       CAST(substr(dt, 5, 2) AS INTEGER) AS month, element, avg(value) AS avg_value
+FROM daily_obs
+WHERE {VALID_TEMPERATURE_SQL} AND regexp_matches(dt, '{EIGHT_DIGITS_RE}')
+GROUP BY 1, 2, 3
+"""
+
+YEARLY_SUMMARY_SQL = f"""
+SELECT year, count(*) AS n_rows,
+       count(*) FILTER (WHERE {VALID_SQL} AND element = 'TMAX') AS n_tmax,
+       count(*) FILTER (WHERE {VALID_SQL} AND element = 'TMIN') AS n_tmin,
+       avg(value) FILTER (WHERE {VALID_SQL} AND element = 'TMAX') AS avg_tmax,
+       avg(value) FILTER (WHERE {VALID_SQL} AND element = 'TMIN') AS avg_tmin,
+       max(value) FILTER (WHERE {VALID_SQL} AND element = 'TMAX') AS max_tmax,
+       min(value) FILTER (WHERE {VALID_SQL} AND element = 'TMIN') AS min_tmin,
+       count(DISTINCT station_id) FILTER (WHERE {VALID_TEMPERATURE_SQL}) AS n_stations
+FROM daily_obs GROUP BY year
+"""
+
+MEASUREMENT_MEANS_SQL = f"""
+SELECT measurement, avg(number) AS avg_value FROM (
+  SELECT measurement, TRY_CAST(regexp_extract(value, '{DECIMAL_RE}', 1) AS DOUBLE) AS number
+  FROM measurements WHERE measurement IN ('TMIN', 'TMAX'))
+WHERE number IS NOT NULL AND number <> 9999
+GROUP BY measurement
+"""

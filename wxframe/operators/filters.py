@@ -19,7 +19,8 @@ from wxframe.functions.predicates import (
     quality_accepted,
     rule_reasons,
 )
-from wxframe.functions.text import eight_digit_date
+from wxframe.functions.predicates import VALID_SQL
+from wxframe.functions.text import EIGHT_DIGITS_RE, eight_digit_date
 from wxframe.schema import OBS_COLUMNS, TEMPERATURE_ELEMENTS
 
 
@@ -85,3 +86,36 @@ def out_of_year_readings(obs: DataFrame) -> DataFrame:
 def preview_rows(obs: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows of a table, as a quick look at its contents."""
     return obs.limit(n)
+
+
+# ---------------------------------------------------------------- SQL forms
+# Reference SQL over a ``daily_obs`` view, used to cross-check the operators.
+
+VALID_READINGS_SQL = f"SELECT * FROM daily_obs WHERE {VALID_SQL}"
+
+TEMPERATURE_READINGS_SQL = "SELECT * FROM daily_obs WHERE element IN ('TMAX', 'TMIN')"
+
+NON_MISSING_READINGS_SQL = "SELECT * FROM daily_obs WHERE value NOT IN (9999, -9999)"
+
+SOURCED_READINGS_SQL = "SELECT * FROM daily_obs WHERE coalesce(s_flag, '') <> ''"
+
+QUALITY_ACCEPTED_READINGS_SQL = (
+    "SELECT * FROM daily_obs WHERE coalesce(q_flag, '') IN ('', 'Z', 'W')")
+
+REJECTED_READINGS_SQL = f"""
+SELECT *, list_filter([
+         CASE WHEN value IN (9999, -9999) THEN 'missing_value' END,
+         CASE WHEN coalesce(s_flag, '') = '' THEN 'no_source' END,
+         CASE WHEN coalesce(q_flag, '') NOT IN ('', 'Z', 'W') THEN 'failed_quality' END],
+       lambda x: x IS NOT NULL) AS reasons
+FROM daily_obs
+WHERE NOT ({VALID_SQL})
+"""
+
+OUT_OF_YEAR_READINGS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN regexp_matches(dt, '{EIGHT_DIGITS_RE}')
+                 THEN CAST(substr(dt, 1, 4) AS INTEGER) END AS dt_year
+  FROM daily_obs)
+WHERE dt_year IS NULL OR dt_year <> year
+"""

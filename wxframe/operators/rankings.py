@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxframe.functions.predicates import VALID_SQL, VALID_TEMPERATURE_SQL
 from wxframe.operators.aggregates import station_extremes
 from wxframe.operators.filters import valid_element, valid_temperatures
 from wxframe.schema import TMAX, TMIN
@@ -145,3 +146,86 @@ def record_holders(obs: DataFrame) -> DataFrame:
     return (temps.join(F.broadcast(records), ["element", "value"], "left_semi")
                  .select("element", "year", "station_id", "dt", "value")
                  .distinct())
+
+
+# ---------------------------------------------------------------- SQL forms
+# Reference SQL over a ``daily_obs`` view, used to cross-check the operators.
+
+def _station_ranking_sql(element: str, score: str, direction: str) -> str:
+    return f"""
+WITH scores AS (
+  SELECT year, station_id, {score}(value) AS station_temp
+  FROM daily_obs WHERE {VALID_SQL} AND element = '{element}'
+  GROUP BY year, station_id),
+ranked AS (
+  SELECT year,
+         CAST(row_number() OVER (PARTITION BY year
+              ORDER BY station_temp {direction}, station_id) AS INTEGER) AS rank,
+         station_id, station_temp
+  FROM scores)
+SELECT year, rank, station_id, station_temp FROM ranked WHERE rank <= 5
+"""
+
+
+def _day_by_year_sql(element: str, direction: str) -> str:
+    return f"""
+SELECT year, station_id, dt, value FROM (
+  SELECT year, station_id, dt, value,
+         row_number() OVER (PARTITION BY year
+                            ORDER BY value {direction}, dt, station_id) AS rn
+  FROM daily_obs WHERE {VALID_SQL} AND element = '{element}')
+WHERE rn = 1
+"""
+
+
+def _day_ever_sql(element: str, direction: str) -> str:
+    return f"""
+SELECT year, station_id, dt, value
+FROM daily_obs WHERE {VALID_SQL} AND element = '{element}'
+ORDER BY value {direction}, year, dt, station_id
+LIMIT 1
+"""
+
+
+def _progression_sql(element: str, direction: str, running: str, beats: str) -> str:
+    return f"""
+WITH yearly AS ({_day_by_year_sql(element, direction)}),
+walked AS (
+  SELECT *, {running}(value) OVER (ORDER BY year
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM yearly)
+SELECT year, station_id, dt, value FROM walked
+WHERE value {beats} 0 AND (prev IS NULL OR value {beats} prev)
+"""
+
+
+COLDEST_STATIONS_BY_YEAR_SQL = _station_ranking_sql("TMIN", "min", "ASC")
+HOTTEST_STATIONS_BY_YEAR_SQL = _station_ranking_sql("TMAX", "min", "DESC")
+HOTTEST_STATIONS_BY_PEAK_SQL = _station_ranking_sql("TMAX", "max", "DESC")
+HOTTEST_DAY_BY_YEAR_SQL = _day_by_year_sql("TMAX", "DESC")
+COLDEST_DAY_BY_YEAR_SQL = _day_by_year_sql("TMIN", "ASC")
+HOTTEST_DAY_EVER_SQL = _day_ever_sql("TMAX", "DESC")
+COLDEST_DAY_EVER_SQL = _day_ever_sql("TMIN", "ASC")
+HEAT_RECORD_PROGRESSION_SQL = _progression_sql("TMAX", "DESC", "max", ">")
+COLD_RECORD_PROGRESSION_SQL = _progression_sql("TMIN", "ASC", "min", "<")
+
+RECORD_HOLDERS_SQL = f"""
+WITH temps AS (SELECT * FROM daily_obs WHERE {VALID_TEMPERATURE_SQL}),
+records AS (
+  SELECT max(value) FILTER (WHERE element = 'TMAX') AS hottest,
+         min(value) FILTER (WHERE element = 'TMIN') AS coldest
+  FROM temps)
+SELECT DISTINCT element, year, station_id, dt, value
+FROM temps, records
+WHERE (element = 'TMAX' AND value = hottest) OR (element = 'TMIN' AND value = coldest)
+"""
+
+# The all-time records as a tracker starting from a record of 0 reports them:
+# the hottest TMAX only when above 0, the coldest TMIN only when below 0.
+RECORD_TRACKER_SQL = f"""
+SELECT 'TMAX' AS element, year, station_id, dt, value
+FROM ({HOTTEST_DAY_EVER_SQL}) WHERE value > 0
+UNION ALL
+SELECT 'TMIN' AS element, year, station_id, dt, value
+FROM ({COLDEST_DAY_EVER_SQL}) WHERE value < 0
+"""

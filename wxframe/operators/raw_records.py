@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxframe.functions.text import split_fields, strip_whitespace
+from wxframe.functions.text import (
+    OUTER_WHITESPACE_RE,
+    split_fields,
+    strip_whitespace,
+)
 
 RECORD_FIELDS = 8
 
@@ -57,3 +61,33 @@ def date_keyed_records(lines: DataFrame) -> DataFrame:
     f = F.col("fields")
     record = F.concat(F.concat_ws(",", f[1], f[0], f[2], f[3]), F.lit(","))
     return complete_records(lines).select(record.alias("record"))
+
+
+# ---------------------------------------------------------------- SQL forms
+# Reference SQL over an ``obs_lines`` view, used to cross-check the operators.
+
+NORMALIZED_FIELDS_SQL = (
+    f"string_split(upper(regexp_replace(line, '{OUTER_WHITESPACE_RE}', '', 'g')), ',')")
+
+NORMALIZED_RECORDS_SQL = f"SELECT line, {NORMALIZED_FIELDS_SQL} AS fields FROM obs_lines"
+
+FIELD_COUNT_PROFILE_SQL = f"""
+SELECT CAST(len({NORMALIZED_FIELDS_SQL}) AS INTEGER) AS n_fields, count(*) AS n_lines
+FROM obs_lines GROUP BY 1
+"""
+
+COMPLETE_RECORDS_SQL = f"""
+SELECT line, fields FROM ({NORMALIZED_RECORDS_SQL}) WHERE len(fields) = 8
+"""
+
+RECORD_FIELDS_SQL = f"""
+SELECT line, CAST(generate_subscripts(fields, 1) - 1 AS INTEGER) AS pos,
+       unnest(fields) AS field
+FROM ({COMPLETE_RECORDS_SQL})
+"""
+
+DATE_KEYED_RECORDS_SQL = f"""
+SELECT fields[2] || ',' || fields[1] || ',' || fields[3] || ',' || fields[4] || ','
+       AS record
+FROM ({COMPLETE_RECORDS_SQL})
+"""

@@ -6,8 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.functions.predicates import VALID_TEMPERATURE_SQL
 from wxframe.operators.filters import valid_temperatures
-from wxframe.operators.rankings import coldest_stations_by_year, hottest_stations_by_year
+from wxframe.operators.rankings import (
+    COLDEST_STATIONS_BY_YEAR_SQL,
+    HOTTEST_STATIONS_BY_YEAR_SQL,
+    coldest_stations_by_year,
+    hottest_stations_by_year,
+)
 from wxframe.schema import TMAX, TMIN
 
 RANK_COLUMNS = ["one", "two", "three", "four", "five"]
@@ -44,3 +50,31 @@ def station_ranking_report(obs: DataFrame) -> DataFrame:
     cold = ranking_across_columns(coldest_stations_by_year(obs, k), "coldest")
     hot = ranking_across_columns(hottest_stations_by_year(obs, k), "hottest")
     return cold.unionByName(hot)
+
+
+# ---------------------------------------------------------------- SQL forms
+# Reference SQL over a ``daily_obs`` view, used to cross-check the operators.
+
+YEARLY_MEAN_REPORT_SQL = f"""
+SELECT year, avg(value) FILTER (WHERE element = 'TMAX') AS tmax,
+       avg(value) FILTER (WHERE element = 'TMIN') AS tmin
+FROM daily_obs WHERE {VALID_TEMPERATURE_SQL} GROUP BY year
+"""
+
+
+def _across_columns_sql(ranking_sql: str, label: str) -> str:
+    return f"""
+SELECT year, '{label}' AS ranking,
+       max(station_id) FILTER (WHERE rank = 1) AS one,
+       max(station_id) FILTER (WHERE rank = 2) AS two,
+       max(station_id) FILTER (WHERE rank = 3) AS three,
+       max(station_id) FILTER (WHERE rank = 4) AS four,
+       max(station_id) FILTER (WHERE rank = 5) AS five
+FROM ({ranking_sql}) GROUP BY year
+"""
+
+
+STATION_RANKING_REPORT_SQL = (
+    _across_columns_sql(COLDEST_STATIONS_BY_YEAR_SQL, "coldest")
+    + "UNION ALL"
+    + _across_columns_sql(HOTTEST_STATIONS_BY_YEAR_SQL, "hottest"))

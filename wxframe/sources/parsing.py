@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.functions.text import (
+    INTEGER_RE,
     field,
     split_fields,
     strict_long,
     strip_whitespace,
 )
+from wxframe.sources.yearly_files import CURRENT_LINES_SQL, YEAR_FILE_RE
 
 # Quarantine reasons.
 TOO_FEW_FIELDS = "too_few_fields"
@@ -156,3 +158,55 @@ def key_count_errors(df: DataFrame) -> DataFrame:
     """Key-count lines that are dropped, as (line, reason)."""
     return (_with_key_count_parse(df).where(F.col("_reason").isNotNull())
             .select("line", F.col("_reason").alias("reason")))
+
+
+# ---------------------------------------------------------------- SQL forms
+# Reference SQL over an ``obs_lines`` view, used to cross-check the parsers.
+
+def _parsed_lines_sql(source: str) -> str:
+    return f"""
+SELECT *, f[1] AS station_id, f[2] AS dt, f[3] AS element,
+       TRY_CAST(regexp_extract(f[4], '{INTEGER_RE}', 1) AS BIGINT) AS value,
+       f[5] AS m_flag, f[6] AS q_flag, f[7] AS s_flag, coalesce(f[8], '') AS obs_time,
+       len(f) AS n_fields
+FROM (SELECT *, string_split(line, ',') AS f FROM ({source}))
+"""
+
+
+OBS_COLUMNS_SQL = "station_id, dt, element, value, m_flag, q_flag, s_flag, obs_time, year"
+
+MALFORMED_OBS_LINES_SQL = f"""
+SELECT file_name, delivered_at, line,
+       CASE WHEN n_fields < 7 THEN 'too_few_fields' ELSE 'bad_value' END AS reason
+FROM ({_parsed_lines_sql("SELECT * FROM obs_lines")})
+WHERE n_fields < 7 OR value IS NULL
+"""
+
+PARSED_CURRENT_OBSERVATIONS_SQL = f"""
+SELECT {OBS_COLUMNS_SQL}
+FROM ({_parsed_lines_sql(CURRENT_LINES_SQL)})
+WHERE n_fields >= 7 AND value IS NOT NULL
+"""
+
+PARSED_CURRENT_OBSERVATIONS_WITH_DELIVERY_SQL = f"""
+SELECT {OBS_COLUMNS_SQL}, delivered_at
+FROM ({_parsed_lines_sql(CURRENT_LINES_SQL)})
+WHERE n_fields >= 7 AND value IS NOT NULL
+"""
+
+PARSED_ALL_DELIVERIES_SQL = f"""
+SELECT {OBS_COLUMNS_SQL}, delivered_at
+FROM ({_parsed_lines_sql(
+    "SELECT *, CAST(regexp_extract(file_name, '" + YEAR_FILE_RE + "', 1) AS INTEGER) AS year "
+    "FROM obs_lines")})
+WHERE n_fields >= 7 AND value IS NOT NULL
+"""
+
+MEASUREMENT_ROWS_SQL = f"""
+SELECT station, date, measurement, value FROM (
+  SELECT f[1] AS station,
+         TRY_CAST(regexp_extract(f[2], '{INTEGER_RE}', 1) AS BIGINT) AS date,
+         f[3] AS measurement, f[4] AS value, len(f) AS n_fields
+  FROM (SELECT string_split(line, ',') AS f FROM ({CURRENT_LINES_SQL})))
+WHERE n_fields >= 4 AND date IS NOT NULL
+"""

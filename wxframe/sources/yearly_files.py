@@ -72,3 +72,20 @@ def scan_year_files(spark: SparkSession, root: str,
         year_of_file(F.col("_metadata.file_name")).alias("year"),
         F.col("value").alias("line"),
     )
+
+
+# ---------------------------------------------------------------- SQL forms
+# Reference SQL over an ``obs_lines`` view, used to cross-check the readers.
+
+CURRENT_LINES_SQL = f"""
+SELECT l.file_name, l.delivered_at, l.line,
+       CAST(substr(l.file_name, 1, 4) AS INTEGER) AS year
+FROM obs_lines l
+JOIN (SELECT file_name, max(delivered_at) AS delivered_at
+      FROM obs_lines GROUP BY file_name) c
+  ON l.file_name = c.file_name AND l.delivered_at = c.delivered_at
+WHERE regexp_matches(l.file_name, '{YEAR_FILE_RE}')
+  AND CAST(substr(l.file_name, 1, 4) AS INTEGER) BETWEEN {DEFAULT_YEARS[0]} AND {DEFAULT_YEARS[-1]}
+"""
+
+YEAR_LINES_SQL = f"SELECT year, line FROM ({CURRENT_LINES_SQL})"
