@@ -13,13 +13,20 @@ from pyspark.sql.types import StructType
 BATCH_COLUMN = "batch_id"
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving Parquet files under ``path`` as a stream with a fixed schema."""
+def read_stream(spark: SparkSession, folder: str, schema: StructType,
+                max_files_per_trigger: int | None = None,
+                file_glob: str | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream with a fixed schema.
+
+    ``file_glob`` restricts the stream to matching file names, so one table
+    can be streamed out of a folder that holds several.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
 
 
 def batch_update_writer(out_path: str) -> Callable[[DataFrame, int], None]:

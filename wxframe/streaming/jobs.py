@@ -24,7 +24,6 @@ from wxframe.schema import (
 )
 from wxframe.session import scratch_path
 from wxframe.sources.parsing import observation_errors, parse_key_counts, parse_observations
-from wxframe.sources.tables import table_path
 from wxframe.sources.yearly_files import year_of_file
 from wxframe.operators.filters import valid_temperatures
 from wxframe.streaming.common import (
@@ -46,8 +45,9 @@ def running_key_totals(lines: DataFrame) -> DataFrame:
 
 def start_key_totals(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
-                     available_now: bool = True) -> StreamingQuery:
-    lines = read_stream(spark, source, TALLY_LINES_SCHEMA, max_files_per_trigger)
+                     available_now: bool = True,
+                     file_glob: str | None = None) -> StreamingQuery:
+    lines = read_stream(spark, source, TALLY_LINES_SCHEMA, max_files_per_trigger, file_glob)
     return start_update_stream(running_key_totals(lines), out_path, checkpoint,
                                available_now)
 
@@ -67,8 +67,9 @@ def running_yearly_means(obs: DataFrame) -> DataFrame:
 
 def start_yearly_means(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger)
+                       available_now: bool = True,
+                       file_glob: str | None = None) -> StreamingQuery:
+    obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger, file_glob)
     return start_update_stream(running_yearly_means(obs), out_path, checkpoint,
                                available_now)
 
@@ -100,8 +101,9 @@ def running_records(obs: DataFrame) -> DataFrame:
 
 def start_record_tracker(spark: SparkSession, source: str, out_path: str,
                          checkpoint: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger)
+                         available_now: bool = True,
+                         file_glob: str | None = None) -> StreamingQuery:
+    obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger, file_glob)
     return start_update_stream(running_records(obs), out_path, checkpoint, available_now)
 
 
@@ -130,7 +132,8 @@ def _with_file_year(lines: DataFrame) -> DataFrame:
 
 def start_obs_ingest(spark: SparkSession, source: str, table: str, quarantine: str,
                      checkpoint: str, max_files_per_trigger: int | None = None,
-                     available_now: bool = True) -> list[StreamingQuery]:
+                     available_now: bool = True,
+                     file_glob: str | None = None) -> list[StreamingQuery]:
     """Append arriving yearly-file lines to a year-partitioned Parquet table.
 
     Every delivery is kept (rows carry ``delivered_at``).  The file sink's
@@ -139,7 +142,7 @@ def start_obs_ingest(spark: SparkSession, source: str, table: str, quarantine: s
     source with its own checkpoint.
     """
     lines = _with_file_year(read_stream(spark, source, OBS_LINES_SCHEMA,
-                                        max_files_per_trigger))
+                                        max_files_per_trigger, file_glob))
     rows = parse_observations(lines, keep=("delivered_at",))
     bad = observation_errors(lines).select(*QUARANTINE_COLUMNS)
     queries = []
@@ -163,31 +166,31 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 def streaming_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running key totals over the stored key-count lines, read as a stream."""
     out = scratch_path(spark, "stream-key-totals")
-    run_to_end(start_key_totals(spark, table_path(data_dir, "tally_lines"),
-                                f"{out}/updates", f"{out}/checkpoint"))
+    run_to_end(start_key_totals(spark, data_dir, f"{out}/updates", f"{out}/checkpoint",
+                                file_glob="tally_lines.parquet"))
     return read_key_totals(spark, f"{out}/updates")
 
 
 def streaming_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly means kept current over the stored observations, read as a stream."""
     out = scratch_path(spark, "stream-yearly-means")
-    run_to_end(start_yearly_means(spark, table_path(data_dir, "daily_obs"),
-                                  f"{out}/updates", f"{out}/checkpoint"))
+    run_to_end(start_yearly_means(spark, data_dir, f"{out}/updates", f"{out}/checkpoint",
+                                  file_glob="daily_obs.parquet"))
     return read_yearly_means(spark, f"{out}/updates")
 
 
 def streaming_record_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time records kept current over the stored observations."""
     out = scratch_path(spark, "stream-records")
-    run_to_end(start_record_tracker(spark, table_path(data_dir, "daily_obs"),
-                                    f"{out}/updates", f"{out}/checkpoint"))
+    run_to_end(start_record_tracker(spark, data_dir, f"{out}/updates",
+                                    f"{out}/checkpoint", file_glob="daily_obs.parquet"))
     return read_records(spark, f"{out}/updates")
 
 
 def streaming_obs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the stored yearly-file lines appended as a stream."""
     out = scratch_path(spark, "stream-ingest")
-    for q in start_obs_ingest(spark, table_path(data_dir, "obs_lines"), f"{out}/table",
-                              f"{out}/quarantine", f"{out}/checkpoint"):
+    for q in start_obs_ingest(spark, data_dir, f"{out}/table", f"{out}/quarantine",
+                              f"{out}/checkpoint", file_glob="obs_lines.parquet"):
         run_to_end(q)
     return read_ingested(spark, f"{out}/table")
