@@ -18,6 +18,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same characters as a plain string, for Spark's character-set trim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Leading or trailing run of white space.
 OUTER_WHITESPACE_RE = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
@@ -36,8 +43,18 @@ def _col(c) -> Column:
 
 
 def strip_whitespace(c) -> Column:
-    """Remove leading and trailing Unicode white space (tabs and CR included)."""
-    return F.regexp_replace(_col(c), OUTER_WHITESPACE_RE, "")
+    """Remove leading and trailing Unicode white space (tabs and CR included).
+
+    Spark's trim with an explicit character set does this in one scan from
+    each end, without a regular expression.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
+
+
+def comma_count(c) -> Column:
+    """Number of commas in the text, without splitting it."""
+    col = _col(c)
+    return F.length(col) - F.length(F.replace(col, F.lit(","), F.lit("")))
 
 
 def strict_long(c) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wxframe.functions.text import (
     OUTER_WHITESPACE_RE,
+    comma_count,
     split_fields,
     strip_whitespace,
 )
@@ -35,15 +36,17 @@ def field_count_profile(lines: DataFrame) -> DataFrame:
     Stripping and upper-casing never add or remove a comma, so the count is
     one more than the number of commas in the raw line -- no array is built.
     """
-    commas = F.length("line") - F.length(F.regexp_replace("line", ",", ""))
-    return (lines.groupBy((commas + 1).cast("int").alias("n_fields"))
+    return (lines.groupBy((comma_count("line") + 1).cast("int").alias("n_fields"))
             .agg(F.count(F.lit(1)).alias("n_lines")))
 
 
 def complete_records(lines: DataFrame, n_fields: int = RECORD_FIELDS) -> DataFrame:
-    """Lines with exactly ``n_fields`` normalised fields: (line, fields)."""
-    return (normalized_records(lines)
-            .where(F.size("fields") == n_fields))
+    """Lines with exactly ``n_fields`` normalised fields: (line, fields).
+
+    Normalising never changes the number of commas, so lines are selected
+    on the raw comma count first and only the kept ones are normalised.
+    """
+    return normalized_records(lines.where(comma_count("line") == n_fields - 1))
 
 
 def record_fields(lines: DataFrame) -> DataFrame:

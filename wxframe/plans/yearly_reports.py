@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wxframe.operators import aggregates, rankings
 from wxframe.plans.ingest import ingest_observation_files, read_observation_table
@@ -31,13 +30,6 @@ YEARLY_REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame], list[str]]] =
     ("yearly_distinct_tmax", aggregates.yearly_distinct_tmax, ["value"]),
 ]
 
-WRITTEN_SCHEMA = T.StructType([
-    T.StructField("report", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("path", T.StringType()),
-])
-
 
 def run_yearly_reports(spark: SparkSession, lines: DataFrame, out_root: str,
                        years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
@@ -51,19 +43,20 @@ def run_yearly_reports(spark: SparkSession, lines: DataFrame, out_root: str,
     table = f"{root}/observations"
     ingest_observation_files(lines, table, f"{root}/quarantine", years)
     obs = read_observation_table(spark, table)
-    written = []
     for name, report, order in YEARLY_REPORTS:
-        path = f"{root}/{name}"
-        write_yearly_csv(report(obs), path, order)
-        counts = (spark.read.csv(path).groupBy("year")
-                  .agg(F.count(F.lit(1)).alias("n_rows"))
-                  .select(F.lit(name).alias("report"),
-                          F.col("year").cast("int").alias("year"),
-                          F.col("n_rows").cast("long").alias("n_rows"),
-                          F.concat(F.lit(f"{path}/year="), F.col("year").cast("string"))
-                           .alias("path")))
-        written.append(counts)
-    result = written[0]
-    for df in written[1:]:
-        result = result.unionByName(df)
-    return result
+        write_yearly_csv(report(obs), f"{root}/{name}", order)
+    return list_written(spark, root, [name for name, _, _ in YEARLY_REPORTS])
+
+
+def list_written(spark: SparkSession, root: str, reports: list[str]) -> DataFrame:
+    """(report, year, n_rows, path) of the yearly files under ``root``, read
+    back in one pass over all of them."""
+    paths = [f"{root}/{name}" for name in reports]
+    files = (spark.read.option("recursiveFileLookup", "true").text(paths)
+             .select(F.col("_metadata.file_path").alias("file_path")))
+    folder = F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)
+    return (files.groupBy(folder.alias("path")).agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.regexp_extract("path", r"/([^/]+)/year=[0-9]+$", 1).alias("report"),
+                    F.regexp_extract("path", r"year=([0-9]+)$", 1).cast("int").alias("year"),
+                    F.col("n_rows").cast("long").alias("n_rows"),
+                    "path"))
