@@ -8,11 +8,12 @@ from wxframe.sources.parsing import (
 from wxframe.sources.tables import read_table
 from wxframe.sources.yearly_files import (
     current_deliveries,
+    scan_lines,
     scan_year_files,
     year_lines,
 )
 
 __all__ = [
     "current_deliveries", "parse_key_counts", "parse_measurement_rows",
-    "parse_observations", "read_table", "scan_year_files", "year_lines",
+    "parse_observations", "read_table", "scan_lines", "scan_year_files", "year_lines",
 ]

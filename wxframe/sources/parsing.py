@@ -31,10 +31,17 @@ OBS_MIN_FIELDS = 7
 MEASUREMENT_MIN_FIELDS = 4
 
 
-def _fail_unless(ok: Column, value: Column, what: str) -> Column:
-    """``value`` where ``ok`` holds, else fail the task with the bad line."""
+def _keep_or_fail(df: DataFrame, ok: Column, strict: bool, what: str) -> DataFrame:
+    """Keep the rows where ``ok`` holds; in strict mode fail on the first
+    other row instead.
+
+    The check is a filter, not part of a column, so it runs whatever columns
+    the caller later selects (a count included).
+    """
+    if not strict:
+        return df.where(ok)
     message = F.concat(F.lit(f"{what}: "), F.coalesce(F.col("line"), F.lit("<null>")))
-    return F.when(ok, value).otherwise(F.raise_error(message))
+    return df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
 
 
 # ---------------------------------------------------------------- observations
@@ -67,18 +74,13 @@ def parse_observations(df: DataFrame, strict: bool = False,
     further fields are ignored.  ``keep`` names extra input columns to carry
     (``delivered_at``, for example).
     """
-    parsed = _with_obs_parse(df)
-    ok = F.col("_reason").isNull()
-    value = F.col("_value")
-    if strict:
-        value = _fail_unless(ok, value, "line does not parse as an observation")
-    else:
-        parsed = parsed.where(ok)
+    parsed = _keep_or_fail(_with_obs_parse(df), F.col("_reason").isNull(), strict,
+                           "line does not parse as an observation")
     return parsed.select(
         field("_f", 0).alias("station_id"),
         field("_f", 1).alias("dt"),
         field("_f", 2).alias("element"),
-        value.alias("value"),
+        F.col("_value").alias("value"),
         field("_f", 4).alias("m_flag"),
         field("_f", 5).alias("q_flag"),
         field("_f", 6).alias("s_flag"),
@@ -111,16 +113,11 @@ def parse_measurement_rows(df: DataFrame, strict: bool = False) -> DataFrame:
     second is an integer date.  Station, measurement and value stay exact
     text; the value is not interpreted here.
     """
-    parsed = _with_measurement_parse(df)
-    ok = F.col("_reason").isNull()
-    date = F.col("_date")
-    if strict:
-        date = _fail_unless(ok, date, "line does not load as a measurement")
-    else:
-        parsed = parsed.where(ok)
+    parsed = _keep_or_fail(_with_measurement_parse(df), F.col("_reason").isNull(), strict,
+                           "line does not load as a measurement")
     return parsed.select(
         field("_f", 0).alias("station"),
-        date.alias("date"),
+        F.col("_date").alias("date"),
         field("_f", 2).alias("measurement"),
         field("_f", 3).alias("value"),
     )

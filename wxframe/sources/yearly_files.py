@@ -58,6 +58,11 @@ def year_lines(lines: DataFrame,
     return current_deliveries(lines, years).select("year", "line")
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read any text input (file, folder or glob) as one ``line`` per row."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def scan_year_files(spark: SparkSession, root: str,
                     years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """Read ``<root>/<year>.csv`` text files as (file_name, year, line).
