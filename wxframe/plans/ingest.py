@@ -17,24 +17,24 @@ from pyspark.sql.utils import AnalysisException
 from wxframe.schema import DEFAULT_YEARS, OBS_COLUMNS, OBS_SCHEMA
 from wxframe.sinks.files import write_partitioned_table
 from wxframe.sources.parsing import observation_errors, parse_observations
-from wxframe.sources.yearly_files import current_deliveries, year_file_name
+from wxframe.sources.yearly_files import (
+    latest_delivery_micros,
+    lines_of_deliveries,
+    year_file_name,
+)
 
 QUARANTINE_COLUMNS = ["file_name", "delivered_at", "line", "reason", "year"]
 
 
-def require_year_files(lines: DataFrame, years: Iterable[int]) -> None:
-    """Fail when a requested yearly file has no delivery at all.
-
-    Runs one aggregate over the file names (at most one row per requested
-    file), so only a handful of rows reach the driver.
-    """
-    names = [year_file_name(y) for y in years]
-    present = {r.file_name for r in
-               lines.where(F.col("file_name").isin(names))
-                    .select("file_name").distinct().collect()}
-    missing = [n for n in names if n not in present]
+def current_versions(lines: DataFrame, years: Iterable[int]) -> dict[int, int]:
+    """Latest delivery of each requested yearly file; fails when a requested
+    file has no delivery at all."""
+    years = list(years)
+    latest = latest_delivery_micros(lines, years)
+    missing = [year_file_name(y) for y in years if y not in latest]
     if missing:
         raise FileNotFoundError(f"yearly files not delivered: {', '.join(missing)}")
+    return latest
 
 
 def ingest_observation_files(lines: DataFrame, table_path: str,
@@ -48,9 +48,7 @@ def ingest_observation_files(lines: DataFrame, table_path: str,
     go to ``quarantine_path`` with their file, delivery time and reason.
     ``strict=True`` fails on the first line that does not parse instead.
     """
-    years = list(years)
-    require_year_files(lines, years)
-    current = current_deliveries(lines, years)
+    current = lines_of_deliveries(lines, current_versions(lines, years))
     write_partitioned_table(parse_observations(current, strict=strict),
                             table_path, mode=mode)
     if quarantine_path and not strict:
@@ -60,16 +58,22 @@ def ingest_observation_files(lines: DataFrame, table_path: str,
 
 
 def _latest_applied(spark: SparkSession, table_path: str,
-                    years: list[int]) -> dict[int, object]:
-    """delivered_at of the rows now stored for each of ``years``."""
+                    years: list[int]) -> dict[int, int]:
+    """delivered_at (microseconds) of the rows now stored for each of ``years``.
+
+    Reads only the touched year partitions and only their delivered_at
+    column, which holds one repeated value per partition.
+    """
+    if not years:
+        return {}
     try:
         table = spark.read.parquet(table_path)
     except AnalysisException:
         return {}
     rows = (table.where(F.col("year").isin(years))
-                 .groupBy("year").agg(F.max("delivered_at").alias("delivered_at"))
+                 .groupBy("year").agg(F.max(F.unix_micros("delivered_at")).alias("micros"))
                  .collect())
-    return {r.year: r.delivered_at for r in rows}
+    return {r.year: r.micros for r in rows}
 
 
 def apply_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str,
@@ -84,17 +88,13 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str
     kept on every row.  Other years are untouched, and applying the same
     delivery twice is a no-op.  Returns the years that were replaced.
     """
-    years = list(years)
-    latest = (deliveries.where(F.col("file_name").isin([year_file_name(y) for y in years]))
-              .groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-              .collect())
-    offered = {int(r.file_name.split(".")[0]): r.delivered_at for r in latest}
+    offered = latest_delivery_micros(deliveries, years)
     stored = _latest_applied(spark, table_path, sorted(offered))
     newer = sorted(y for y, at in offered.items()
-                   if y not in stored or stored[y] is None or at > stored[y])
+                   if stored.get(y) is None or at > stored[y])
     if not newer:
         return []
-    current = current_deliveries(deliveries, newer)
+    current = lines_of_deliveries(deliveries, {y: offered[y] for y in newer})
     rows = parse_observations(current, keep=("delivered_at",))
     counts = {r.year: r["count"] for r in rows.groupBy("year").count().collect()}
     write_partitioned_table(rows, table_path, mode="overwrite")

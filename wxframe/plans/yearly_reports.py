@@ -8,6 +8,7 @@ one query and written as one headerless CSV file per year.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +33,28 @@ YEARLY_REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame], list[str]]] =
 
 
 def run_yearly_reports(spark: SparkSession, lines: DataFrame, out_root: str,
-                       years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+                       years: Iterable[int] = DEFAULT_YEARS,
+                       concurrent_jobs: int = 3) -> DataFrame:
     """Ingest ``lines`` once and write every yearly report under ``out_root``.
 
     Layout: ``<out_root>/observations`` (the typed table) and
-    ``<out_root>/<report>/year=<y>/part-*.csv``.  Returns what was written,
-    read back from the files: (report, year, n_rows, path).
+    ``<out_root>/<report>/year=<y>/part-*.csv``.  The reports are independent
+    Spark jobs over the same table; up to ``concurrent_jobs`` are submitted
+    at once so their small final stages share the cluster instead of running
+    one after another.  Returns what was written, read back from the files:
+    (report, year, n_rows, path).
     """
     root = out_root.rstrip("/")
     table = f"{root}/observations"
     ingest_observation_files(lines, table, f"{root}/quarantine", years)
     obs = read_observation_table(spark, table)
-    for name, report, order in YEARLY_REPORTS:
+
+    def write(item):
+        name, report, order = item
         write_yearly_csv(report(obs), f"{root}/{name}", order)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        list(pool.map(write, YEARLY_REPORTS))
     return list_written(spark, root, [name for name, _, _ in YEARLY_REPORTS])
 
 

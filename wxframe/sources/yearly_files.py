@@ -48,8 +48,43 @@ def current_deliveries(lines: DataFrame,
         F.max("delivered_at").alias("delivered_at"))
     if years is not None:
         latest = F.broadcast(latest)
+    # Every kept name is '<yyyy>.csv', so the year is its first four characters.
     return (lines.join(latest, ["file_name", "delivered_at"], "left_semi")
-                 .withColumn("year", year_of_file()))
+                 .withColumn("year", F.substring("file_name", 1, 4).cast("int")))
+
+
+def latest_delivery_micros(lines: DataFrame, years: Iterable[int]) -> dict[int, int]:
+    """Latest ``delivered_at`` (microseconds since the epoch) of each requested
+    yearly file that was delivered at all.
+
+    One small aggregate: at most one row per requested year reaches the
+    driver.  Microseconds keep the value independent of the session time zone.
+    """
+    names = [year_file_name(y) for y in years]
+    rows = (lines.where(F.col("file_name").isin(names))
+            .groupBy("file_name")
+            .agg(F.max(F.unix_micros("delivered_at")).alias("micros"))
+            .collect())
+    return {int(r.file_name.split(".")[0]): r.micros for r in rows}
+
+
+def lines_of_deliveries(lines: DataFrame, deliveries: dict[int, int]) -> DataFrame:
+    """Lines of the given deliveries (year -> delivered_at in microseconds),
+    plus ``year``.
+
+    The deliveries become one literal predicate, (file_name, delivered_at)
+    pairs, which reaches the scan: row groups and file-name partitions of
+    other deliveries are skipped instead of joined away.
+    """
+    if not deliveries:
+        return lines.where(F.lit(False)).withColumn("year", year_of_file())
+    cond = None
+    for year, micros in sorted(deliveries.items()):
+        one = ((F.col("file_name") == year_file_name(year))
+               & (F.col("delivered_at") == F.timestamp_micros(F.lit(micros))))
+        cond = one if cond is None else cond | one
+    # Every kept name is exactly '<yyyy>.csv', so the year is its first four characters.
+    return lines.where(cond).withColumn("year", F.substring("file_name", 1, 4).cast("int"))
 
 
 def year_lines(lines: DataFrame,
