@@ -220,3 +220,15 @@ def test_measurement_means(spark):
     df = spark.createDataFrame(rows, "station string, date long, measurement string, value string")
     got = {r.measurement: r.avg_value for r in aggregates.measurement_means(df).collect()}
     assert got == {"TMAX": (10 + 20 + 30 + 1.5) / 4, "TMIN": (-9999 + 1) / 2}
+
+
+def test_station_coverage_gaps(spark):
+    rows = [("S1", d, "TMAX", 10, "", "0", 2000)
+            for d in ("20000101", "20000102", "20000105", "20000105", "20000110")]
+    rows += [("S1", "2000-01-20", "TMAX", 10, "", "0", 2000),      # malformed date
+             ("S1", "20000111", "TMAX", 9999, "", "0", 2000),      # sentinel
+             ("S2", "20000301", "TMIN", -5, "", "0", 2000)]
+    got = {(r.station_id, r.element): (r.first_dt, r.last_dt, r.n_days, r.n_gaps, r.longest_gap)
+           for r in aggregates.station_coverage_gaps(obs(spark, rows)).collect()}
+    assert got == {("S1", "TMAX"): ("20000101", "20000110", 4, 2, 4),
+                   ("S2", "TMIN"): ("20000301", "20000301", 1, 0, 0)}

@@ -173,3 +173,19 @@ def test_all_yearly_reports_writes_every_report(spark, tmp_dir, sf0001_dir):
     assert max(by_report["coldest_stations_by_year"].values()) <= 5
     distinct = spark.read.csv(os.path.join(tmp_dir, "reports", "yearly_distinct_tmax"))
     assert distinct.where(F.col("year") == 2005).count() == by_report["yearly_distinct_tmax"][2005]
+
+
+def test_redelivery_line_changes(spark):
+    from wxframe.operators.deliveries import redelivery_line_changes
+    third = [("2017.csv", dt.datetime(2018, 5, 1), ["S1,20170101,TMAX,25,,,0,"] * 2)]
+    got = sorted((r.delivered_at, r.line, r.change, r.n_lines) for r in
+                 redelivery_line_changes(_lines_df(spark, FIRST + SECOND + third)).collect())
+    assert got == sorted([
+        (T2, "S1,20170101,TMAX,20,,,0,", "removed", 1),
+        (T2, "S1,20170101,TMAX,25,,,0,", "added", 1),
+        (T2, "S1,20170103,TMAX,22,,,0,", "added", 1),
+        (T2, "ID,DT,ELEM,VAL,MF,QF,SF,OBS", "added", 1),
+        (dt.datetime(2018, 5, 1), "S1,20170101,TMAX,25,,,0,", "added", 1),
+        (dt.datetime(2018, 5, 1), "S1,20170102,TMAX,21,,,0,", "removed", 1),
+        (dt.datetime(2018, 5, 1), "S1,20170103,TMAX,22,,,0,", "removed", 1),
+        (dt.datetime(2018, 5, 1), "ID,DT,ELEM,VAL,MF,QF,SF,OBS", "removed", 1)])

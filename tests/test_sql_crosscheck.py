@@ -6,7 +6,16 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same, duck_connect
-from wxframe.operators import aggregates, filters, profiles, rankings, raw_records, reports, tally
+from wxframe.operators import (
+    aggregates,
+    deliveries,
+    filters,
+    profiles,
+    rankings,
+    raw_records,
+    reports,
+    tally,
+)
 from wxframe.plans import jobs, sql as sql_plan
 from wxframe.sources import parsing, yearly_files
 
@@ -81,6 +90,9 @@ CASES = {
     "yearly_mean_report": (jobs.yearly_mean_report, reports.YEARLY_MEAN_REPORT_SQL),
     "station_ranking_report": (jobs.station_ranking_report,
                                reports.STATION_RANKING_REPORT_SQL),
+    "station_coverage_gaps": (jobs.station_coverage_gaps, aggregates.STATION_COVERAGE_GAPS_SQL),
+    "redelivery_line_changes": (jobs.redelivery_line_changes,
+                                deliveries.REDELIVERY_LINE_CHANGES_SQL),
 }
 
 

@@ -338,3 +338,48 @@ SELECT measurement, avg(number) AS avg_value FROM (
 WHERE number IS NOT NULL AND number <> 9999
 GROUP BY measurement
 """
+
+
+def station_coverage_gaps(obs: DataFrame) -> DataFrame:
+    """Gaps in each station's valid temperature record, per year and element.
+
+    For every (year, station_id, element) with valid readings on eight-digit
+    dates: the first and last reading day, the number of distinct days, the
+    number of gaps (runs of calendar days without a reading between two
+    reading days) and the longest gap in days.  Yearly extremes and means of
+    a station resting on a record full of holes can then be told apart.
+
+    Readings are first reduced to distinct days (bounded by the calendar, so
+    a busy station's group stays small); the gaps come from the previous
+    reading day over that short ordered list.
+    """
+    keys = ["year", "station_id", "element"]
+    days = (valid_temperatures(obs)
+            .where(eight_digit_date("dt"))
+            .select(*keys, F.to_date("dt", "yyyyMMdd").alias("day"))
+            .distinct())
+    w = Window.partitionBy(*keys).orderBy("day")
+    gaps = days.withColumn("_gap", F.date_diff("day", F.lag("day").over(w)) - 1)
+    return (gaps.groupBy(*keys)
+            .agg(F.date_format(F.min("day"), "yyyyMMdd").alias("first_dt"),
+                 F.date_format(F.max("day"), "yyyyMMdd").alias("last_dt"),
+                 F.count(F.lit(1)).alias("n_days"),
+                 F.count(F.when(F.col("_gap") > 0, F.lit(1))).alias("n_gaps"),
+                 F.coalesce(F.max("_gap"), F.lit(0)).cast("long").alias("longest_gap")))
+
+
+STATION_COVERAGE_GAPS_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT year, station_id, element, CAST(strptime(dt, '%Y%m%d') AS DATE) AS day
+  FROM daily_obs
+  WHERE {VALID_TEMPERATURE_SQL} AND regexp_matches(dt, '{EIGHT_DIGITS_RE}')),
+gaps AS (
+  SELECT *, date_diff('day', lag(day) OVER (PARTITION BY year, station_id, element
+                                            ORDER BY day), day) - 1 AS gap
+  FROM days)
+SELECT year, station_id, element,
+       strftime(min(day), '%Y%m%d') AS first_dt, strftime(max(day), '%Y%m%d') AS last_dt,
+       count(*) AS n_days, count(*) FILTER (WHERE gap > 0) AS n_gaps,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
+FROM gaps GROUP BY year, station_id, element
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxframe.operators import (
     aggregates,
+    deliveries,
     filters,
     profiles,
     rankings,
@@ -156,6 +157,10 @@ def yearly_summary(spark, data_dir):
     return aggregates.yearly_summary(_obs(spark, data_dir))
 
 
+def station_coverage_gaps(spark, data_dir):
+    return aggregates.station_coverage_gaps(_obs(spark, data_dir))
+
+
 def measurement_means(spark, data_dir):
     return aggregates.measurement_means(tables.measurements(spark, data_dir))
 
@@ -243,6 +248,10 @@ def malformed_obs_lines(spark, data_dir):
         _lines(spark, data_dir).select("file_name", "delivered_at", "line"))
 
 
+def redelivery_line_changes(spark, data_dir):
+    return deliveries.redelivery_line_changes(_lines(spark, data_dir))
+
+
 def measurement_rows(spark, data_dir):
     return parsing.parse_measurement_rows(current_deliveries(_lines(spark, data_dir)))
 
