@@ -25,6 +25,11 @@ from wxframe.sources.yearly_files import (
 
 QUARANTINE_COLUMNS = ["file_name", "delivered_at", "line", "reason", "year"]
 
+# Rows are stored sorted by element, station and date inside each year, so
+# the element filter of every temperature report skips the row groups of
+# other elements (most of the table) using Parquet statistics.
+OBS_CLUSTER_COLUMNS = ("element", "station_id", "dt")
+
 
 def current_versions(lines: DataFrame, years: Iterable[int]) -> dict[int, int]:
     """Latest delivery of each requested yearly file; fails when a requested
@@ -50,7 +55,7 @@ def ingest_observation_files(lines: DataFrame, table_path: str,
     """
     current = lines_of_deliveries(lines, current_versions(lines, years))
     write_partitioned_table(parse_observations(current, strict=strict),
-                            table_path, mode=mode)
+                            table_path, mode=mode, cluster_by=OBS_CLUSTER_COLUMNS)
     if quarantine_path and not strict:
         write_partitioned_table(
             observation_errors(current).select(*QUARANTINE_COLUMNS),
@@ -97,7 +102,8 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str
     current = lines_of_deliveries(deliveries, {y: offered[y] for y in newer})
     rows = parse_observations(current, keep=("delivered_at",))
     counts = {r.year: r["count"] for r in rows.groupBy("year").count().collect()}
-    write_partitioned_table(rows, table_path, mode="overwrite")
+    write_partitioned_table(rows, table_path, mode="overwrite",
+                            cluster_by=OBS_CLUSTER_COLUMNS)
     # A delivery with no parsing line still supersedes the year's old rows.
     empty = spark.createDataFrame([], OBS_SCHEMA).drop("year").withColumn(
         "delivered_at", F.lit(None).cast("timestamp"))

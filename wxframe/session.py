@@ -23,16 +23,31 @@ DEFAULT_CONF = {
 }
 
 
+# Extra settings off a single machine: start every shuffle with many
+# partitions (about 128 MB each at 500 GB of shuffle data) and let adaptive
+# execution coalesce them, so a large aggregate or join never runs in a few
+# huge tasks, and keep streaming state in RocksDB rather than the heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4096",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "wxframe",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the package's defaults.
 
-    On a cluster, leave ``master`` unset so spark-submit decides.
+    On a cluster, leave ``master`` unset so spark-submit decides; the
+    cluster settings then apply too.  ``conf`` overrides both.
     """
     builder = SparkSession.builder.appName(app_name)
+    settings = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    if not (master or "").startswith("local"):
+        settings.update(CLUSTER_CONF)
+    for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -60,16 +60,21 @@ def write_key_totals(totals: DataFrame, path: str,
 
 
 def write_partitioned_table(df: DataFrame, path: str, partition_by: str = "year",
-                            mode: str = "errorifexists") -> None:
+                            mode: str = "errorifexists",
+                            cluster_by: Sequence[str] = ()) -> None:
     """A Parquet table partitioned by ``partition_by``.
 
     With ``mode='overwrite'`` and dynamic partition overwrite, only
     partitions present in ``df`` are replaced.  The rebalance hint lets
     adaptive execution split a large partition value over several tasks and
     merge small ones, so file sizes stay even without one task per year.
+    ``cluster_by`` sorts rows inside each file so that Parquet row-group
+    statistics let later scans skip row groups (by element, for example).
     """
-    (df.hint("rebalance", partition_by)
-       .write.mode(mode)
+    out = df.hint("rebalance", partition_by)
+    if cluster_by:
+        out = out.sortWithinPartitions(partition_by, *cluster_by)
+    (out.write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by)
        .parquet(path))
