@@ -41,27 +41,42 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="job", required=True)
 
     p = sub.add_parser("ingest", help="load yearly files into a year-partitioned table")
-    p.add_argument("input"), p.add_argument("table"), p.add_argument("--quarantine")
-    p.add_argument("--text", action="store_true"), p.add_argument("--strict", action="store_true")
+    p.add_argument("input")
+    p.add_argument("table")
+    p.add_argument("--quarantine")
+    p.add_argument("--text", action="store_true")
+    p.add_argument("--strict", action="store_true")
 
     p = sub.add_parser("apply-deliveries", help="replace years re-delivered in INPUT")
-    p.add_argument("input"), p.add_argument("table"), p.add_argument("--quarantine")
+    p.add_argument("input")
+    p.add_argument("table")
+    p.add_argument("--quarantine")
     p.add_argument("--text", action="store_true")
 
     p = sub.add_parser("yearly-reports", help="all nine yearly reports from one load")
-    p.add_argument("input"), p.add_argument("out"), p.add_argument("--text", action="store_true")
+    p.add_argument("input")
+    p.add_argument("out")
+    p.add_argument("--text", action="store_true")
 
     p = sub.add_parser("measurement-means", help="the example job: load, mean, one CSV")
-    p.add_argument("input"), p.add_argument("out"), p.add_argument("--strict", action="store_true")
+    p.add_argument("input")
+    p.add_argument("out")
+    p.add_argument("--strict", action="store_true")
 
     p = sub.add_parser("date-keyed-records", help="the map job: rewrite complete records")
-    p.add_argument("input"), p.add_argument("out"), p.add_argument("--text", action="store_true")
+    p.add_argument("input")
+    p.add_argument("out")
+    p.add_argument("--text", action="store_true")
 
     p = sub.add_parser("key-totals", help="the reduce job: sum counts per key")
-    p.add_argument("input"), p.add_argument("out"), p.add_argument("--text", action="store_true")
+    p.add_argument("input")
+    p.add_argument("out")
+    p.add_argument("--text", action="store_true")
 
     p = sub.add_parser("sql", help="run SQL over an observation table named 'observations'")
-    p.add_argument("table"), p.add_argument("query"), p.add_argument("--out")
+    p.add_argument("table")
+    p.add_argument("query")
+    p.add_argument("--out")
 
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"wxframe-{args.job}")
