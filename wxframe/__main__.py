@@ -36,6 +36,24 @@ def _lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
         else spark.read.parquet(path).select("line")
 
 
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    from wxframe.streaming import jobs as streaming
+
+    common = dict(max_files_per_trigger=args.max_files_per_trigger,
+                  available_now=args.once)
+    if args.job == "stream-ingest":
+        queries = streaming.start_obs_ingest(
+            spark, args.source, f"{args.out.rstrip('/')}/table",
+            f"{args.out.rstrip('/')}/quarantine", args.checkpoint, **common)
+    else:
+        start = {"stream-key-totals": streaming.start_key_totals,
+                 "stream-yearly-means": streaming.start_yearly_means,
+                 "stream-records": streaming.start_record_tracker}[args.job]
+        queries = [start(spark, args.source, args.out, args.checkpoint, **common)]
+    for query in queries:
+        query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wxframe", description=__doc__)
     sub = parser.add_subparsers(dest="job", required=True)
@@ -73,6 +91,18 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("out")
     p.add_argument("--text", action="store_true")
 
+    for name, what in (("stream-ingest", "append arriving yearly-file lines to a table"),
+                       ("stream-key-totals", "running totals of arriving key-count lines"),
+                       ("stream-yearly-means", "yearly means of arriving observations"),
+                       ("stream-records", "all-time records of arriving observations")):
+        p = sub.add_parser(name, help=what)
+        p.add_argument("source", help="folder that Parquet files arrive in")
+        p.add_argument("out")
+        p.add_argument("checkpoint")
+        p.add_argument("--once", action="store_true",
+                       help="process what has arrived, then stop")
+        p.add_argument("--max-files-per-trigger", type=int)
+
     p = sub.add_parser("sql", help="run SQL over an observation table named 'observations'")
     p.add_argument("table")
     p.add_argument("query")
@@ -100,6 +130,8 @@ def main(argv: list[str] | None = None) -> int:
         write_text_lines(records, "record", args.out)
     elif args.job == "key-totals":
         write_key_totals(tally.key_count_totals(_lines(spark, args.input, args.text)), args.out)
+    elif args.job.startswith("stream-"):
+        _run_stream(spark, args)
     elif args.job == "sql":
         result = sql.query_observations(spark, spark.read.parquet(args.table), args.query)
         if args.out:
