@@ -55,14 +55,6 @@ def _with_obs_parse(df: DataFrame) -> DataFrame:
                            .when(F.col("_value").isNull(), F.lit(BAD_VALUE))))
 
 
-def observation_line_reason(line: Column | str = "line") -> Column:
-    """Why a yearly-file line cannot become an observation row (NULL if it can)."""
-    c = F.col(line) if isinstance(line, str) else line
-    f = split_fields(c)
-    return (F.when(F.size(f) < OBS_MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
-             .when(strict_long(F.get(f, 3)).isNull(), F.lit(BAD_VALUE)))
-
-
 def parse_observations(df: DataFrame, strict: bool = False,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed observation rows from yearly-file lines.
