@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from wxframe.functions.predicates import VALID_TEMPERATURE_SQL
 from wxframe.operators.filters import valid_temperatures
+from wxframe.operators.aggregates import station_min_by_year
 from wxframe.operators.rankings import (
     COLDEST_STATIONS_BY_YEAR_SQL,
     HOTTEST_STATIONS_BY_YEAR_SQL,
-    coldest_stations_by_year,
-    hottest_stations_by_year,
+    top_k,
 )
 from wxframe.schema import TMAX, TMIN
 
@@ -31,13 +31,16 @@ def yearly_mean_report(obs: DataFrame) -> DataFrame:
                  F.avg(F.when(F.col("element") == TMIN, F.col("value"))).alias("tmin")))
 
 
-def ranking_across_columns(ranked: DataFrame, label: str) -> DataFrame:
-    """Turn (year, rank, station_id, ...) rows into one row per year with the
-    station at ranks 1..5 in columns one..five (NULL when fewer)."""
+def ranking_across_columns(ranked: DataFrame, label) -> DataFrame:
+    """Turn (year, rank, station_id, ...) rows into one row per year (and
+    ranking) with the station at ranks 1..5 in columns one..five, NULL where
+    fewer stations exist.  ``label`` is the ranking's name, a string or a
+    column of ``ranked``."""
+    label = F.lit(label) if isinstance(label, str) else label
     cols = [F.max(F.when(F.col("rank") == i + 1, F.col("station_id"))).alias(name)
             for i, name in enumerate(RANK_COLUMNS)]
-    return (ranked.groupBy("year").agg(*cols)
-            .select("year", F.lit(label).alias("ranking"), *RANK_COLUMNS))
+    return (ranked.groupBy("year", label.alias("ranking")).agg(*cols)
+            .select("year", "ranking", *RANK_COLUMNS))
 
 
 def station_ranking_report(obs: DataFrame) -> DataFrame:
@@ -45,11 +48,18 @@ def station_ranking_report(obs: DataFrame) -> DataFrame:
 
     'coldest' ranks by lowest valid TMIN ascending; 'hottest' by each
     station's lowest valid TMAX descending, the original report's rule.
+    Both score stations by their lowest valid reading, so one aggregate and
+    one window over (year, element) serve both: TMAX scores are ordered
+    through their bitwise complement, which reverses the order of 64-bit
+    integers without overflow.
     """
-    k = len(RANK_COLUMNS)
-    cold = ranking_across_columns(coldest_stations_by_year(obs, k), "coldest")
-    hot = ranking_across_columns(hottest_stations_by_year(obs, k), "hottest")
-    return cold.unionByName(hot)
+    scores = station_min_by_year(obs)
+    is_tmin = F.col("element") == TMIN
+    order = F.when(is_tmin, F.col("station_temp")).otherwise(F.bitwise_not("station_temp"))
+    ranked = top_k(scores, ["year", "element"], [order.asc(), F.col("station_id").asc()],
+                   len(RANK_COLUMNS))
+    label = F.when(is_tmin, F.lit("coldest")).otherwise(F.lit("hottest"))
+    return ranking_across_columns(ranked, label)
 
 
 # ---------------------------------------------------------------- SQL forms
