@@ -232,3 +232,15 @@ def test_station_coverage_gaps(spark):
            for r in aggregates.station_coverage_gaps(obs(spark, rows)).collect()}
     assert got == {("S1", "TMAX"): ("20000101", "20000110", 4, 2, 4),
                    ("S2", "TMIN"): ("20000301", "20000301", 1, 0, 0)}
+
+
+def test_late_reading_impact(spark):
+    rows = [("S1", "20000105", "TMAX", 10, "", "0", 2000),
+            ("S1", "19991231", "TMAX", 40, "", "0", 2000),     # late: belongs to 1999
+            ("S1", "2000-01-07", "TMAX", 20, "", "0", 2000),   # malformed: stays in 2000
+            ("S1", "20010101", "TMAX", 30, "", "0", 2001)]
+    got = {r.year: tuple(r)[2:] for r in
+           aggregates.late_reading_impact(obs(spark, rows)).collect()}
+    assert got == {2000: (3, 70 / 3, 2, 15.0, 1, 0),
+                   1999: (0, None, 1, 40.0, 0, 1),
+                   2001: (1, 30.0, 1, 30.0, 0, 0)}

@@ -93,6 +93,7 @@ CASES = {
     "station_coverage_gaps": (jobs.station_coverage_gaps, aggregates.STATION_COVERAGE_GAPS_SQL),
     "redelivery_line_changes": (jobs.redelivery_line_changes,
                                 deliveries.REDELIVERY_LINE_CHANGES_SQL),
+    "late_reading_impact": (jobs.late_reading_impact, aggregates.LATE_READING_IMPACT_SQL),
 }
 
 

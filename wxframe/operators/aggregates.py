@@ -383,3 +383,58 @@ SELECT year, station_id, element,
        CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
 FROM gaps GROUP BY year, station_id, element
 """
+
+
+def late_reading_impact(obs: DataFrame) -> DataFrame:
+    """Yearly means dated by file year against dated by the reading's own date.
+
+    A late reading arrives in the file of the year after its date.  For each
+    year and temperature element this gives the count and mean of valid
+    readings by file year (how every yearly report counts them) and by
+    reading year (first four digits of an eight-digit ``dt``; other dates
+    stay in their file's year), plus how many readings leave the year
+    (``n_late_out``) and arrive from another file (``n_late_in``).
+
+    One scan: every reading is emitted once per dating basis and both are
+    aggregated together.
+    """
+    reading_year = F.when(eight_digit_date("dt"), F.substring("dt", 1, 4).cast("int")) \
+        .otherwise(F.col("year"))
+    rows = valid_temperatures(obs).select("year", "element", "value",
+                                          reading_year.alias("reading_year"))
+    moved = F.col("reading_year") != F.col("year")
+    bases = F.array(
+        F.struct(F.col("year").alias("y"), F.lit(True).alias("by_file"), moved.alias("moved")),
+        F.struct(F.col("reading_year").alias("y"), F.lit(False).alias("by_file"),
+                 moved.alias("moved")))
+    tagged = rows.select("element", "value", F.inline(bases))
+    by_file, by_reading = F.col("by_file"), ~F.col("by_file")
+    return (tagged.groupBy(F.col("y").alias("year"), "element")
+            .agg(F.count(F.when(by_file, F.lit(1))).alias("n_by_file_year"),
+                 F.avg(F.when(by_file, F.col("value"))).alias("avg_by_file_year"),
+                 F.count(F.when(by_reading, F.lit(1))).alias("n_by_reading_year"),
+                 F.avg(F.when(by_reading, F.col("value"))).alias("avg_by_reading_year"),
+                 F.count(F.when(by_file & F.col("moved"), F.lit(1))).alias("n_late_out"),
+                 F.count(F.when(by_reading & F.col("moved"), F.lit(1))).alias("n_late_in")))
+
+
+LATE_READING_IMPACT_SQL = f"""
+WITH rows AS (
+  SELECT year, element, value,
+         CASE WHEN regexp_matches(dt, '{EIGHT_DIGITS_RE}')
+              THEN CAST(substr(dt, 1, 4) AS INTEGER) ELSE year END AS reading_year
+  FROM daily_obs WHERE {VALID_TEMPERATURE_SQL}),
+by_file AS (
+  SELECT year, element, count(*) AS n, avg(value) AS a,
+         count(*) FILTER (WHERE reading_year <> year) AS late
+  FROM rows GROUP BY year, element),
+by_reading AS (
+  SELECT reading_year AS year, element, count(*) AS n, avg(value) AS a,
+         count(*) FILTER (WHERE reading_year <> year) AS late
+  FROM rows GROUP BY reading_year, element)
+SELECT coalesce(f.year, r.year) AS year, coalesce(f.element, r.element) AS element,
+       coalesce(f.n, 0) AS n_by_file_year, f.a AS avg_by_file_year,
+       coalesce(r.n, 0) AS n_by_reading_year, r.a AS avg_by_reading_year,
+       coalesce(f.late, 0) AS n_late_out, coalesce(r.late, 0) AS n_late_in
+FROM by_file f FULL OUTER JOIN by_reading r ON f.year = r.year AND f.element = r.element
+"""

@@ -161,6 +161,10 @@ def station_coverage_gaps(spark, data_dir):
     return aggregates.station_coverage_gaps(_obs(spark, data_dir))
 
 
+def late_reading_impact(spark, data_dir):
+    return aggregates.late_reading_impact(_obs(spark, data_dir))
+
+
 def measurement_means(spark, data_dir):
     return aggregates.measurement_means(tables.measurements(spark, data_dir))
 
