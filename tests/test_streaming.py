@@ -83,3 +83,14 @@ def test_obs_ingest_exactly_once(spark, tmp_dir, sf0001_dir):
     assert spark_rows(sj.read_ingested(spark, table)) == spark_rows(expected)
     n_bad = spark.read.parquet(bad).count()
     assert n_bad + expected.count() == lines.count()
+
+
+def test_nothing_arrived_yet_gives_empty_typed_results(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    run_to_end(sj.start_key_totals(spark, src, out, ckpt))
+    totals = sj.read_key_totals(spark, out)
+    assert totals.count() == 0 and totals.columns == ["key", "total"]
+    assert sj.read_records(spark, os.path.join(tmp_dir, "none")).columns == [
+        "element", "year", "station_id", "dt", "value"]

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
@@ -60,9 +61,16 @@ def start_update_stream(updates: DataFrame, out_path: str, checkpoint: str,
 
 
 def latest_updates(spark: SparkSession, out_path: str, keys: Sequence[str],
-                   values: Sequence[str]) -> DataFrame:
-    """Current value of every key: its row from the latest batch that updated it."""
-    history = spark.read.parquet(out_path)
+                   values: Sequence[str], schema: str) -> DataFrame:
+    """Current value of every key: its row from the latest batch that updated it.
+
+    ``schema`` (DDL of keys and values) types the empty result returned
+    before any batch has run.
+    """
+    try:
+        history = spark.read.parquet(out_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
     return (history.groupBy(*keys).agg(latest)
             .select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]))

@@ -53,7 +53,7 @@ def start_key_totals(spark: SparkSession, source: str, out_path: str, checkpoint
 
 
 def read_key_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    return latest_updates(spark, out_path, ["key"], ["total"])
+    return latest_updates(spark, out_path, ["key"], ["total"], "key string, total bigint")
 
 
 # ------------------------------------------------------------ running yearly means
@@ -75,7 +75,8 @@ def start_yearly_means(spark: SparkSession, source: str, out_path: str, checkpoi
 
 
 def read_yearly_means(spark: SparkSession, out_path: str) -> DataFrame:
-    return latest_updates(spark, out_path, ["year", "element"], ["avg_value"])
+    return latest_updates(spark, out_path, ["year", "element"], ["avg_value"],
+                          "year int, element string, avg_value double")
 
 
 # ------------------------------------------------------------ all-time records
@@ -108,8 +109,8 @@ def start_record_tracker(spark: SparkSession, source: str, out_path: str,
 
 
 def read_records(spark: SparkSession, out_path: str) -> DataFrame:
-    return latest_updates(spark, out_path, ["element"],
-                          ["year", "station_id", "dt", "value"])
+    return latest_updates(spark, out_path, ["element"], ["year", "station_id", "dt", "value"],
+                          "element string, year int, station_id string, dt string, value bigint")
 
 
 def record_changes(spark: SparkSession, out_path: str) -> DataFrame:
