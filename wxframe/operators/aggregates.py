@@ -81,8 +81,10 @@ def lower_median_by_group(df: DataFrame, keys: list[str], value: str = "value",
     rather than by the number of rows.
     """
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w_group = Window.partitionBy(*keys)
-    w_run = w_group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    # Both windows share one ordering, so Spark sorts each group once.
+    w_sorted = Window.partitionBy(*keys).orderBy(value)
+    w_group = w_sorted.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    w_run = w_sorted.rowsBetween(Window.unboundedPreceding, 0)
     ranked = (counts
               .withColumn("_total", F.sum("_n").over(w_group))
               .withColumn("_upto", F.sum("_n").over(w_run)))
