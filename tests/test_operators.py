@@ -244,3 +244,21 @@ def test_late_reading_impact(spark):
     assert got == {2000: (3, 70 / 3, 2, 15.0, 1, 0),
                    1999: (0, None, 1, 40.0, 0, 1),
                    2001: (1, 30.0, 1, 30.0, 0, 0)}
+
+
+def test_suspect_readings_and_code_variants(spark):
+    rows = [("S1", "20000101", "TMAX", 1120, "", "0", 2000),    # implausible but valid
+            ("S1", "20000101", "TMIN", -950, "", "0", 2000),
+            ("S1", "20000102", "TMAX", 1387, "O", "0", 2000),   # flagged: not suspect
+            ("S1", "20000103", "TMAX", 300, "", "0", 2000),
+            ("s1", "20000104", "TMAX", 310, "", "0", 2000),
+            ("S1 ", "20000105", " TMIN", 10, "", "0", 2000),
+            ("S9 ", "20000105", "tmax", 10, "", "0", 2000)]
+    df = obs(spark, rows)
+    got = collect(profiles.suspect_readings(df), "element", "value", "reason")
+    assert got == [("TMAX", 1120, "above_limit"), ("TMIN", -950, "below_limit")]
+    variants = collect(profiles.code_variants(df), "column", "code", "canonical", "n_rows",
+                       "canonical_rows")
+    assert variants == [("element", " TMIN", "TMIN", 1, 1), ("element", "tmax", "TMAX", 1, 4),
+                        ("station_id", "S1 ", "S1", 1, 4), ("station_id", "S9 ", "S9", 1, 0),
+                        ("station_id", "s1", "S1", 1, 4)]

@@ -94,6 +94,8 @@ CASES = {
     "redelivery_line_changes": (jobs.redelivery_line_changes,
                                 deliveries.REDELIVERY_LINE_CHANGES_SQL),
     "late_reading_impact": (jobs.late_reading_impact, aggregates.LATE_READING_IMPACT_SQL),
+    "suspect_readings": (jobs.suspect_readings, profiles.SUSPECT_READINGS_SQL),
+    "code_variants": (jobs.code_variants, profiles.CODE_VARIANTS_SQL),
 }
 
 

@@ -17,7 +17,8 @@ from wxframe.functions.predicates import (
     is_valid,
     quality_accepted,
 )
-from wxframe.operators.filters import valid_readings
+from wxframe.functions.text import OUTER_WHITESPACE_RE, strip_whitespace
+from wxframe.operators.filters import valid_readings, valid_temperatures
 from wxframe.schema import (
     OBS_COLUMNS,
     RULE_FAILED_QUALITY,
@@ -140,3 +141,75 @@ FROM daily_obs WHERE {VALID_SQL}
 GROUP BY station_id, dt, element
 HAVING count(DISTINCT value) >= 2
 """
+
+
+# Physical limits for temperatures in tenths of a degree Celsius, just beyond
+# the lowest (-89.2 C) and highest (56.7 C) air temperatures ever measured.
+LOWEST_PLAUSIBLE_TEMPERATURE = -900
+HIGHEST_PLAUSIBLE_TEMPERATURE = 600
+
+
+def suspect_readings(obs: DataFrame, lowest: int = LOWEST_PLAUSIBLE_TEMPERATURE,
+                     highest: int = HIGHEST_PLAUSIBLE_TEMPERATURE) -> DataFrame:
+    """Valid TMAX and TMIN readings outside physical limits.
+
+    Such a reading passed every cleaning rule, typically a failed check
+    whose quality flag was lost.  Returns the reading's columns plus
+    ``reason``: 'below_limit' or 'above_limit'.  A map-only filter.
+    """
+    v = F.col("value")
+    return (valid_temperatures(obs)
+            .where((v < lowest) | (v > highest))
+            .select(*OBS_COLUMNS,
+                    F.when(v < lowest, F.lit("below_limit"))
+                     .otherwise(F.lit("above_limit")).alias("reason")))
+
+
+def code_variants(obs: DataFrame) -> DataFrame:
+    """Station and element codes stored in a non-canonical form.
+
+    A code is canonical when it equals itself with outer white space removed
+    and upper-cased.  For every stored code that is not, gives the column,
+    the code, its canonical form, how many rows carry it and how many rows
+    carry the canonical form itself -- the rows every report silently
+    leaves out or counts as a separate station.
+    """
+    def one(column: str) -> DataFrame:
+        counts = obs.groupBy(F.col(column).alias("code")).agg(F.count(F.lit(1)).alias("n_rows"))
+        canonical = F.upper(strip_whitespace("code"))
+        odd = (counts.where(F.col("code").isNotNull() & (F.col("code") != canonical))
+               .withColumn("canonical", canonical))
+        known = counts.select(F.col("code").alias("canonical"),
+                              F.col("n_rows").alias("canonical_rows"))
+        return (odd.join(known, "canonical", "left")
+                .select(F.lit(column).alias("column"), "code", "canonical", "n_rows",
+                        F.coalesce("canonical_rows", F.lit(0)).alias("canonical_rows")))
+
+    return one("station_id").unionByName(one("element"))
+
+
+SUSPECT_READINGS_SQL = f"""
+SELECT *, CASE WHEN value < {LOWEST_PLAUSIBLE_TEMPERATURE} THEN 'below_limit'
+               ELSE 'above_limit' END AS reason
+FROM daily_obs
+WHERE {VALID_SQL} AND element IN ('TMAX', 'TMIN')
+  AND (value < {LOWEST_PLAUSIBLE_TEMPERATURE} OR value > {HIGHEST_PLAUSIBLE_TEMPERATURE})
+"""
+
+
+def _code_variants_sql(column: str) -> str:
+    return f"""
+SELECT '{column}' AS "column", c.code, c.canonical, c.n_rows,
+       coalesce(k.n_rows, 0) AS canonical_rows
+FROM (SELECT {column} AS code,
+             upper(regexp_replace({column}, '{OUTER_WHITESPACE_RE}', '', 'g')) AS canonical,
+             count(*) AS n_rows
+      FROM daily_obs GROUP BY {column}) c
+LEFT JOIN (SELECT {column} AS code, count(*) AS n_rows FROM daily_obs GROUP BY {column}) k
+  ON k.code = c.canonical
+WHERE c.code IS NOT NULL AND c.code <> c.canonical
+"""
+
+
+CODE_VARIANTS_SQL = (_code_variants_sql("station_id") + "UNION ALL"
+                     + _code_variants_sql("element"))

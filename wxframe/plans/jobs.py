@@ -95,6 +95,14 @@ def conflicting_readings(spark, data_dir):
     return profiles.conflicting_readings(_obs(spark, data_dir))
 
 
+def suspect_readings(spark, data_dir):
+    return profiles.suspect_readings(_obs(spark, data_dir))
+
+
+def code_variants(spark, data_dir):
+    return profiles.code_variants(_obs(spark, data_dir))
+
+
 # ------------------------------------------------------------ aggregates
 
 def yearly_mean_temps(spark, data_dir):
