@@ -110,6 +110,13 @@ def test_apply_deliveries_replaces_only_touched_years(spark, tmp_dir):
     assert _table(spark, table) == after
     bad = {(r.file_name, r.reason) for r in spark.read.parquet(quarantine).collect()}
     assert bad == {("2016.csv", "too_few_fields"), ("2017.csv", "bad_value")}
+    # a clean third delivery of 2017 clears that year's quarantine too
+    third = [("2017.csv", dt.datetime(2018, 5, 1), ["S1,20170101,TMAX,26,,,0,"])]
+    assert ingest.apply_deliveries(spark, _lines_df(spark, third), table, quarantine,
+                                   years) == [2017]
+    bad = {(r.file_name, r.reason) for r in spark.read.parquet(quarantine).collect()}
+    assert bad == {("2016.csv", "too_few_fields")}
+    assert [r[2] for r in _table(spark, table) if r[0] == 2017] == [26]
 
 
 def test_apply_deliveries_all_at_once_equals_in_order(spark, tmp_dir):

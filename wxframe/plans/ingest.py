@@ -16,7 +16,11 @@ from pyspark.sql.utils import AnalysisException
 
 from wxframe.schema import DEFAULT_YEARS, OBS_COLUMNS, OBS_SCHEMA
 from wxframe.sinks.files import write_partitioned_table
-from wxframe.sources.parsing import observation_errors, parse_observations
+from wxframe.sources.parsing import (
+    observation_errors,
+    observation_reasons,
+    parse_observations,
+)
 from wxframe.sources.yearly_files import (
     latest_delivery_micros,
     lines_of_deliveries,
@@ -101,19 +105,29 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str
         return []
     current = lines_of_deliveries(deliveries, {y: offered[y] for y in newer})
     rows = parse_observations(current, keep=("delivered_at",))
-    counts = {r.year: r["count"] for r in rows.groupBy("year").count().collect()}
-    write_partitioned_table(rows, table_path, mode="overwrite",
-                            cluster_by=OBS_CLUSTER_COLUMNS)
-    # A delivery with no parsing line still supersedes the year's old rows.
-    empty = spark.createDataFrame([], OBS_SCHEMA).drop("year").withColumn(
+    # Parsing and failing lines per replaced year: at most one row per year.
+    reason = F.col("reason")
+    counts = {r.year: (r.good, r.bad) for r in
+              observation_reasons(current).groupBy("year")
+              .agg(F.count(F.when(reason.isNull(), F.lit(1))).alias("good"),
+                   F.count(reason).alias("bad")).collect()}
+    root = table_path.rstrip("/")
+    write_partitioned_table(rows, root, mode="overwrite", cluster_by=OBS_CLUSTER_COLUMNS)
+    # A delivery with no parsing line still supersedes the year's old rows,
+    # and one with no failing line supersedes the year's old quarantine.
+    empty_rows = spark.createDataFrame([], OBS_SCHEMA).drop("year").withColumn(
         "delivered_at", F.lit(None).cast("timestamp"))
     for year in newer:
-        if not counts.get(year):
-            empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/year={year}")
+        if not counts.get(year, (0, 0))[0]:
+            empty_rows.write.mode("overwrite").parquet(f"{root}/year={year}")
     if quarantine_path:
-        write_partitioned_table(
-            observation_errors(current).select(*QUARANTINE_COLUMNS),
-            quarantine_path, mode="overwrite")
+        qroot = quarantine_path.rstrip("/")
+        bad = observation_errors(current).select(*QUARANTINE_COLUMNS)
+        write_partitioned_table(bad, qroot, mode="overwrite")
+        empty_bad = spark.createDataFrame([], bad.drop("year").schema)
+        for year in newer:
+            if not counts.get(year, (0, 0))[1]:
+                empty_bad.write.mode("overwrite").parquet(f"{qroot}/year={year}")
     return newer
 
 
