@@ -213,6 +213,7 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 
 def test_measurement_means(spark):
+    # made-up four-column readings with text values, some not numbers
     rows = [("S", 20000101, "TMAX", v) for v in ("10", " 20 ", "+30", "9999", "9999.0",
                                                  "NaN", "", None, "−5", "1.5")]
     rows += [("S", 20000101, "TMIN", v) for v in ("-9999", "1")]

@@ -98,6 +98,7 @@ def test_parse_measurement_rows(spark):
         parse_measurement_rows(df, strict=True).collect()
 
 
+# Made-up key-count lines, several deliberately malformed.
 TALLY = [
     "a\t1", "b\t5", "\ta\t2", "a\tx", "b\t-7", "c\t3\t4", "A\t+4", "notab", "z\t1.5",
     "", "k \t 2 \r", "big\t99999999999999999999", " m\t1 ", "n\t",

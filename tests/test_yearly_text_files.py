@@ -1,5 +1,5 @@
-"""End to end from yearly text files on disk, as the original job ran:
-scan '<year>.csv' files, parse, clean and report."""
+"""End to end from yearly text files on disk: scan '<year>.csv' files,
+parse, clean and report."""
 
 from __future__ import annotations
 

@@ -237,7 +237,7 @@ def measurement_means(measurements: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over ``daily_obs`` / ``measurements`` views, used to
+# The same queries as SQL over ``daily_obs`` / ``measurements`` views, used to
 # cross-check the operators.  quantile_disc(x, 0.5) is the lower median.
 
 YEARLY_MEAN_TEMPS_SQL = f"""

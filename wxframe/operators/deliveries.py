@@ -58,7 +58,7 @@ def redelivery_line_changes(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over an ``obs_lines`` view, used to cross-check the operator.
+# The same queries as SQL over an ``obs_lines`` view, used to cross-check the operator.
 
 REDELIVERY_LINE_CHANGES_SQL = """
 WITH deliveries AS (SELECT DISTINCT file_name, delivered_at FROM obs_lines),

@@ -89,7 +89,7 @@ def preview_rows(obs: DataFrame, n: int = 20) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over a ``daily_obs`` view, used to cross-check the operators.
+# The same queries as SQL over a ``daily_obs`` view, used to cross-check the operators.
 
 VALID_READINGS_SQL = f"SELECT * FROM daily_obs WHERE {VALID_SQL}"
 

@@ -95,7 +95,7 @@ def conflicting_readings(obs: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over a ``daily_obs`` view, used to cross-check the operators.
+# The same queries as SQL over a ``daily_obs`` view, used to cross-check the operators.
 
 VALID_COUNTS_BY_YEAR_SQL = f"""
 SELECT year, element, count(*) AS n_rows,

@@ -42,8 +42,9 @@ def coldest_stations_by_year(obs: DataFrame, k: int = 5) -> DataFrame:
 def hottest_stations_by_year(obs: DataFrame, k: int = 5, stat: str = "min") -> DataFrame:
     """Per year, the k hottest stations.
 
-    By default a station scores with its LOWEST valid TMAX of the year (the
-    original report's rule); ``stat='max'`` ranks by the peak reading.
+    By default a station scores with its LOWEST valid TMAX of the year, so
+    the ranking favours stations that stay hot all year; ``stat='max'``
+    ranks by the peak reading.
     """
     scores = station_extremes(obs, TMAX, stat)
     ranked = top_k(scores, ["year"],
@@ -149,7 +150,7 @@ def record_holders(obs: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over a ``daily_obs`` view, used to cross-check the operators.
+# The same queries as SQL over a ``daily_obs`` view, used to cross-check the operators.
 
 def _station_ranking_sql(element: str, score: str, direction: str) -> str:
     return f"""

@@ -67,7 +67,7 @@ def date_keyed_records(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over an ``obs_lines`` view, used to cross-check the operators.
+# The same queries as SQL over an ``obs_lines`` view, used to cross-check the operators.
 
 NORMALIZED_FIELDS_SQL = (
     f"string_split(upper(regexp_replace(line, '{OUTER_WHITESPACE_RE}', '', 'g')), ',')")

@@ -47,7 +47,7 @@ def station_ranking_report(obs: DataFrame) -> DataFrame:
     """Per year, the five coldest and the five hottest stations across columns.
 
     'coldest' ranks by lowest valid TMIN ascending; 'hottest' by each
-    station's lowest valid TMAX descending, the original report's rule.
+    station's lowest valid TMAX descending (stations that stay hot all year).
     Both score stations by their lowest valid reading, so one aggregate and
     one window over (year, element) serve both: TMAX scores are ordered
     through their bitwise complement, which reverses the order of 64-bit
@@ -63,7 +63,7 @@ def station_ranking_report(obs: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over a ``daily_obs`` view, used to cross-check the operators.
+# The same queries as SQL over a ``daily_obs`` view, used to cross-check the operators.
 
 YEARLY_MEAN_REPORT_SQL = f"""
 SELECT year, avg(value) FILTER (WHERE element = 'TMAX') AS tmax,

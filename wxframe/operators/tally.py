@@ -31,7 +31,7 @@ def bad_tally_lines(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over a ``tally_lines`` view, used to cross-check the operators.
+# The same queries as SQL over a ``tally_lines`` view, used to cross-check the operators.
 
 KEY_COUNT_PARTS_SQL = f"""
 SELECT line,

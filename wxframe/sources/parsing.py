@@ -3,7 +3,7 @@
 Each parser returns the rows that parse; a matching ``*_errors`` function
 returns the rows that do not, with a reason, so nothing is lost silently.
 ``strict=True`` instead fails the job on the first line that does not parse,
-which is how the original single-file loaders behaved.
+for inputs that must be clean.
 """
 
 from __future__ import annotations
@@ -155,7 +155,7 @@ def key_count_errors(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over an ``obs_lines`` view, used to cross-check the parsers.
+# The same queries as SQL over an ``obs_lines`` view, used to cross-check the parsers.
 
 def _parsed_lines_sql(source: str) -> str:
     return f"""

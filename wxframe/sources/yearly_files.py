@@ -115,7 +115,7 @@ def scan_year_files(spark: SparkSession, root: str,
 
 
 # ---------------------------------------------------------------- SQL forms
-# Reference SQL over an ``obs_lines`` view, used to cross-check the readers.
+# The same queries as SQL over an ``obs_lines`` view, used to cross-check the readers.
 
 CURRENT_LINES_SQL = f"""
 SELECT l.file_name, l.delivered_at, l.line,
