@@ -83,8 +83,12 @@ def lines_of_deliveries(lines: DataFrame, deliveries: dict[int, int]) -> DataFra
         one = ((F.col("file_name") == year_file_name(year))
                & (F.col("delivered_at") == F.timestamp_micros(F.lit(micros))))
         cond = one if cond is None else cond | one
-    # Every kept name is exactly '<yyyy>.csv', so the year is its first four characters.
-    return lines.where(cond).withColumn("year", F.substring("file_name", 1, 4).cast("int"))
+    # The plain file-name list lets a table partitioned by file name prune
+    # partitions; the pairs then pick the delivery.  Every kept name is
+    # exactly '<yyyy>.csv', so the year is its first four characters.
+    names = [year_file_name(y) for y in sorted(deliveries)]
+    return (lines.where(F.col("file_name").isin(names) & cond)
+                 .withColumn("year", F.substring("file_name", 1, 4).cast("int")))
 
 
 def year_lines(lines: DataFrame,
