@@ -263,3 +263,15 @@ def test_suspect_readings_and_code_variants(spark):
     assert variants == [("element", " TMIN", "TMIN", 1, 1), ("element", "tmax", "TMAX", 1, 4),
                         ("station_id", "S1 ", "S1", 1, 4), ("station_id", "S9 ", "S9", 1, 0),
                         ("station_id", "s1", "S1", 1, 4)]
+
+
+def test_preview_rows_is_contained_in_the_table(spark):
+    from collections import Counter
+    rows = YEAR_2000 * 2 + LATER
+    df = obs(spark, rows).repartition(3)
+    preview = filters.preview_rows(df).collect()
+    assert len(preview) == 20
+    table = Counter(tuple(r) for r in df.collect())
+    shown = Counter(tuple(r) for r in preview)
+    assert all(table[row] >= n for row, n in shown.items())
+    assert filters.preview_rows(obs(spark, LATER)).count() == len(LATER)

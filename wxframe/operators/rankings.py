@@ -213,12 +213,11 @@ COLD_RECORD_PROGRESSION_SQL = _progression_sql("TMIN", "ASC", "min", "<")
 RECORD_HOLDERS_SQL = f"""
 WITH temps AS (SELECT * FROM daily_obs WHERE {VALID_TEMPERATURE_SQL}),
 records AS (
-  SELECT max(value) FILTER (WHERE element = 'TMAX') AS hottest,
-         min(value) FILTER (WHERE element = 'TMIN') AS coldest
-  FROM temps)
-SELECT DISTINCT element, year, station_id, dt, value
-FROM temps, records
-WHERE (element = 'TMAX' AND value = hottest) OR (element = 'TMIN' AND value = coldest)
+  SELECT 'TMAX' AS element, max(value) AS value FROM temps WHERE element = 'TMAX'
+  UNION ALL
+  SELECT 'TMIN' AS element, min(value) AS value FROM temps WHERE element = 'TMIN')
+SELECT DISTINCT t.element, t.year, t.station_id, t.dt, t.value
+FROM temps t JOIN records r ON t.element = r.element AND t.value = r.value
 """
 
 # The all-time records as a tracker starting from a record of 0 reports them:
