@@ -351,23 +351,29 @@ def station_coverage_gaps(obs: DataFrame) -> DataFrame:
     reading days) and the longest gap in days.  Yearly extremes and means of
     a station resting on a record full of holes can then be told apart.
 
-    Readings are first reduced to distinct days (bounded by the calendar, so
-    a busy station's group stays small); the gaps come from the previous
-    reading day over that short ordered list.
+    One shuffle: each map task reduces a group's readings to its set of
+    distinct reading days before anything moves.  A set holds at most the
+    days of the calendar span a station-year covers (a few hundred), however
+    many readings a busy station sends, so merging stays small; the gaps are
+    then read off the sorted days with array functions.
     """
     keys = ["year", "station_id", "element"]
     days = (valid_temperatures(obs)
             .where(eight_digit_date("dt"))
-            .select(*keys, F.to_date("dt", "yyyyMMdd").alias("day"))
-            .distinct())
-    w = Window.partitionBy(*keys).orderBy("day")
-    gaps = days.withColumn("_gap", F.date_diff("day", F.lag("day").over(w)) - 1)
-    return (gaps.groupBy(*keys)
-            .agg(F.date_format(F.min("day"), "yyyyMMdd").alias("first_dt"),
-                 F.date_format(F.max("day"), "yyyyMMdd").alias("last_dt"),
-                 F.count(F.lit(1)).alias("n_days"),
-                 F.count(F.when(F.col("_gap") > 0, F.lit(1))).alias("n_gaps"),
-                 F.coalesce(F.max("_gap"), F.lit(0)).cast("long").alias("longest_gap")))
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_set(F.to_date("dt", "yyyyMMdd"))).alias("_d")))
+    d = F.col("_d")
+    steps = F.transform(F.sequence(F.lit(2), F.greatest(F.size(d), F.lit(2))),
+                        lambda i: F.date_diff(F.try_element_at(d, i),
+                                              F.try_element_at(d, i - 1)) - 1)
+    gaps = F.when(F.size(d) > 1, steps).otherwise(F.array().cast("array<int>"))
+    return days.select(
+        *keys,
+        F.date_format(F.element_at(d, 1), "yyyyMMdd").alias("first_dt"),
+        F.date_format(F.element_at(d, -1), "yyyyMMdd").alias("last_dt"),
+        F.size(d).cast("long").alias("n_days"),
+        F.size(F.filter(gaps, lambda g: g > 0)).cast("long").alias("n_gaps"),
+        F.coalesce(F.array_max(gaps), F.lit(0)).cast("long").alias("longest_gap"))
 
 
 STATION_COVERAGE_GAPS_SQL = f"""

@@ -83,7 +83,9 @@ def conflicting_readings(obs: DataFrame) -> DataFrame:
     """(station_id, dt, element) triples whose valid readings disagree.
 
     Readings are first reduced to distinct values per triple (a partial
-    aggregate that also collapses exact repeats), then counted per triple.
+    aggregate that also collapses exact repeats, so a triple repeated
+    millions of times ships one row per value and map task), then counted
+    per triple.
     """
     keys = ["station_id", "dt", "element"]
     values = valid_readings(obs).select(*keys, "value").distinct()
@@ -94,55 +96,6 @@ def conflicting_readings(obs: DataFrame) -> DataFrame:
             .where(F.col("n_values") >= 2))
 
 
-# ---------------------------------------------------------------- SQL forms
-# The same queries as SQL over a ``daily_obs`` view, used to cross-check the operators.
-
-VALID_COUNTS_BY_YEAR_SQL = f"""
-SELECT year, element, count(*) AS n_rows,
-       count(*) FILTER (WHERE {VALID_SQL}) AS n_valid
-FROM daily_obs GROUP BY year, element
-"""
-
-REJECTION_COUNTS_BY_YEAR_SQL = """
-SELECT year, element, 'missing_value' AS reason, count(*) AS n_rows
-FROM daily_obs WHERE value IN (9999, -9999) GROUP BY year, element
-UNION ALL
-SELECT year, element, 'no_source', count(*)
-FROM daily_obs WHERE coalesce(s_flag, '') = '' GROUP BY year, element
-UNION ALL
-SELECT year, element, 'failed_quality', count(*)
-FROM daily_obs WHERE coalesce(q_flag, '') NOT IN ('', 'Z', 'W') GROUP BY year, element
-"""
-
-QUALITY_FLAG_COUNTS_SQL = """
-SELECT year, coalesce(q_flag, '') AS q_flag,
-       coalesce(q_flag, '') IN ('', 'Z', 'W') AS accepted, count(*) AS n_rows
-FROM daily_obs GROUP BY 1, 2, 3
-"""
-
-SOURCE_FLAG_COUNTS_SQL = """
-SELECT year, coalesce(s_flag, '') AS s_flag,
-       coalesce(s_flag, '') <> '' AS sourced, count(*) AS n_rows
-FROM daily_obs GROUP BY 1, 2, 3
-"""
-
-DUPLICATE_READINGS_SQL = """
-SELECT station_id, dt, element, value, m_flag, q_flag, s_flag, obs_time, year,
-       count(*) AS copies
-FROM daily_obs
-GROUP BY station_id, dt, element, value, m_flag, q_flag, s_flag, obs_time, year
-HAVING count(*) >= 2
-"""
-
-CONFLICTING_READINGS_SQL = f"""
-SELECT station_id, dt, element, count(DISTINCT value) AS n_values,
-       min(value) AS min_value, max(value) AS max_value
-FROM daily_obs WHERE {VALID_SQL}
-GROUP BY station_id, dt, element
-HAVING count(DISTINCT value) >= 2
-"""
-
-
 # Physical limits for temperatures in tenths of a degree Celsius, just beyond
 # the lowest (-89.2 C) and highest (56.7 C) air temperatures ever measured.
 LOWEST_PLAUSIBLE_TEMPERATURE = -900
