@@ -37,250 +37,250 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ row filters
 
-def valid_readings(spark, data_dir):
+def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.valid_readings(_obs(spark, data_dir))
 
 
-def temperature_readings(spark, data_dir):
+def temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.temperature_readings(_obs(spark, data_dir))
 
 
-def non_missing_readings(spark, data_dir):
+def non_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.non_missing_readings(_obs(spark, data_dir))
 
 
-def sourced_readings(spark, data_dir):
+def sourced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.sourced_readings(_obs(spark, data_dir))
 
 
-def quality_accepted_readings(spark, data_dir):
+def quality_accepted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.quality_accepted_readings(_obs(spark, data_dir))
 
 
-def rejected_readings(spark, data_dir):
+def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.rejected_readings(_obs(spark, data_dir))
 
 
-def out_of_year_readings(spark, data_dir):
+def out_of_year_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.out_of_year_readings(_obs(spark, data_dir))
 
 
-def preview_rows(spark, data_dir):
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.preview_rows(_obs(spark, data_dir))
 
 
 # ------------------------------------------------------------ quality profiles
 
-def rejection_counts_by_year(spark, data_dir):
+def rejection_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.rejection_counts_by_year(_obs(spark, data_dir))
 
 
-def valid_counts_by_year(spark, data_dir):
+def valid_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.valid_counts_by_year(_obs(spark, data_dir))
 
 
-def quality_flag_counts(spark, data_dir):
+def quality_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.quality_flag_counts(_obs(spark, data_dir))
 
 
-def source_flag_counts(spark, data_dir):
+def source_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.source_flag_counts(_obs(spark, data_dir))
 
 
-def duplicate_readings(spark, data_dir):
+def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.duplicate_readings(_obs(spark, data_dir))
 
 
-def conflicting_readings(spark, data_dir):
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.conflicting_readings(_obs(spark, data_dir))
 
 
-def suspect_readings(spark, data_dir):
+def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.suspect_readings(_obs(spark, data_dir))
 
 
-def code_variants(spark, data_dir):
+def code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.code_variants(_obs(spark, data_dir))
 
 
 # ------------------------------------------------------------ aggregates
 
-def yearly_mean_temps(spark, data_dir):
+def yearly_mean_temps(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.yearly_mean_temps(_obs(spark, data_dir))
 
 
-def yearly_coldest_tmin(spark, data_dir):
+def yearly_coldest_tmin(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.yearly_coldest_tmin(_obs(spark, data_dir))
 
 
-def yearly_hottest_tmax(spark, data_dir):
+def yearly_hottest_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.yearly_hottest_tmax(_obs(spark, data_dir))
 
 
-def station_min_by_year(spark, data_dir):
+def station_min_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.station_min_by_year(_obs(spark, data_dir))
 
 
-def station_tmax_median_by_year(spark, data_dir):
+def station_tmax_median_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.station_tmax_median_by_year(_obs(spark, data_dir))
 
 
-def station_tmin_median_by_year(spark, data_dir):
+def station_tmin_median_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.station_tmin_median_by_year(_obs(spark, data_dir))
 
 
-def yearly_distinct_tmax(spark, data_dir):
+def yearly_distinct_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.yearly_distinct_tmax(_obs(spark, data_dir))
 
 
-def distinct_temperature_readings(spark, data_dir):
+def distinct_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.distinct_temperature_readings(_obs(spark, data_dir))
 
 
-def station_year_summary(spark, data_dir):
+def station_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.station_year_summary(_obs(spark, data_dir))
 
 
-def station_all_time_extremes(spark, data_dir):
+def station_all_time_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.station_all_time_extremes(_obs(spark, data_dir))
 
 
-def stations_per_year(spark, data_dir):
+def stations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.stations_per_year(_obs(spark, data_dir))
 
 
-def station_day_coverage(spark, data_dir):
+def station_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.station_day_coverage(_obs(spark, data_dir))
 
 
-def daily_temperature_range(spark, data_dir):
+def daily_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.daily_temperature_range(_obs(spark, data_dir))
 
 
-def monthly_mean_temps(spark, data_dir):
+def monthly_mean_temps(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.monthly_mean_temps(_obs(spark, data_dir))
 
 
-def yearly_summary(spark, data_dir):
+def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.yearly_summary(_obs(spark, data_dir))
 
 
-def station_coverage_gaps(spark, data_dir):
+def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.station_coverage_gaps(_obs(spark, data_dir))
 
 
-def late_reading_impact(spark, data_dir):
+def late_reading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.late_reading_impact(_obs(spark, data_dir))
 
 
-def measurement_means(spark, data_dir):
+def measurement_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.measurement_means(tables.measurements(spark, data_dir))
 
 
 # ------------------------------------------------------------ rankings and records
 
-def coldest_stations_by_year(spark, data_dir):
+def coldest_stations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.coldest_stations_by_year(_obs(spark, data_dir))
 
 
-def hottest_stations_by_year(spark, data_dir):
+def hottest_stations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.hottest_stations_by_year(_obs(spark, data_dir))
 
 
-def hottest_stations_by_peak(spark, data_dir):
+def hottest_stations_by_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.hottest_stations_by_peak(_obs(spark, data_dir))
 
 
-def hottest_day_by_year(spark, data_dir):
+def hottest_day_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.hottest_day_by_year(_obs(spark, data_dir))
 
 
-def coldest_day_by_year(spark, data_dir):
+def coldest_day_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.coldest_day_by_year(_obs(spark, data_dir))
 
 
-def hottest_day_ever(spark, data_dir):
+def hottest_day_ever(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.hottest_day_ever(_obs(spark, data_dir))
 
 
-def coldest_day_ever(spark, data_dir):
+def coldest_day_ever(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.coldest_day_ever(_obs(spark, data_dir))
 
 
-def heat_record_progression(spark, data_dir):
+def heat_record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.heat_record_progression(_obs(spark, data_dir))
 
 
-def cold_record_progression(spark, data_dir):
+def cold_record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.cold_record_progression(_obs(spark, data_dir))
 
 
-def record_holders(spark, data_dir):
+def record_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.record_holders(_obs(spark, data_dir))
 
 
 # ------------------------------------------------------------ published layouts
 
-def yearly_mean_report(spark, data_dir):
+def yearly_mean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yearly_mean_report(_obs(spark, data_dir))
 
 
-def station_ranking_report(spark, data_dir):
+def station_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.station_ranking_report(_obs(spark, data_dir))
 
 
 # ------------------------------------------------------------ raw lines (map job)
 
-def year_lines(spark, data_dir):
+def year_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_files.year_lines(_lines(spark, data_dir))
 
 
-def normalized_records(spark, data_dir):
+def normalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records.normalized_records(_lines(spark, data_dir))
 
 
-def field_count_profile(spark, data_dir):
+def field_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records.field_count_profile(_lines(spark, data_dir))
 
 
-def complete_records(spark, data_dir):
+def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records.complete_records(_lines(spark, data_dir))
 
 
-def record_fields(spark, data_dir):
+def record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records.record_fields(_lines(spark, data_dir))
 
 
-def date_keyed_records(spark, data_dir):
+def date_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records.date_keyed_records(_lines(spark, data_dir))
 
 
-def malformed_obs_lines(spark, data_dir):
+def malformed_obs_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.observation_errors(
         _lines(spark, data_dir).select("file_name", "delivered_at", "line"))
 
 
-def redelivery_line_changes(spark, data_dir):
+def redelivery_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.redelivery_line_changes(_lines(spark, data_dir))
 
 
-def measurement_rows(spark, data_dir):
+def measurement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_measurement_rows(current_deliveries(_lines(spark, data_dir)))
 
 
 # ------------------------------------------------------------ key counts (reduce job)
 
-def key_count_totals(spark, data_dir):
+def key_count_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally.key_count_totals(tables.tally_lines(spark, data_dir))
 
 
-def bad_tally_lines(spark, data_dir):
+def bad_tally_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally.bad_tally_lines(tables.tally_lines(spark, data_dir))
 
 
 # ------------------------------------------------------------ loading and SQL
 
-def ingest_observation_files(spark, data_dir):
+def ingest_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the current yearly files into a year-partitioned table and read it."""
     out = scratch_path(spark, "observations")
     ingest.ingest_observation_files(_lines(spark, data_dir), f"{out}/table",
@@ -288,7 +288,7 @@ def ingest_observation_files(spark, data_dir):
     return ingest.read_observation_table(spark, f"{out}/table")
 
 
-def replace_redelivered_years(spark, data_dir):
+def replace_redelivered_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every delivery of the yearly files to a new table and read it."""
     out = scratch_path(spark, "redelivered")
     ingest.apply_deliveries(spark, _lines(spark, data_dir), f"{out}/table",
@@ -296,12 +296,12 @@ def replace_redelivered_years(spark, data_dir):
     return ingest.read_observation_table(spark, f"{out}/table", with_delivery=True)
 
 
-def all_yearly_reports(spark, data_dir):
+def all_yearly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all nine yearly reports from one load; list what was written."""
     out = scratch_path(spark, "yearly-reports")
     return yearly_reports.run_yearly_reports(spark, _lines(spark, data_dir), out)
 
 
-def sql_over_observations(spark, data_dir):
+def sql_over_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly average report run as SQL over the named observation table."""
     return sql.query_observations(spark, _obs(spark, data_dir), sql.YEARLY_AVERAGE_SQL)
