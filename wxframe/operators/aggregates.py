@@ -131,12 +131,19 @@ def yearly_distinct_tmax(obs: DataFrame) -> DataFrame:
             .orderBy("year", "value"))
 
 
+def distinct_readings(obs: DataFrame, elements=(TMAX, TMIN)) -> DataFrame:
+    """Valid readings of ``elements`` with repeats removed on
+    (year, element, station_id, dt, value): rows differing only in flags or
+    observation time collapse, differing values for one day both stay."""
+    return (obs.where(is_valid() & F.col("element").isin(*elements))
+            .select("year", "element", "station_id", "dt", "value")
+            .distinct())
+
+
 def distinct_temperature_readings(obs: DataFrame) -> DataFrame:
     """Valid TMAX/TMIN readings with repeats removed on
     (year, element, station_id, dt, value)."""
-    return (valid_temperatures(obs)
-            .select("year", "element", "station_id", "dt", "value")
-            .distinct())
+    return distinct_readings(obs, (TMAX, TMIN))
 
 
 def station_year_summary(obs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ NULL) and are simple predicates, so Spark pushes them into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,8 +83,15 @@ def out_of_year_readings(obs: DataFrame) -> DataFrame:
                       | F.col("year").isNull()))
 
 
-def preview_rows(obs: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of a table, as a quick look at its contents."""
+def preview_rows(obs: DataFrame, n: int = 20,
+                 order_by: Sequence[str] = ()) -> DataFrame:
+    """``n`` rows of a table, as a quick look at its contents.
+
+    Without ``order_by`` any ``n`` rows are taken (the scan stops early);
+    with it, the first ``n`` in that order (a per-task top-n, then a merge).
+    """
+    if order_by:
+        return obs.orderBy(*order_by).limit(n)
     return obs.limit(n)
 
 
