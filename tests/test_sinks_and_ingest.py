@@ -196,3 +196,14 @@ def test_redelivery_line_changes(spark):
         (dt.datetime(2018, 5, 1), "S1,20170102,TMAX,21,,,0,", "removed", 1),
         (dt.datetime(2018, 5, 1), "S1,20170103,TMAX,22,,,0,", "removed", 1),
         (dt.datetime(2018, 5, 1), "ID,DT,ELEM,VAL,MF,QF,SF,OBS", "removed", 1)])
+
+
+def test_scan_year_folder_of_part_files(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "files")
+    os.makedirs(os.path.join(root, "2000.csv"))
+    for i, line in enumerate(["S1,20000101,TMAX,5,,,0,", "S2,20000102,TMAX,6,,,0,"]):
+        with open(os.path.join(root, "2000.csv", f"part-{i}.txt"), "w") as fh:
+            fh.write(line + "\n")
+    got = sorted(tuple(r) for r in scan_year_files(spark, root, [2000]).collect())
+    assert got == [("2000.csv", 2000, "S1,20000101,TMAX,5,,,0,"),
+                   ("2000.csv", 2000, "S2,20000102,TMAX,6,,,0,")]

@@ -18,6 +18,10 @@ from wxframe.schema import DEFAULT_YEARS
 # File names look like '2007.csv'; group 1 is the year.
 YEAR_FILE_RE = r"\A([0-9]{4})\.csv\z"
 
+# A '<year>.csv' component of a path, whether the file itself or a folder of
+# part files; group 1 is that component.
+YEAR_PATH_RE = r"(?:\A|/)([0-9]{4}\.csv)(?:/|\z)"
+
 
 def year_file_name(year: int) -> str:
     return f"{year}.csv"
@@ -104,16 +108,19 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_year_files(spark: SparkSession, root: str,
                     years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
-    """Read ``<root>/<year>.csv`` text files as (file_name, year, line).
+    """Read ``<root>/<year>.csv`` text inputs as (file_name, year, line).
 
-    Only the requested paths are listed; a missing requested file fails the
-    read.  The year is taken from each line's own file name.
+    Each ``<year>.csv`` may be one file or a folder of part files (how a
+    large year is usually stored); either way it is read in parallel splits.
+    Only the requested paths are listed; a missing requested input fails the
+    read.  The year is taken from the ``<year>.csv`` component of each
+    line's own path.
     """
     paths = [f"{root.rstrip('/')}/{year_file_name(y)}" for y in years]
-    df = spark.read.text(paths)
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        year_of_file(F.col("_metadata.file_name")).alias("year"),
+    name = F.regexp_extract(F.col("_metadata.file_path"), YEAR_PATH_RE, 1)
+    return spark.read.text(paths).select(
+        name.alias("file_name"),
+        year_of_file(name).alias("year"),
         F.col("value").alias("line"),
     )
 
