@@ -114,10 +114,12 @@ def station_median_by_year(obs: DataFrame, element: str,
 
 
 def station_tmax_median_by_year(obs: DataFrame, method: str = "exact") -> DataFrame:
+    """Lower median of each station's valid TMAX readings per year."""
     return station_median_by_year(obs, TMAX, method)
 
 
 def station_tmin_median_by_year(obs: DataFrame, method: str = "exact") -> DataFrame:
+    """Lower median of each station's valid TMIN readings per year."""
     return station_median_by_year(obs, TMIN, method)
 
 

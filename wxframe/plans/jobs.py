@@ -256,6 +256,7 @@ def date_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_obs_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every delivery that cannot become observation rows, with why."""
     return parsing.observation_errors(
         _lines(spark, data_dir).select("file_name", "delivered_at", "line"))
 
@@ -265,6 +266,7 @@ def redelivery_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measurement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example job's load step over the current yearly files."""
     return parsing.parse_measurement_rows(current_deliveries(_lines(spark, data_dir)))
 
 
