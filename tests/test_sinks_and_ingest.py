@@ -143,12 +143,14 @@ def test_ingest_fails_on_missing_year_and_in_strict_mode(spark, tmp_dir):
     with pytest.raises(Exception, match="does not parse"):
         ingest.ingest_observation_files(lines, os.path.join(tmp_dir, "b"), years=[2016],
                                         strict=True)
-    ingest.ingest_observation_files(lines, os.path.join(tmp_dir, "c"),
-                                    os.path.join(tmp_dir, "cq"), years=[2016, 2017])
-    got = spark.read.parquet(os.path.join(tmp_dir, "c"))
-    assert got.count() == 4 and sorted(got.columns)[-1] == "year"
-    assert os.path.isdir(os.path.join(tmp_dir, "c", "year=2016"))
-    assert spark.read.parquet(os.path.join(tmp_dir, "cq")).count() == 1
+    out = os.path.join(tmp_dir, "c")
+    ingest.ingest_observation_files(lines, out, years=[2016, 2017])
+    got = ingest.read_observation_table(spark, ingest.observations_path(out), True)
+    assert got.count() == 4 and got.where("delivered_at IS NULL").count() == 0
+    assert os.path.isdir(os.path.join(ingest.observations_path(out), "year=2016"))
+    bad = ingest.read_quarantine(spark, out).collect()
+    assert [(r.file_name, r.line, r.reason, r.year) for r in bad] == [
+        ("2016.csv", "junk", "too_few_fields", 2016)]
 
 
 def test_scan_year_files_reads_text_files(spark, tmp_dir):
@@ -173,7 +175,8 @@ def test_all_yearly_reports_writes_every_report(spark, tmp_dir, sf0001_dir):
     for r in written.collect():
         by_report.setdefault(r.report, {})[r.year] = r.n_rows
     assert set(by_report) == {name for name, _, _ in YEARLY_REPORTS}
-    obs = spark.read.parquet(os.path.join(tmp_dir, "reports", "observations"))
+    obs = ingest.read_observation_table(
+        spark, ingest.observations_path(os.path.join(tmp_dir, "reports", "load")))
     means = aggregates.yearly_mean_temps(obs).groupBy("year").count()
     assert by_report["yearly_mean_temps"] == {r.year: r["count"] for r in means.collect()}
     assert all(n == 1 for n in by_report["yearly_hottest_tmax"].values())

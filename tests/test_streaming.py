@@ -70,19 +70,18 @@ def test_obs_ingest_exactly_once(spark, tmp_dir, sf0001_dir):
     lines = spark.read.parquet(os.path.join(sf0001_dir, "obs_lines.parquet"))
     first, second = lines.randomSplit([0.5, 0.5], seed=9)
     src = os.path.join(tmp_dir, "src")
-    table, bad, ckpt = (os.path.join(tmp_dir, n) for n in ("t", "q", "c"))
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "c")
     _split_into_files(first, src, 2)
-    for q in sj.start_obs_ingest(spark, src, table, bad, ckpt, max_files_per_trigger=1):
-        run_to_end(q)
+    run_to_end(sj.start_obs_ingest(spark, src, out, ckpt, max_files_per_trigger=1))
     _split_into_files(second, src, 2, start=2)
     for _ in range(2):   # the second restart finds nothing new
-        for q in sj.start_obs_ingest(spark, src, table, bad, ckpt, max_files_per_trigger=1):
-            run_to_end(q)
+        run_to_end(sj.start_obs_ingest(spark, src, out, ckpt, max_files_per_trigger=1))
     expected = parse_observations(lines.withColumn("year", year_of_file()),
                                   keep=("delivered_at",))
-    assert spark_rows(sj.read_ingested(spark, table)) == spark_rows(expected)
-    n_bad = spark.read.parquet(bad).count()
-    assert n_bad + expected.count() == lines.count()
+    assert spark_rows(sj.read_ingested(spark, out)) == spark_rows(expected)
+    bad = sj.read_ingest_quarantine(spark, out)
+    assert bad.count() + expected.count() == lines.count()
+    assert bad.where("reason IS NULL OR line IS NULL").count() == 0
 
 
 def test_nothing_arrived_yet_gives_empty_typed_results(spark, tmp_dir):

@@ -42,9 +42,8 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     common = dict(max_files_per_trigger=args.max_files_per_trigger,
                   available_now=args.once)
     if args.job == "stream-ingest":
-        queries = streaming.start_obs_ingest(
-            spark, args.source, f"{args.out.rstrip('/')}/table",
-            f"{args.out.rstrip('/')}/quarantine", args.checkpoint, **common)
+        queries = [streaming.start_obs_ingest(spark, args.source, args.out, args.checkpoint,
+                                              **common)]
     else:
         start = {"stream-key-totals": streaming.start_key_totals,
                  "stream-yearly-means": streaming.start_yearly_means,
@@ -58,10 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wxframe", description=__doc__)
     sub = parser.add_subparsers(dest="job", required=True)
 
-    p = sub.add_parser("ingest", help="load yearly files into a year-partitioned table")
+    p = sub.add_parser("ingest", help="load yearly files into a year-partitioned table "
+                                        "(OUT/kind=observation) and quarantine")
     p.add_argument("input")
-    p.add_argument("table")
-    p.add_argument("--quarantine")
+    p.add_argument("out")
     p.add_argument("--text", action="store_true")
     p.add_argument("--strict", action="store_true")
 
@@ -113,7 +112,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job == "ingest":
         ingest.ingest_observation_files(_delivered_lines(spark, args.input, args.text),
-                                        args.table, args.quarantine, strict=args.strict)
+                                        args.out, strict=args.strict)
     elif args.job == "apply-deliveries":
         done = ingest.apply_deliveries(spark, _delivered_lines(spark, args.input, args.text),
                                        args.table, args.quarantine)

@@ -17,9 +17,12 @@ from pyspark.sql.utils import AnalysisException
 from wxframe.schema import DEFAULT_YEARS, OBS_COLUMNS, OBS_SCHEMA
 from wxframe.sinks.files import write_partitioned_table
 from wxframe.sources.parsing import (
+    OBSERVATION_KIND,
+    QUARANTINE_KIND,
     observation_errors,
     observation_reasons,
     parse_observations,
+    tag_observation_lines,
 )
 from wxframe.sources.yearly_files import (
     latest_delivery_micros,
@@ -46,24 +49,44 @@ def current_versions(lines: DataFrame, years: Iterable[int]) -> dict[int, int]:
     return latest
 
 
-def ingest_observation_files(lines: DataFrame, table_path: str,
-                             quarantine_path: str | None = None,
+def observations_path(out_root: str) -> str:
+    """The typed, year-partitioned observation table written by a load."""
+    return f"{out_root.rstrip('/')}/kind={OBSERVATION_KIND}"
+
+
+def quarantine_path(out_root: str) -> str:
+    """The year-partitioned lines a load could not parse."""
+    return f"{out_root.rstrip('/')}/kind={QUARANTINE_KIND}"
+
+
+def ingest_observation_files(lines: DataFrame, out_root: str,
                              years: Iterable[int] = DEFAULT_YEARS,
                              strict: bool = False,
                              mode: str = "errorifexists") -> None:
     """Load the current yearly files into a Parquet table partitioned by year.
 
-    ``lines`` has (file_name, delivered_at, line).  Lines that do not parse
-    go to ``quarantine_path`` with their file, delivery time and reason.
+    ``lines`` has (file_name, delivered_at, line).  One pass over the lines
+    writes ``observations_path(out_root)`` -- the typed rows, each with the
+    file and delivery it came from -- and ``quarantine_path(out_root)`` --
+    the lines that do not parse, with their file, delivery time and reason.
     ``strict=True`` fails on the first line that does not parse instead.
+    A requested year with no delivery at all fails before anything is read.
     """
     current = lines_of_deliveries(lines, current_versions(lines, years))
-    write_partitioned_table(parse_observations(current, strict=strict),
-                            table_path, mode=mode, cluster_by=OBS_CLUSTER_COLUMNS)
-    if quarantine_path and not strict:
-        write_partitioned_table(
-            observation_errors(current).select(*QUARANTINE_COLUMNS),
-            quarantine_path, mode=mode)
+    if strict:
+        tagged = (parse_observations(current, strict=True, keep=("file_name", "delivered_at"))
+                  .withColumn("line", F.lit(None).cast("string"))
+                  .withColumn("reason", F.lit(None).cast("string"))
+                  .withColumn("kind", F.lit(OBSERVATION_KIND)))
+    else:
+        tagged = tag_observation_lines(current)
+    write_partitioned_table(tagged, out_root, partition_by=("kind", "year"), mode=mode,
+                            cluster_by=OBS_CLUSTER_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    """The quarantined lines of a load: (file_name, delivered_at, line, reason, year)."""
+    return spark.read.parquet(quarantine_path(out_root)).select(*QUARANTINE_COLUMNS)
 
 
 def _latest_applied(spark: SparkSession, table_path: str,

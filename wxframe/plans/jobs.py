@@ -285,9 +285,8 @@ def bad_tally_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the current yearly files into a year-partitioned table and read it."""
     out = scratch_path(spark, "observations")
-    ingest.ingest_observation_files(_lines(spark, data_dir), f"{out}/table",
-                                    f"{out}/quarantine")
-    return ingest.read_observation_table(spark, f"{out}/table")
+    ingest.ingest_observation_files(_lines(spark, data_dir), out)
+    return ingest.read_observation_table(spark, ingest.observations_path(out))
 
 
 def replace_redelivered_years(spark: SparkSession, data_dir: str) -> DataFrame:

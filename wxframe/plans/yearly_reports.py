@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.operators import aggregates, rankings
-from wxframe.plans.ingest import ingest_observation_files, read_observation_table
+from wxframe.plans.ingest import (
+    ingest_observation_files,
+    observations_path,
+    read_observation_table,
+)
 from wxframe.schema import DEFAULT_YEARS
 from wxframe.sinks.files import write_yearly_csv
 
@@ -37,7 +41,8 @@ def run_yearly_reports(spark: SparkSession, lines: DataFrame, out_root: str,
                        concurrent_jobs: int = 3) -> DataFrame:
     """Ingest ``lines`` once and write every yearly report under ``out_root``.
 
-    Layout: ``<out_root>/observations`` (the typed table) and
+    Layout: ``<out_root>/load/kind=observation`` (the typed table),
+    ``<out_root>/load/kind=quarantine`` and
     ``<out_root>/<report>/year=<y>/part-*.csv``.  The reports are independent
     Spark jobs over the same table; up to ``concurrent_jobs`` are submitted
     at once so their small final stages share the cluster instead of running
@@ -45,9 +50,8 @@ def run_yearly_reports(spark: SparkSession, lines: DataFrame, out_root: str,
     (report, year, n_rows, path).
     """
     root = out_root.rstrip("/")
-    table = f"{root}/observations"
-    ingest_observation_files(lines, table, f"{root}/quarantine", years)
-    obs = read_observation_table(spark, table)
+    ingest_observation_files(lines, f"{root}/load", years)
+    obs = read_observation_table(spark, observations_path(f"{root}/load"))
 
     def write(item):
         name, report, order = item

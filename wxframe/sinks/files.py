@@ -59,10 +59,11 @@ def write_key_totals(totals: DataFrame, path: str,
     lines.write.mode(mode).text(path)
 
 
-def write_partitioned_table(df: DataFrame, path: str, partition_by: str = "year",
+def write_partitioned_table(df: DataFrame, path: str,
+                            partition_by: str | Sequence[str] = "year",
                             mode: str = "errorifexists",
                             cluster_by: Sequence[str] = ()) -> None:
-    """A Parquet table partitioned by ``partition_by``.
+    """A Parquet table partitioned by ``partition_by`` (one column or several).
 
     With ``mode='overwrite'`` and dynamic partition overwrite, only
     partitions present in ``df`` are replaced.  The rebalance hint lets
@@ -71,10 +72,11 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: str = "year"
     ``cluster_by`` sorts rows inside each file so that Parquet row-group
     statistics let later scans skip row groups (by element, for example).
     """
-    out = df.hint("rebalance", partition_by)
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    out = df.hint("rebalance", *parts)
     if cluster_by:
-        out = out.sortWithinPartitions(partition_by, *cluster_by)
+        out = out.sortWithinPartitions(*parts, *cluster_by)
     (out.write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by)
+       .partitionBy(*parts)
        .parquet(path))

@@ -82,6 +82,46 @@ def parse_observations(df: DataFrame, strict: bool = False,
     )
 
 
+# Kinds of rows in a one-pass load: a typed observation or a quarantined line.
+OBSERVATION_KIND = "observation"
+QUARANTINE_KIND = "quarantine"
+
+
+def tag_observation_lines(df: DataFrame) -> DataFrame:
+    """Every line exactly once, either as a typed observation row or as a
+    quarantined line, in one pass.
+
+    ``df`` has ``line``, ``year``, ``file_name`` and ``delivered_at``.
+    Columns: the observation columns (NULL for a quarantined line),
+    ``file_name`` and ``delivered_at`` (the row's delivery, for both kinds),
+    ``line`` and ``reason`` (NULL for an observation) and ``kind``:
+    'observation' or 'quarantine'.  Writing it partitioned by kind stores
+    the table and its quarantine without reading the lines twice.
+    """
+    parsed = _with_obs_parse(df)
+    ok = F.col("_reason").isNull()
+
+    def when_ok(c):
+        return F.when(ok, c)
+
+    return parsed.select(
+        when_ok(field("_f", 0)).alias("station_id"),
+        when_ok(field("_f", 1)).alias("dt"),
+        when_ok(field("_f", 2)).alias("element"),
+        when_ok(F.col("_value")).alias("value"),
+        when_ok(field("_f", 4)).alias("m_flag"),
+        when_ok(field("_f", 5)).alias("q_flag"),
+        when_ok(field("_f", 6)).alias("s_flag"),
+        when_ok(F.coalesce(field("_f", 7), F.lit(""))).alias("obs_time"),
+        F.col("year").cast("int").alias("year"),
+        "file_name",
+        "delivered_at",
+        F.when(~ok, F.col("line")).alias("line"),
+        F.col("_reason").alias("reason"),
+        F.when(ok, F.lit(OBSERVATION_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
+    )
+
+
 def observation_reasons(df: DataFrame) -> DataFrame:
     """Input columns plus ``reason``: why a line does not parse, NULL if it does."""
     return _with_obs_parse(df).select(*df.columns, F.col("_reason").alias("reason"))

@@ -24,7 +24,12 @@ from wxframe.schema import (
     TMIN,
 )
 from wxframe.session import scratch_path
-from wxframe.sources.parsing import observation_errors, parse_key_counts, parse_observations
+from wxframe.sources.parsing import (
+    OBSERVATION_KIND,
+    QUARANTINE_KIND,
+    parse_key_counts,
+    tag_observation_lines,
+)
 from wxframe.sources.yearly_files import year_of_file
 from wxframe.streaming.common import (
     BATCH_COLUMN,
@@ -131,34 +136,45 @@ def _with_file_year(lines: DataFrame) -> DataFrame:
     return lines.withColumn("year", year_of_file())
 
 
-def start_obs_ingest(spark: SparkSession, source: str, table: str, quarantine: str,
-                     checkpoint: str, max_files_per_trigger: int | None = None,
+def start_obs_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None,
                      available_now: bool = True,
-                     file_glob: str | None = None) -> list[StreamingQuery]:
+                     file_glob: str | None = None) -> StreamingQuery:
     """Append arriving yearly-file lines to a year-partitioned Parquet table.
 
-    Every delivery is kept (rows carry ``delivered_at``).  The file sink's
-    commit log makes each line land exactly once across restarts.  Lines
-    that do not parse go to ``quarantine`` by a second query over the same
-    source with its own checkpoint.
+    Every delivery is kept (rows carry ``delivered_at``).  Each line is
+    parsed once and written either as an observation or, when it does not
+    parse, as a quarantined line with its reason, partitioned by kind and
+    year under ``out_path``.  The file sink's commit log makes each line
+    land exactly once across stops and restarts; read the results with
+    ``read_ingested`` and ``read_ingest_quarantine``, which go through it.
     """
     lines = _with_file_year(read_stream(spark, source, OBS_LINES_SCHEMA,
                                         max_files_per_trigger, file_glob))
-    rows = parse_observations(lines, keep=("delivered_at",))
-    bad = observation_errors(lines).select(*QUARANTINE_COLUMNS)
-    queries = []
-    for df, path, name in ((rows, table, "table"), (bad, quarantine, "quarantine")):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .partitionBy("year")
-                  .option("path", path)
-                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
+    writer = (tag_observation_lines(lines).writeStream
+              .format("parquet").outputMode("append")
+              .partitionBy("kind", "year")
+              .option("path", out_path)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _committed(spark: SparkSession, out_path: str, kind: str) -> DataFrame:
+    # Reading the sink's root folder goes through its commit log, so files
+    # of an unfinished batch are never seen; the kind filter prunes folders.
+    return spark.read.parquet(out_path).where(F.col("kind") == kind)
+
+
+def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
+    """Observation rows committed by the ingest stream, with ``delivered_at``."""
+    return _committed(spark, out_path, OBSERVATION_KIND).select(*OBS_COLUMNS, "delivered_at")
 
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*OBS_COLUMNS, "delivered_at")
+def read_ingest_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
+    """Lines the ingest stream could not parse, with their reason."""
+    return _committed(spark, out_path, QUARANTINE_KIND).select(*QUARANTINE_COLUMNS)
 
 
 # ------------------------------------------------------------ runnable forms
@@ -191,7 +207,6 @@ def streaming_record_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_obs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the stored yearly-file lines appended as a stream."""
     out = scratch_path(spark, "stream-ingest")
-    for q in start_obs_ingest(spark, data_dir, f"{out}/table", f"{out}/quarantine",
-                              f"{out}/checkpoint", file_glob="obs_lines.parquet"):
-        run_to_end(q)
-    return read_ingested(spark, f"{out}/table")
+    run_to_end(start_obs_ingest(spark, data_dir, f"{out}/rows", f"{out}/checkpoint",
+                                file_glob="obs_lines.parquet"))
+    return read_ingested(spark, f"{out}/rows")
