@@ -88,52 +88,55 @@ SECOND = [("2017.csv", T2, ["S1,20170101,TMAX,25,,,0,", "S1,20170102,TMAX,21,,,0
                             "S1,20170103,TMAX,22,,,0,", "ID,DT,ELEM,VAL,MF,QF,SF,OBS"])]
 
 
-def _table(spark, path):
-    return sorted((r.year, r.dt, r.value, r.delivered_at)
-                  for r in ingest.read_observation_table(spark, path, True).collect())
+def _table(spark, out):
+    return sorted((r.year, r.dt, r.value, r.delivered_at) for r in
+                  ingest.read_observation_table(spark, ingest.observations_path(out), True)
+                  .collect())
+
+
+def _quarantine(spark, out):
+    return {(r.file_name, r.reason) for r in ingest.read_quarantine(spark, out).collect()}
 
 
 def test_apply_deliveries_replaces_only_touched_years(spark, tmp_dir):
-    table, quarantine = os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "q")
+    out = os.path.join(tmp_dir, "load")
     years = [2016, 2017]
-    assert ingest.apply_deliveries(spark, _lines_df(spark, FIRST), table, quarantine,
-                                   years) == [2016, 2017]
-    assert ingest.apply_deliveries(spark, _lines_df(spark, SECOND), table, quarantine,
-                                   years) == [2017]
-    after = _table(spark, table)
+    assert ingest.apply_deliveries(spark, _lines_df(spark, FIRST), out, years) == [2016, 2017]
+    assert ingest.apply_deliveries(spark, _lines_df(spark, SECOND), out, years) == [2017]
+    after = _table(spark, out)
     assert after == [(2016, "20160101", 10, T1), (2016, "20160102", 11, T1),
                      (2017, "20170101", 25, T2), (2017, "20170102", 21, T2),
                      (2017, "20170103", 22, T2)]
     # the same delivery again, or an older one, changes nothing
-    assert ingest.apply_deliveries(spark, _lines_df(spark, SECOND), table, None, years) == []
-    assert ingest.apply_deliveries(spark, _lines_df(spark, FIRST), table, None, years) == []
-    assert _table(spark, table) == after
-    bad = {(r.file_name, r.reason) for r in spark.read.parquet(quarantine).collect()}
-    assert bad == {("2016.csv", "too_few_fields"), ("2017.csv", "bad_value")}
+    assert ingest.apply_deliveries(spark, _lines_df(spark, SECOND), out, years) == []
+    assert ingest.apply_deliveries(spark, _lines_df(spark, FIRST), out, years) == []
+    assert _table(spark, out) == after
+    assert _quarantine(spark, out) == {("2016.csv", "too_few_fields"), ("2017.csv", "bad_value")}
     # a clean third delivery of 2017 clears that year's quarantine too
     third = [("2017.csv", dt.datetime(2018, 5, 1), ["S1,20170101,TMAX,26,,,0,"])]
-    assert ingest.apply_deliveries(spark, _lines_df(spark, third), table, quarantine,
-                                   years) == [2017]
-    bad = {(r.file_name, r.reason) for r in spark.read.parquet(quarantine).collect()}
-    assert bad == {("2016.csv", "too_few_fields")}
-    assert [r[2] for r in _table(spark, table) if r[0] == 2017] == [26]
+    assert ingest.apply_deliveries(spark, _lines_df(spark, third), out, years) == [2017]
+    assert _quarantine(spark, out) == {("2016.csv", "too_few_fields")}
+    assert [r[2] for r in _table(spark, out) if r[0] == 2017] == [26]
 
 
 def test_apply_deliveries_all_at_once_equals_in_order(spark, tmp_dir):
     once, stepwise = os.path.join(tmp_dir, "a"), os.path.join(tmp_dir, "b")
-    ingest.apply_deliveries(spark, _lines_df(spark, FIRST + SECOND), once, None, [2016, 2017])
-    ingest.apply_deliveries(spark, _lines_df(spark, FIRST), stepwise, None, [2016, 2017])
-    ingest.apply_deliveries(spark, _lines_df(spark, SECOND), stepwise, None, [2016, 2017])
+    ingest.apply_deliveries(spark, _lines_df(spark, FIRST + SECOND), once, [2016, 2017])
+    ingest.apply_deliveries(spark, _lines_df(spark, FIRST), stepwise, [2016, 2017])
+    ingest.apply_deliveries(spark, _lines_df(spark, SECOND), stepwise, [2016, 2017])
     assert _table(spark, once) == _table(spark, stepwise)
+    assert _quarantine(spark, once) == _quarantine(spark, stepwise)
 
 
 def test_delivery_without_parsing_lines_empties_its_year(spark, tmp_dir):
-    table = os.path.join(tmp_dir, "t")
-    ingest.apply_deliveries(spark, _lines_df(spark, FIRST), table, None, [2016, 2017])
+    out = os.path.join(tmp_dir, "load")
+    ingest.apply_deliveries(spark, _lines_df(spark, FIRST), out, [2016, 2017])
     empty = [("2017.csv", T2, ["not a record"])]
-    assert ingest.apply_deliveries(spark, _lines_df(spark, empty), table, None,
-                                   [2016, 2017]) == [2017]
-    assert {r[0] for r in _table(spark, table)} == {2016}
+    assert ingest.apply_deliveries(spark, _lines_df(spark, empty), out, [2016, 2017]) == [2017]
+    assert {r[0] for r in _table(spark, out)} == {2016}
+    assert ("2017.csv", "too_few_fields") in _quarantine(spark, out)
+    # the emptied year still remembers which delivery it holds
+    assert ingest.apply_deliveries(spark, _lines_df(spark, empty), out, [2016, 2017]) == []
 
 
 def test_ingest_fails_on_missing_year_and_in_strict_mode(spark, tmp_dir):

@@ -64,10 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--text", action="store_true")
     p.add_argument("--strict", action="store_true")
 
-    p = sub.add_parser("apply-deliveries", help="replace years re-delivered in INPUT")
+    p = sub.add_parser("apply-deliveries", help="replace the years re-delivered in INPUT "
+                                                  "in the load at OUT")
     p.add_argument("input")
-    p.add_argument("table")
-    p.add_argument("--quarantine")
+    p.add_argument("out")
     p.add_argument("--text", action="store_true")
 
     p = sub.add_parser("yearly-reports", help="all nine yearly reports from one load")
@@ -115,7 +115,7 @@ def main(argv: list[str] | None = None) -> int:
                                         args.out, strict=args.strict)
     elif args.job == "apply-deliveries":
         done = ingest.apply_deliveries(spark, _delivered_lines(spark, args.input, args.text),
-                                       args.table, args.quarantine)
+                                       args.out)
         print("replaced years:", ", ".join(map(str, done)) or "none")
     elif args.job == "yearly-reports":
         written = yearly_reports.run_yearly_reports(

@@ -1,9 +1,13 @@
 """Loading yearly files into the typed, year-partitioned observation table.
 
 ``ingest_observation_files`` loads the current version of each yearly file
-once.  ``apply_deliveries`` keeps a table current as files are delivered
-again: each newer delivery of a file replaces that year's partition and
+once.  ``apply_deliveries`` keeps a load current as files are delivered
+again: each newer delivery of a file replaces that year's partitions and
 nothing else, and re-applying a delivery changes nothing.
+
+A load is one Parquet output partitioned by ``kind`` and ``year``:
+``kind=observation`` holds the typed rows and ``kind=quarantine`` the lines
+that do not parse, so each line is read and parsed once.
 """
 
 from __future__ import annotations
@@ -14,13 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from wxframe.schema import DEFAULT_YEARS, OBS_COLUMNS, OBS_SCHEMA
+from wxframe.schema import DEFAULT_YEARS, OBS_COLUMNS
 from wxframe.sinks.files import write_partitioned_table
 from wxframe.sources.parsing import (
     OBSERVATION_KIND,
     QUARANTINE_KIND,
-    observation_errors,
-    observation_reasons,
     parse_observations,
     tag_observation_lines,
 )
@@ -89,68 +91,59 @@ def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(quarantine_path(out_root)).select(*QUARANTINE_COLUMNS)
 
 
-def _latest_applied(spark: SparkSession, table_path: str,
-                    years: list[int]) -> dict[int, int]:
-    """delivered_at (microseconds) of the rows now stored for each of ``years``.
+def _stored_deliveries(spark: SparkSession, out_root: str,
+                       years: list[int]) -> dict[tuple[str, int], int]:
+    """delivered_at (microseconds) of what each (kind, year) partition holds.
 
-    Reads only the touched year partitions and only their delivered_at
+    Reads only the requested year partitions and only their delivered_at
     column, which holds one repeated value per partition.
     """
     if not years:
         return {}
     try:
-        table = spark.read.parquet(table_path)
+        table = spark.read.parquet(out_root)
     except AnalysisException:
         return {}
     rows = (table.where(F.col("year").isin(years))
-                 .groupBy("year").agg(F.max(F.unix_micros("delivered_at")).alias("micros"))
+                 .groupBy("kind", "year")
+                 .agg(F.max(F.unix_micros("delivered_at")).alias("micros"))
                  .collect())
-    return {r.year: r.micros for r in rows}
+    return {(r.kind, r.year): r.micros for r in rows if r.micros is not None}
 
 
-def apply_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str,
-                     quarantine_path: str | None = None,
+def apply_deliveries(spark: SparkSession, deliveries: DataFrame, out_root: str,
                      years: Iterable[int] = DEFAULT_YEARS) -> list[int]:
-    """Apply deliveries of yearly files to the table at ``table_path``.
+    """Apply deliveries of yearly files to the load at ``out_root``.
 
     ``deliveries`` holds one or more deliveries (file_name, delivered_at,
     line).  For each file only its latest delivery counts, and only when it
-    is newer than what the table holds for that year; that year's partition
-    is then replaced by the delivery's parsing lines, with ``delivered_at``
-    kept on every row.  Other years are untouched, and applying the same
-    delivery twice is a no-op.  Returns the years that were replaced.
+    is newer than what the load holds for that year.  That year's
+    observations and quarantine are then replaced by the delivery's lines,
+    parsed once, with ``delivered_at`` kept on every row; other years are
+    untouched, and applying the same delivery twice is a no-op.  Returns
+    the years that were replaced.
     """
+    root = out_root.rstrip("/")
     offered = latest_delivery_micros(deliveries, years)
-    stored = _latest_applied(spark, table_path, sorted(offered))
-    newer = sorted(y for y, at in offered.items()
-                   if stored.get(y) is None or at > stored[y])
+    stored = _stored_deliveries(spark, root, sorted(offered))
+    held = {}
+    for (_, year), micros in stored.items():
+        held[year] = max(micros, held.get(year, micros))
+    newer = sorted(y for y, at in offered.items() if y not in held or at > held[y])
     if not newer:
         return []
-    current = lines_of_deliveries(deliveries, {y: offered[y] for y in newer})
-    rows = parse_observations(current, keep=("delivered_at",))
-    # Parsing and failing lines per replaced year: at most one row per year.
-    reason = F.col("reason")
-    counts = {r.year: (r.good, r.bad) for r in
-              observation_reasons(current).groupBy("year")
-              .agg(F.count(F.when(reason.isNull(), F.lit(1))).alias("good"),
-                   F.count(reason).alias("bad")).collect()}
-    root = table_path.rstrip("/")
-    write_partitioned_table(rows, root, mode="overwrite", cluster_by=OBS_CLUSTER_COLUMNS)
-    # A delivery with no parsing line still supersedes the year's old rows,
-    # and one with no failing line supersedes the year's old quarantine.
-    empty_rows = spark.createDataFrame([], OBS_SCHEMA).drop("year").withColumn(
-        "delivered_at", F.lit(None).cast("timestamp"))
+    tagged = tag_observation_lines(lines_of_deliveries(deliveries, {y: offered[y] for y in newer}))
+    write_partitioned_table(tagged, root, partition_by=("kind", "year"), mode="overwrite",
+                            cluster_by=OBS_CLUSTER_COLUMNS)
+    # Dynamic overwrite replaces only the partitions the delivery wrote: a
+    # year whose new delivery has no parsing (or no failing) line still
+    # holds the previous delivery's rows there, so empty those partitions.
+    written = _stored_deliveries(spark, root, newer)
+    empty = spark.createDataFrame([], tagged.drop("kind", "year").schema)
     for year in newer:
-        if not counts.get(year, (0, 0))[0]:
-            empty_rows.write.mode("overwrite").parquet(f"{root}/year={year}")
-    if quarantine_path:
-        qroot = quarantine_path.rstrip("/")
-        bad = observation_errors(current).select(*QUARANTINE_COLUMNS)
-        write_partitioned_table(bad, qroot, mode="overwrite")
-        empty_bad = spark.createDataFrame([], bad.drop("year").schema)
-        for year in newer:
-            if not counts.get(year, (0, 0))[1]:
-                empty_bad.write.mode("overwrite").parquet(f"{qroot}/year={year}")
+        for kind in (OBSERVATION_KIND, QUARANTINE_KIND):
+            if written.get((kind, year)) != offered[year] and (kind, year) in written:
+                empty.write.mode("overwrite").parquet(f"{root}/kind={kind}/year={year}")
     return newer
 
 

@@ -290,11 +290,11 @@ def ingest_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_redelivered_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every delivery of the yearly files to a new table and read it."""
+    """Apply every delivery of the yearly files to a new load and read it."""
     out = scratch_path(spark, "redelivered")
-    ingest.apply_deliveries(spark, _lines(spark, data_dir), f"{out}/table",
-                            f"{out}/quarantine")
-    return ingest.read_observation_table(spark, f"{out}/table", with_delivery=True)
+    ingest.apply_deliveries(spark, _lines(spark, data_dir), out)
+    return ingest.read_observation_table(spark, ingest.observations_path(out),
+                                         with_delivery=True)
 
 
 def all_yearly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
