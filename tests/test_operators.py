@@ -68,6 +68,13 @@ def test_valid_rows_and_rule_reasons(spark):
     assert filters.quality_accepted_readings(df).where(F.col("q_flag").isNull()).count() == 1
 
 
+def test_filter_elements_is_exact(spark):
+    df = obs(spark, YEAR_2000)
+    assert filters.filter_elements(df, ["PRCP"]).count() == 1
+    assert filters.filter_elements(df, ["TMAX"]).count() == 10
+    assert filters.filter_elements(df, ["tmax", "TMAX "]).count() == 2
+
+
 def test_yearly_reports(spark):
     df = obs(spark, YEAR_2000 + LATER)
     means = {(r.year, r.element): r.avg_value

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wxframe.functions.text import decimal_number, strict_long, strip_whitespace
 from wxframe.sources.parsing import (
     key_count_errors,
+    measurement_errors,
     observation_errors,
     parse_key_counts,
     parse_measurement_rows,
@@ -96,6 +97,8 @@ def test_parse_measurement_rows(spark):
         ("S1", 20000103, "TMIN", "1.5")]
     with pytest.raises(Exception, match="does not load"):
         parse_measurement_rows(df, strict=True).collect()
+    bad = sorted((r.line, r.reason) for r in measurement_errors(df).collect())
+    assert bad == [("S1,20000101", "too_few_fields"), ("S1,x,TMAX,12", "bad_date")]
 
 
 # Made-up key-count lines, several deliberately malformed.

@@ -122,11 +122,6 @@ def tag_observation_lines(df: DataFrame) -> DataFrame:
     )
 
 
-def observation_reasons(df: DataFrame) -> DataFrame:
-    """Input columns plus ``reason``: why a line does not parse, NULL if it does."""
-    return _with_obs_parse(df).select(*df.columns, F.col("_reason").alias("reason"))
-
-
 def observation_errors(df: DataFrame) -> DataFrame:
     """Lines that do not parse as observations: input columns plus ``reason``."""
     return (_with_obs_parse(df).where(F.col("_reason").isNotNull())
