@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wxframe.operators import aggregates, tally
 from wxframe.plans import ingest
-from wxframe.plans.yearly_reports import YEARLY_REPORTS, run_yearly_reports
+from wxframe.plans.yearly_reports import REPORT_ORDER, run_yearly_reports, yearly_report_frames
 from wxframe.schema import OBS_LINES_SCHEMA
 from wxframe.sinks import (
     write_key_totals,
@@ -177,7 +177,7 @@ def test_all_yearly_reports_writes_every_report(spark, tmp_dir, sf0001_dir):
     by_report = {}
     for r in written.collect():
         by_report.setdefault(r.report, {})[r.year] = r.n_rows
-    assert set(by_report) == {name for name, _, _ in YEARLY_REPORTS}
+    assert set(by_report) == set(REPORT_ORDER)
     obs = ingest.read_observation_table(
         spark, ingest.observations_path(os.path.join(tmp_dir, "reports", "load")))
     means = aggregates.yearly_mean_temps(obs).groupBy("year").count()
@@ -213,3 +213,14 @@ def test_scan_year_folder_of_part_files(spark, tmp_dir):
     got = sorted(tuple(r) for r in scan_year_files(spark, root, [2000]).collect())
     assert got == [("2000.csv", 2000, "S1,20000101,TMAX,5,,,0,"),
                    ("2000.csv", 2000, "S2,20000102,TMAX,6,,,0,")]
+
+
+def test_shared_report_frames_equal_the_standalone_queries(spark, sf001_dir):
+    from tests.helpers import spark_rows
+    from wxframe.plans import jobs
+    obs = spark.read.parquet(os.path.join(sf001_dir, "daily_obs.parquet"))
+    frames, _ = yearly_report_frames(obs)
+    for name, df in frames.items():
+        standalone = getattr(jobs, name)(spark, sf001_dir)
+        assert df.columns == standalone.columns, name
+        assert spark_rows(df) == spark_rows(standalone), name

@@ -31,6 +31,19 @@ def _when_element(element: str, c="value"):
     return F.when(F.col("element") == element, F.col(c))
 
 
+def yearly_temperature_stats(obs: DataFrame) -> DataFrame:
+    """Count, mean, lowest and highest valid reading per year and element
+    (TMAX, TMIN) in one aggregate: (year, element, n_valid, avg_value,
+    min_value, max_value).  The yearly mean and extreme reports are
+    projections of it."""
+    return (valid_temperatures(obs)
+            .groupBy("year", "element")
+            .agg(F.count(F.lit(1)).alias("n_valid"),
+                 F.avg("value").alias("avg_value"),
+                 F.min("value").alias("min_value"),
+                 F.max("value").alias("max_value")))
+
+
 def yearly_mean_temps(obs: DataFrame) -> DataFrame:
     """Mean valid TMAX and TMIN per year: (year, element, avg_value)."""
     return (valid_temperatures(obs)

@@ -31,12 +31,18 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
               .where(F.col(rank_col) <= k))
 
 
+def rank_stations(scores: DataFrame, k: int = 5, highest: bool = False) -> DataFrame:
+    """The k best-scoring stations per year from (year, station_id,
+    station_temp) scores: lowest first, or highest first with ``highest``;
+    ties by station code.  Returns (year, rank, station_id, station_temp)."""
+    temp = F.col("station_temp").desc() if highest else F.col("station_temp").asc()
+    ranked = top_k(scores, ["year"], [temp, F.col("station_id").asc()], k)
+    return ranked.select(*RANKED_COLUMNS)
+
+
 def coldest_stations_by_year(obs: DataFrame, k: int = 5) -> DataFrame:
     """Per year, the k stations whose lowest valid TMIN is lowest."""
-    scores = station_extremes(obs, TMIN, "min")
-    ranked = top_k(scores, ["year"],
-                   [F.col("station_temp").asc(), F.col("station_id").asc()], k)
-    return ranked.select(*RANKED_COLUMNS)
+    return rank_stations(station_extremes(obs, TMIN, "min"), k)
 
 
 def hottest_stations_by_year(obs: DataFrame, k: int = 5, stat: str = "min") -> DataFrame:
@@ -46,10 +52,7 @@ def hottest_stations_by_year(obs: DataFrame, k: int = 5, stat: str = "min") -> D
     the ranking favours stations that stay hot all year; ``stat='max'``
     ranks by the peak reading.
     """
-    scores = station_extremes(obs, TMAX, stat)
-    ranked = top_k(scores, ["year"],
-                   [F.col("station_temp").desc(), F.col("station_id").asc()], k)
-    return ranked.select(*RANKED_COLUMNS)
+    return rank_stations(station_extremes(obs, TMAX, stat), k, highest=True)
 
 
 def hottest_stations_by_peak(obs: DataFrame, k: int = 5) -> DataFrame:

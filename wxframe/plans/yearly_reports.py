@@ -7,9 +7,10 @@ one query and written as one headerless CSV file per year.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +20,50 @@ from wxframe.plans.ingest import (
     observations_path,
     read_observation_table,
 )
-from wxframe.schema import DEFAULT_YEARS
+from wxframe.schema import DEFAULT_YEARS, TMAX, TMIN
 from wxframe.sinks.files import write_yearly_csv
 
-# Report name, operator, and the order of rows inside each year's file.
-YEARLY_REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame], list[str]]] = [
-    ("yearly_mean_temps", aggregates.yearly_mean_temps, ["element"]),
-    ("yearly_coldest_tmin", aggregates.yearly_coldest_tmin, []),
-    ("yearly_hottest_tmax", aggregates.yearly_hottest_tmax, []),
-    ("coldest_stations_by_year", rankings.coldest_stations_by_year, ["rank"]),
-    ("hottest_stations_by_year", rankings.hottest_stations_by_year, ["rank"]),
-    ("hottest_day_by_year", rankings.hottest_day_by_year, []),
-    ("coldest_day_by_year", rankings.coldest_day_by_year, []),
-    ("station_tmax_median_by_year", aggregates.station_tmax_median_by_year, ["station_id"]),
-    ("yearly_distinct_tmax", aggregates.yearly_distinct_tmax, ["value"]),
-]
+# The nine yearly reports and the order of rows inside each year's file.
+REPORT_ORDER = {
+    "yearly_mean_temps": ["element"],
+    "yearly_coldest_tmin": [],
+    "yearly_hottest_tmax": [],
+    "coldest_stations_by_year": ["rank"],
+    "hottest_stations_by_year": ["rank"],
+    "hottest_day_by_year": [],
+    "coldest_day_by_year": [],
+    "station_tmax_median_by_year": ["station_id"],
+    "yearly_distinct_tmax": ["value"],
+}
+
+
+def yearly_report_frames(obs: DataFrame) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """The nine yearly reports over ``obs``, plus the shared aggregates they
+    read (to persist while the reports are written).
+
+    The mean and extreme reports are projections of one yearly aggregate,
+    and both station rankings of one per-station aggregate, so the table is
+    scanned five times for nine reports; the shared aggregates hold one row
+    per year and element, or per station, year and element.
+    """
+    yearly = aggregates.yearly_temperature_stats(obs)
+    scores = aggregates.station_min_by_year(obs)
+    frames = {
+        "yearly_mean_temps": yearly.select("year", "element", "avg_value"),
+        "yearly_coldest_tmin": yearly.where(F.col("element") == TMIN)
+                                     .select("year", F.col("min_value").alias("value")),
+        "yearly_hottest_tmax": yearly.where(F.col("element") == TMAX)
+                                     .select("year", F.col("max_value").alias("value")),
+        "coldest_stations_by_year": rankings.rank_stations(
+            scores.where(F.col("element") == TMIN).drop("element")),
+        "hottest_stations_by_year": rankings.rank_stations(
+            scores.where(F.col("element") == TMAX).drop("element"), highest=True),
+        "hottest_day_by_year": rankings.hottest_day_by_year(obs),
+        "coldest_day_by_year": rankings.coldest_day_by_year(obs),
+        "station_tmax_median_by_year": aggregates.station_tmax_median_by_year(obs),
+        "yearly_distinct_tmax": aggregates.yearly_distinct_tmax(obs),
+    }
+    return frames, [yearly, scores]
 
 
 def run_yearly_reports(spark: SparkSession, lines: DataFrame, out_root: str,
@@ -52,14 +82,20 @@ def run_yearly_reports(spark: SparkSession, lines: DataFrame, out_root: str,
     root = out_root.rstrip("/")
     ingest_observation_files(lines, f"{root}/load", years)
     obs = read_observation_table(spark, observations_path(f"{root}/load"))
+    frames, shared = yearly_report_frames(obs)
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        df.count()   # fill the cache once, before concurrent readers
+    try:
+        def write(name):
+            write_yearly_csv(frames[name], f"{root}/{name}", REPORT_ORDER[name])
 
-    def write(item):
-        name, report, order = item
-        write_yearly_csv(report(obs), f"{root}/{name}", order)
-
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-        list(pool.map(write, YEARLY_REPORTS))
-    return list_written(spark, root, [name for name, _, _ in YEARLY_REPORTS])
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+            list(pool.map(write, REPORT_ORDER))
+    finally:
+        for df in shared:
+            df.unpersist()
+    return list_written(spark, root, list(REPORT_ORDER))
 
 
 def list_written(spark: SparkSession, root: str, reports: list[str]) -> DataFrame:
