@@ -23,7 +23,8 @@ DEFAULT_CONF = {
 }
 
 
-# Extra settings off a single machine: start every shuffle with many
+# Extra settings once a session runs off a single machine (set at run time,
+# after the master is known): start every shuffle with many
 # partitions (about 128 MB each at 500 GB of shuffle data) and let adaptive
 # execution coalesce them, so a large aggregate or join never runs in a few
 # huge tasks, and keep streaming state in RocksDB rather than the heap.
@@ -38,18 +39,22 @@ def build_session(master: str | None = None, app_name: str = "wxframe",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the package's defaults.
 
-    On a cluster, leave ``master`` unset so spark-submit decides; the
-    cluster settings then apply too.  ``conf`` overrides both.
+    On a cluster, leave ``master`` unset so spark-submit decides; once the
+    session runs on anything but a single machine, the cluster settings
+    apply too.  ``conf`` overrides both.
     """
+    conf = dict(conf or {})
     builder = SparkSession.builder.appName(app_name)
-    settings = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-    if not (master or "").startswith("local"):
-        settings.update(CLUSTER_CONF)
-    for key, value in {**settings, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        for key, value in CLUSTER_CONF.items():
+            if key not in conf:
+                spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
