@@ -282,3 +282,14 @@ def test_preview_rows_is_contained_in_the_table(spark):
     shown = Counter(tuple(r) for r in preview)
     assert all(table[row] >= n for row, n in shown.items())
     assert filters.preview_rows(obs(spark, LATER)).count() == len(LATER)
+
+
+def test_inverted_station_days(spark):
+    rows = [("S1", "20000101", "TMAX", 100, "", "0", 2000),
+            ("S1", "20000101", "TMIN", 120, "", "0", 2000),     # above the TMAX
+            ("S1", "20000102", "TMAX", 100, "", "0", 2000),
+            ("S1", "20000102", "TMIN", 50, "", "0", 2000),
+            ("S1", "20000102", "TMIN", 150, "X", "0", 2000),    # failed check: ignored
+            ("S2", "20000101", "TMIN", 300, "", "0", 2000)]     # no TMAX that day
+    got = [tuple(r) for r in profiles.inverted_station_days(obs(spark, rows)).collect()]
+    assert got == [(2000, "S1", "20000101", 100, 120)]

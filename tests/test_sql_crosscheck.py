@@ -96,6 +96,7 @@ CASES = {
     "late_reading_impact": (jobs.late_reading_impact, aggregates.LATE_READING_IMPACT_SQL),
     "suspect_readings": (jobs.suspect_readings, profiles.SUSPECT_READINGS_SQL),
     "code_variants": (jobs.code_variants, profiles.CODE_VARIANTS_SQL),
+    "inverted_station_days": (jobs.inverted_station_days, profiles.INVERTED_STATION_DAYS_SQL),
 }
 
 

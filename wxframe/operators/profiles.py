@@ -190,6 +190,33 @@ def code_variants(obs: DataFrame) -> DataFrame:
     return one("station_id").unionByName(one("element"))
 
 
+def inverted_station_days(obs: DataFrame) -> DataFrame:
+    """Station-days whose valid readings contradict each other: some valid
+    TMIN is above some valid TMAX of the same (year, station_id, dt).
+
+    Returns (year, station_id, dt, min_tmax, max_tmin) with min_tmax below
+    max_tmin.  One partially aggregated pass per station-day, like the daily
+    range, so a busy station's many readings per day are reduced map-side.
+    """
+    t = F.col("element")
+    return (valid_temperatures(obs)
+            .groupBy("year", "station_id", "dt")
+            .agg(F.min(F.when(t == "TMAX", F.col("value"))).alias("min_tmax"),
+                 F.max(F.when(t == "TMIN", F.col("value"))).alias("max_tmin"))
+            .where(F.col("min_tmax") < F.col("max_tmin")))
+
+
+INVERTED_STATION_DAYS_SQL = f"""
+SELECT * FROM (
+  SELECT year, station_id, dt,
+         min(value) FILTER (WHERE element = 'TMAX') AS min_tmax,
+         max(value) FILTER (WHERE element = 'TMIN') AS max_tmin
+  FROM daily_obs WHERE {VALID_SQL} AND element IN ('TMAX', 'TMIN')
+  GROUP BY year, station_id, dt)
+WHERE min_tmax < max_tmin
+"""
+
+
 SUSPECT_READINGS_SQL = f"""
 SELECT *, CASE WHEN value < {LOWEST_PLAUSIBLE_TEMPERATURE} THEN 'below_limit'
                ELSE 'above_limit' END AS reason

@@ -103,6 +103,10 @@ def code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.code_variants(_obs(spark, data_dir))
 
 
+def inverted_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.inverted_station_days(_obs(spark, data_dir))
+
+
 # ------------------------------------------------------------ aggregates
 
 def yearly_mean_temps(spark: SparkSession, data_dir: str) -> DataFrame:
