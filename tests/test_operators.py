@@ -293,3 +293,12 @@ def test_inverted_station_days(spark):
             ("S2", "20000101", "TMIN", 300, "", "0", 2000)]     # no TMAX that day
     got = [tuple(r) for r in profiles.inverted_station_days(obs(spark, rows)).collect()]
     assert got == [(2000, "S1", "20000101", 100, 120)]
+
+
+def test_coverage_gaps_skip_impossible_dates(spark):
+    rows = [("S1", "20000101", "TMAX", 10, "", "0", 2000),
+            ("S1", "20000230", "TMAX", 10, "", "0", 2000),   # no such day
+            ("S1", "20000103", "TMAX", 10, "", "0", 2000),
+            ("S2", "20001399", "TMAX", 10, "", "0", 2000)]   # no such day
+    got = [tuple(r) for r in aggregates.station_coverage_gaps(obs(spark, rows)).collect()]
+    assert got == [(2000, "S1", "TMAX", "20000101", "20000103", 2, 1, 1)]

@@ -367,8 +367,8 @@ GROUP BY measurement
 def station_coverage_gaps(obs: DataFrame) -> DataFrame:
     """Gaps in each station's valid temperature record, per year and element.
 
-    For every (year, station_id, element) with valid readings on eight-digit
-    dates: the first and last reading day, the number of distinct days, the
+    For every (year, station_id, element) with valid readings on real
+    calendar dates written as eight digits: the first and last reading day, the number of distinct days, the
     number of gaps (runs of calendar days without a reading between two
     reading days) and the longest gap in days.  Yearly extremes and means of
     a station resting on a record full of holes can then be told apart.
@@ -380,10 +380,13 @@ def station_coverage_gaps(obs: DataFrame) -> DataFrame:
     then read off the sorted days with array functions.
     """
     keys = ["year", "station_id", "element"]
+    day = F.try_to_date(F.col("dt"), "yyyyMMdd")
     days = (valid_temperatures(obs)
             .where(eight_digit_date("dt"))
+            .withColumn("_day", day)
+            .where(F.col("_day").isNotNull())
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.to_date("dt", "yyyyMMdd"))).alias("_d")))
+            .agg(F.sort_array(F.collect_set("_day")).alias("_d")))
     d = F.col("_d")
     steps = F.transform(F.sequence(F.lit(2), F.greatest(F.size(d), F.lit(2))),
                         lambda i: F.date_diff(F.try_element_at(d, i),
@@ -400,9 +403,10 @@ def station_coverage_gaps(obs: DataFrame) -> DataFrame:
 
 STATION_COVERAGE_GAPS_SQL = f"""
 WITH days AS (
-  SELECT DISTINCT year, station_id, element, CAST(strptime(dt, '%Y%m%d') AS DATE) AS day
+  SELECT DISTINCT year, station_id, element, CAST(try_strptime(dt, '%Y%m%d') AS DATE) AS day
   FROM daily_obs
-  WHERE {VALID_TEMPERATURE_SQL} AND regexp_matches(dt, '{EIGHT_DIGITS_RE}')),
+  WHERE {VALID_TEMPERATURE_SQL} AND regexp_matches(dt, '{EIGHT_DIGITS_RE}')
+    AND try_strptime(dt, '%Y%m%d') IS NOT NULL),
 gaps AS (
   SELECT *, date_diff('day', lag(day) OVER (PARTITION BY year, station_id, element
                                             ORDER BY day), day) - 1 AS gap
