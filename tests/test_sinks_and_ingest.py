@@ -224,3 +224,30 @@ def test_shared_report_frames_equal_the_standalone_queries(spark, sf001_dir):
         standalone = getattr(jobs, name)(spark, sf001_dir)
         assert df.columns == standalone.columns, name
         assert spark_rows(df) == spark_rows(standalone), name
+
+
+def test_text_deliveries_are_stamped_by_file_time(spark, tmp_dir):
+    from wxframe.sources.yearly_files import delivered_year_files
+    root = os.path.join(tmp_dir, "files")
+    os.makedirs(root)
+    paths = {}
+    for year, value in ((2000, 5), (2001, 6)):
+        paths[year] = os.path.join(root, f"{year}.csv")
+        with open(paths[year], "w") as fh:
+            fh.write(f"S1,{year}0101,TMAX,{value},,,0,\n")
+        os.utime(paths[year], (1_000_000_000 + year, 1_000_000_000 + year))
+    out = os.path.join(tmp_dir, "load")
+    deliveries = delivered_year_files(spark, root, [2000, 2001])
+    stamps = {r.file_name: r.delivered_at for r in deliveries.collect()}
+    assert stamps["2000.csv"] < stamps["2001.csv"]
+    assert ingest.apply_deliveries(spark, deliveries, out, [2000, 2001]) == [2000, 2001]
+    # the same files again are the same deliveries
+    assert ingest.apply_deliveries(spark, delivered_year_files(spark, root, [2000, 2001]),
+                                   out, [2000, 2001]) == []
+    # a rewritten file is a newer delivery of its year only
+    with open(paths[2001], "w") as fh:
+        fh.write("S1,20010101,TMAX,60,,,0,\n")
+    os.utime(paths[2001], (1_000_009_999, 1_000_009_999))
+    assert ingest.apply_deliveries(spark, delivered_year_files(spark, root, [2000, 2001]),
+                                   out, [2000, 2001]) == [2001]
+    assert [r[2] for r in _table(spark, out)] == [5, 60]

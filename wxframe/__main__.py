@@ -11,7 +11,6 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wxframe.operators import aggregates, raw_records, tally
 from wxframe.plans import ingest, sql, yearly_reports
@@ -19,16 +18,15 @@ from wxframe.schema import DEFAULT_YEARS
 from wxframe.session import build_session
 from wxframe.sinks import write_key_totals, write_single_csv, write_text_lines
 from wxframe.sources.parsing import parse_measurement_rows
-from wxframe.sources.yearly_files import scan_year_files
+from wxframe.sources.yearly_files import delivered_year_files
 
 
 def _delivered_lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
     """Delivered yearly-file lines: a Parquet table, or text files read as
-    one delivery each."""
+    one delivery each, stamped with the files' modification time."""
     if not text:
         return spark.read.parquet(path)
-    files = scan_year_files(spark, path, DEFAULT_YEARS)
-    return files.select("file_name", F.current_timestamp().alias("delivered_at"), "line")
+    return delivered_year_files(spark, path, DEFAULT_YEARS)
 
 
 def _lines(spark: SparkSession, path: str, text: bool) -> DataFrame:

@@ -125,6 +125,46 @@ def scan_year_files(spark: SparkSession, root: str,
     )
 
 
+def year_file_delivery_micros(spark: SparkSession, root: str,
+                              years: Iterable[int] = DEFAULT_YEARS) -> dict[int, int]:
+    """When each ``<root>/<year>.csv`` input was last written (microseconds
+    since the epoch): the newest modification time among its files.
+
+    Only file metadata is listed -- the binary-file reader leaves contents
+    unread when they are not selected -- and one row per year reaches the
+    driver.
+    """
+    paths = [f"{root.rstrip('/')}/{year_file_name(y)}" for y in years]
+    name = F.regexp_extract(F.col("path"), YEAR_PATH_RE, 1)
+    rows = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load(paths)
+            .select(name.alias("file_name"), "modificationTime")
+            .groupBy("file_name")
+            .agg(F.max(F.unix_micros("modificationTime")).alias("micros"))
+            .collect())
+    return {int(r.file_name.split(".")[0]): r.micros for r in rows}
+
+
+def delivered_year_files(spark: SparkSession, root: str,
+                         years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Yearly text inputs as deliveries: (file_name, delivered_at, line).
+
+    Each ``<year>.csv`` counts as one delivery stamped with its newest file
+    modification time, so reading unchanged files again gives the same
+    delivery (and re-applying it changes nothing), while a rewritten file is
+    a newer delivery.
+    """
+    years = list(years)
+    stamps = year_file_delivery_micros(spark, root, years)
+    stamp = None
+    for year, micros in sorted(stamps.items()):
+        when = F.col("file_name") == year_file_name(year)
+        value = F.timestamp_micros(F.lit(micros))
+        stamp = F.when(when, value) if stamp is None else stamp.when(when, value)
+    lines = scan_year_files(spark, root, years)
+    return lines.select("file_name", stamp.alias("delivered_at"), "line")
+
+
 # ---------------------------------------------------------------- SQL forms
 # The same queries as SQL over an ``obs_lines`` view, used to cross-check the readers.
 
