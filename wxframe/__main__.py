@@ -21,12 +21,22 @@ from wxframe.sources.parsing import parse_measurement_rows
 from wxframe.sources.yearly_files import delivered_year_files
 
 
-def _delivered_lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
+def _years(text: str) -> list[int]:
+    """'2000-2018' or '2001,2005' (or a mix) as a list of years."""
+    years = []
+    for part in text.split(","):
+        first, _, last = part.strip().partition("-")
+        years.extend(range(int(first), int(last or first) + 1))
+    return years
+
+
+def _delivered_lines(spark: SparkSession, path: str, text: bool,
+                     years: list[int]) -> DataFrame:
     """Delivered yearly-file lines: a Parquet table, or text files read as
     one delivery each, stamped with the files' modification time."""
     if not text:
         return spark.read.parquet(path)
-    return delivered_year_files(spark, path, DEFAULT_YEARS)
+    return delivered_year_files(spark, path, years)
 
 
 def _lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
@@ -60,6 +70,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("input")
     p.add_argument("out")
     p.add_argument("--text", action="store_true")
+    p.add_argument("--years", type=_years, default=list(DEFAULT_YEARS),
+                   help="years to load, e.g. 2000-2018 or 2001,2005 (default 2000-2018)")
     p.add_argument("--strict", action="store_true")
 
     p = sub.add_parser("apply-deliveries", help="replace the years re-delivered in INPUT "
@@ -67,11 +79,15 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("input")
     p.add_argument("out")
     p.add_argument("--text", action="store_true")
+    p.add_argument("--years", type=_years, default=list(DEFAULT_YEARS),
+                   help="years to load, e.g. 2000-2018 or 2001,2005 (default 2000-2018)")
 
     p = sub.add_parser("yearly-reports", help="all nine yearly reports from one load")
     p.add_argument("input")
     p.add_argument("out")
     p.add_argument("--text", action="store_true")
+    p.add_argument("--years", type=_years, default=list(DEFAULT_YEARS),
+                   help="years to load, e.g. 2000-2018 or 2001,2005 (default 2000-2018)")
 
     p = sub.add_parser("measurement-means", help="the example job: load, mean, one CSV")
     p.add_argument("input")
@@ -109,15 +125,18 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"wxframe-{args.job}")
 
     if args.job == "ingest":
-        ingest.ingest_observation_files(_delivered_lines(spark, args.input, args.text),
-                                        args.out, strict=args.strict)
+        ingest.ingest_observation_files(
+            _delivered_lines(spark, args.input, args.text, args.years), args.out,
+            years=args.years, strict=args.strict)
     elif args.job == "apply-deliveries":
-        done = ingest.apply_deliveries(spark, _delivered_lines(spark, args.input, args.text),
-                                       args.out)
+        done = ingest.apply_deliveries(
+            spark, _delivered_lines(spark, args.input, args.text, args.years), args.out,
+            years=args.years)
         print("replaced years:", ", ".join(map(str, done)) or "none")
     elif args.job == "yearly-reports":
         written = yearly_reports.run_yearly_reports(
-            spark, _delivered_lines(spark, args.input, args.text), args.out)
+            spark, _delivered_lines(spark, args.input, args.text, args.years), args.out,
+            years=args.years)
         written.orderBy("report", "year").show(200, truncate=False)
     elif args.job == "measurement-means":
         rows = parse_measurement_rows(_lines(spark, args.input, True), strict=args.strict)
