@@ -30,3 +30,58 @@ def test_measurement_means_job(tmp_dir):
                              out + "-strict", "--strict"],
                             cwd=ROOT, env=env, capture_output=True, text=True, timeout=300)
     assert strict.returncode != 0 and "does not load" in strict.stderr
+
+
+def _write(path, text):
+    with open(path, "w") as fh:
+        fh.write(text)
+
+
+def _lines_of(folder):
+    out = []
+    for f in sorted(glob.glob(os.path.join(folder, "**", "part-*"), recursive=True)):
+        with open(f) as fh:
+            out += fh.read().splitlines()
+    return out
+
+
+def test_jobs_in_process(spark, tmp_dir):
+    from wxframe.__main__ import main
+    src = os.path.join(tmp_dir, "in")
+    os.makedirs(src)
+    # made-up yearly files and key-count lines
+    _write(os.path.join(src, "2000.csv"), "S1,20000101,TMAX,5,,,0,\ns1,20000102,tmax,7,,,0,\nbad\n")
+    _write(os.path.join(src, "2001.csv"), "S1,20010101,TMAX,9,,,0,\n")
+    load = os.path.join(tmp_dir, "load")
+    assert main(["ingest", src, load, "--text", "--years", "2000-2001"]) == 0
+    obs = spark.read.parquet(os.path.join(load, "kind=observation"))
+    assert obs.count() == 3
+    assert spark.read.parquet(os.path.join(load, "kind=quarantine")).count() == 1
+
+    assert main(["sql", os.path.join(load, "kind=observation"),
+                 "SELECT year, max(value) AS v FROM observations GROUP BY year",
+                 "--out", os.path.join(tmp_dir, "sql")]) == 0
+    assert sorted(_lines_of(os.path.join(tmp_dir, "sql"))) == ["2000,7", "2001,9"]
+
+    assert main(["date-keyed-records", src, os.path.join(tmp_dir, "map"), "--text"]) == 0
+    assert sorted(_lines_of(os.path.join(tmp_dir, "map"))) == [
+        "20000101,S1,TMAX,5,", "20000102,S1,TMAX,7,", "20010101,S1,TMAX,9,"]
+
+    tally = os.path.join(tmp_dir, "tally.txt")
+    _write(tally, "b\t2\na\t1\nb\t-5\nnotab\n")
+    assert main(["key-totals", tally, os.path.join(tmp_dir, "totals"), "--text"]) == 0
+    assert _lines_of(os.path.join(tmp_dir, "totals")) == ["a\t1", "b\t-3"]
+
+
+def test_stream_job_in_process(spark, tmp_dir):
+    from wxframe.__main__ import main
+    from wxframe.streaming.jobs import read_key_totals
+    src = os.path.join(tmp_dir, "arrivals")
+    os.makedirs(src)
+    # made-up key-count lines arriving as a Parquet file
+    spark.createDataFrame([("k\t1",), ("k\t2",), ("j\t5",)], "line string") \
+        .coalesce(1).write.parquet(os.path.join(src, "batch1"))
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    assert main(["stream-key-totals", os.path.join(src, "batch1"), out, ckpt, "--once"]) == 0
+    assert sorted(tuple(r) for r in read_key_totals(spark, out).collect()) == [
+        ("j", 5), ("k", 3)]
