@@ -69,6 +69,8 @@ def station_extremes(obs: DataFrame, element: str, stat: str = "min") -> DataFra
     Returns (year, station_id, station_temp); this is the score the station
     rankings sort on.
     """
+    if stat not in ("min", "max"):
+        raise ValueError(f"stat must be 'min' or 'max', not {stat!r}")
     agg = F.min if stat == "min" else F.max
     return (valid_element(obs, element)
             .groupBy("year", "station_id")
