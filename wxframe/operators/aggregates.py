@@ -1,9 +1,12 @@
 """Yearly and per-station aggregates of valid temperature readings.
 
-Every aggregate here is a hash aggregate with a partial (map-side) step, so
-a station or year holding a large share of the rows is reduced inside each
-map task before anything is shuffled.  Means are plain arithmetic means
-with every valid reading weighted the same, repeats included.
+Every aggregate here has a partial (map-side) step, so a station or year
+holding a large share of the rows is reduced inside each map task before
+anything is shuffled.  The medians and coverage gaps add a second step over
+per-group value counts or reading days, which the value range and the
+calendar keep small however many rows a group has.  Means are plain
+arithmetic means with every valid reading weighted the same, repeats
+included.
 """
 
 from __future__ import annotations
