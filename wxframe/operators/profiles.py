@@ -1,8 +1,10 @@
 """Data-quality profiles of the observation table.
 
 These count rows by year, element, flag or cleaning rule, find repeated
-deliveries and disagreeing readings.  All are aggregations with a partial
-step before the shuffle; none materialises a group.
+deliveries, disagreeing or self-contradicting readings, physically
+impossible valid readings and non-canonical codes.  The aggregations all
+have a partial step before the shuffle and none materialises a group; the
+impossible-reading check is a plain filter.
 """
 
 from __future__ import annotations
