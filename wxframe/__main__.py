@@ -114,7 +114,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("checkpoint")
         p.add_argument("--once", action="store_true",
                        help="process what has arrived, then stop")
-        p.add_argument("--max-files-per-trigger", type=int)
+        p.add_argument("--max-files-per-trigger", type=int, default=1000,
+                       help="files per micro-batch when a backlog is waiting")
 
     p = sub.add_parser("sql", help="run SQL over an observation table named 'observations'")
     p.add_argument("table")

@@ -39,6 +39,10 @@ from wxframe.streaming.common import (
     start_update_stream,
 )
 
+# A backlog of arriving files is taken in micro-batches of at most this many
+# files, so the first batch after a long stop stays the size of any other.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 # ------------------------------------------------------------ running key totals
 
 
@@ -49,7 +53,7 @@ def running_key_totals(lines: DataFrame) -> DataFrame:
 
 
 def start_key_totals(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None,
+                     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                      available_now: bool = True,
                      file_glob: str | None = None) -> StreamingQuery:
     lines = read_stream(spark, source, TALLY_LINES_SCHEMA, max_files_per_trigger, file_glob)
@@ -71,7 +75,7 @@ def running_yearly_means(obs: DataFrame) -> DataFrame:
 
 
 def start_yearly_means(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                        available_now: bool = True,
                        file_glob: str | None = None) -> StreamingQuery:
     obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger, file_glob)
@@ -106,7 +110,7 @@ def running_records(obs: DataFrame) -> DataFrame:
 
 
 def start_record_tracker(spark: SparkSession, source: str, out_path: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None,
+                         checkpoint: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                          available_now: bool = True,
                          file_glob: str | None = None) -> StreamingQuery:
     obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger, file_glob)
@@ -137,7 +141,7 @@ def _with_file_year(lines: DataFrame) -> DataFrame:
 
 
 def start_obs_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None,
+                     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                      available_now: bool = True,
                      file_glob: str | None = None) -> StreamingQuery:
     """Append arriving yearly-file lines to a year-partitioned Parquet table.
