@@ -17,144 +17,39 @@ already are not compared again.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.llm.components import connected_groups
-from wxframe.llm.text_blocks import blocks, hash_shingles, hash_words, mix
+from wxframe.llm.shared_hashes import set_key, shared_hashes
+from wxframe.llm.text_blocks import hash_shingles, hash_words
 from wxframe.llm.workers import map_arrow
 from wxframe.session import scratch_path
 
 SHINGLE_WORDS = 5
-RANGE_BYTES = 16 << 20
-MIN_RANGES = 128
 SIGNATURE_BITS = 2048
 FANOUT = 8
 MEMBERS_AT_ONCE = 2048
 
-SENT_SCHEMA = ("range int, block long, shingles binary, docs binary, doc_ids array<long>, "
-               "sizes binary, keys binary")
-BACK_SCHEMA = ("block long, shingles binary, docs binary, counts binary, doc_ids array<long>, "
-               "sizes binary, keys binary")
-SET_SCHEMA = "doc_id long, key binary, n_shingles long, rare array<long>"
-
 
 def least_overlap(a: int, b: int) -> int:
     """Shingles that sets of these sizes must share to link."""
     return -(-3 * (a + b) // 7)
 
 
-def set_key(shingles: np.ndarray) -> bytes:
-    """A 128-bit name of a set."""
-    other = mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5))
-    return np.array([shingles.sum(dtype=np.uint64), other.sum(dtype=np.uint64)]).tobytes()
-
-
-def _send_shingles(ranges: int):
-    """Blocks of documents -> their shingles by range of hash, 32 bits of each."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for rows, data, offsets in blocks(batches):
-            sets = hash_shingles(*hash_words(data, offsets), SHINGLE_WORDS)
-            sizes = np.array([len(s) for s in sets], np.int64)
-            keys = b"".join(map(set_key, sets))
-            shingles = np.concatenate(sets)
-            docs = np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)
-            of = ((shingles >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
-            order = np.argsort(of, kind="stable")
-            cuts = np.searchsorted(of[order], np.arange(ranges + 1))
-            shingles, docs = shingles[order].astype(np.uint32), docs[order]
-            spans = list(zip(cuts, cuts[1:]))
-            # The documents themselves travel with the first range.
-            rest = [None] * (ranges - 1)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(range(ranges), pa.int32()), pa.array([block] * ranges, pa.int64()),
-                pa.array([shingles[a:b].tobytes() for a, b in spans], pa.binary()),
-                pa.array([docs[a:b].tobytes() for a, b in spans], pa.binary()),
-                pa.array([rows.column(0).to_pylist(), *rest], pa.list_(pa.int64())),
-                pa.array([sizes.tobytes(), *rest], pa.binary()),
-                pa.array([keys, *rest], pa.binary())],
-                ["range", "block", "shingles", "docs", "doc_ids", "sizes", "keys"])
-            block += 1
-    return send
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows in order of range -> shingles found in several documents, with counts.
-
-    Shingles that agree in range and 32 bits count together; that can only add
-    candidates.
-    """
-    for which, rows in groupby(_rows(batches), lambda r: r["range"]):
-        rows = list(rows)
-        parts = [np.frombuffer(r["shingles"], np.uint32) for r in rows]
-        _, of, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-        counts = counts[of].astype(np.uint32)
-        first = 0
-        for row, part in zip(rows, parts):
-            own = counts[first:first + len(part)]
-            first += len(part)
-            many = own > 1
-            if many.any() or row["doc_ids"] is not None:
-                yield pa.RecordBatch.from_pylist([{
-                    "block": row["block"],
-                    "shingles": (part[many].astype(np.int64) | which << 32).tobytes(),
-                    "docs": np.frombuffer(row["docs"], np.uint32)[many].tobytes(),
-                    "counts": own[many].tobytes(),
-                    "doc_ids": row["doc_ids"], "sizes": row["sizes"], "keys": row["keys"]}],
-                    schema=_BACK)
-
-
-_BACK = pa.schema([("block", pa.int64()), ("shingles", pa.binary()), ("docs", pa.binary()),
-                   ("counts", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
-                   ("sizes", pa.binary()), ("keys", pa.binary())])
-
-
-def _rarest_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows in order of block -> every document with those of its rarest quarter
-    of shingles that others have too."""
-    for _, rows in groupby(_rows(batches), lambda r: r["block"]):
-        rows = list(rows)
-        head = next(r for r in rows if r["doc_ids"] is not None)
-        shingles, docs, counts = (np.concatenate([np.frombuffer(r[c], kind) for r in rows])
-                                  for c, kind in (("shingles", np.int64), ("docs", np.uint32),
-                                                  ("counts", np.uint32)))
-        order = np.lexsort((shingles, counts, docs))
-        shingles, docs = shingles[order], docs[order]
-        sizes = np.frombuffer(head["sizes"], np.int64)
-        cuts = np.searchsorted(docs, np.arange(len(sizes) + 1))
-        own = np.diff(cuts)
-        quarter = sizes - -(-3 * sizes // 4) + 1
-        take = np.clip(quarter - (sizes - own), 0, own)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(head["doc_ids"], pa.int64()),
-            pa.array([head["keys"][16 * k:16 * k + 16] for k in range(len(sizes))], pa.binary()),
-            pa.array(sizes),
-            pa.array([shingles[a:a + n] for a, n in zip(cuts, take)], pa.list_(pa.int64()))],
-            ["doc_id", "key", "n_shingles", "rare"])
-
-
-def _candidate_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, key, n_shingles, rare`` of every document."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(MIN_RANGES, math.ceil(size / RANGE_BYTES))
-    sent = map_arrow(docs.select(F.col("doc_id").cast("long"), "text"),
-                     _send_shingles(ranges), SENT_SCHEMA)
-    back = map_arrow(sent.repartition("range").sortWithinPartitions("range"),
-                     _count_shingles, BACK_SCHEMA)
-    return map_arrow(back.repartition("block").sortWithinPartitions("block"),
-                     _rarest_shingles, SET_SCHEMA)
+def _shingles(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    return hash_shingles(*hash_words(data, offsets), SHINGLE_WORDS)
+
+
+def _rarest_quarter(sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """How many shared shingles lie in the rarest quarter of each set."""
+    quarter = sizes - -(-3 * sizes // 4) + 1
+    return np.clip(quarter - (sizes - shared), 0, shared)
 
 
 class SignatureTree:
@@ -236,8 +131,7 @@ def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         members = list(members)
         texts = [(r["text"] or "").encode() for r in members]
         offsets = np.cumsum([0, *map(len, texts)])
-        sets = hash_shingles(*hash_words(np.frombuffer(b"".join(texts), np.uint8), offsets),
-                             SHINGLE_WORDS)
+        sets = _shingles(np.frombuffer(b"".join(texts), np.uint8), offsets)
         # Rows that only repeat the id of a member have other sets.
         own = {r["key"]: s for r, s in zip(members, sets) if set_key(s) == r["key"]}
         keys = sorted(own, key=lambda k: (len(own[k]), k))
@@ -258,8 +152,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = scratch_path(spark, "shingle-sets")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    _candidate_sets(docs).write.parquet(folder)
-    sets = spark.read.parquet(folder)
+    shared_hashes(docs, _shingles, _rarest_quarter).write.parquet(folder)
+    sets = (spark.read.parquet(folder)
+            .withColumnsRenamed({"size": "n_shingles", "shared": "rare"}))
 
     # One document stands for all with equal sets.
     some = sets.where(F.size("rare") > 0).groupBy("key").agg(

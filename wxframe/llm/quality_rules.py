@@ -111,8 +111,9 @@ def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> Dat
     measured = measure(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                                    F.col("text").alias("text")))
     _, kept = verdict(rules)
-    return (measured.select("row", "measures.*").withColumn("kept", kept)
-            .where("kept").select("row.*"))
+    # A filter would be pushed below the measures and compute them once for each rule.
+    return (measured.select("row", "measures.*")
+            .select(F.explode(F.when(kept, F.array("row"))).alias("row")).select("row.*"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
