@@ -54,17 +54,24 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _anchor_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    starts, _, hashes = _anchors(data, offsets)
-    cuts = np.searchsorted(starts, offsets)
+    starts, anchor, hashes = _anchors(data, offsets)
+    return _sets(starts, anchor, hashes, offsets)
+
+
+def _sets(starts: np.ndarray, anchor: np.ndarray, hashes: np.ndarray,
+          offsets: np.ndarray) -> list[np.ndarray]:
+    """The distinct anchors of each document."""
+    new = np.flatnonzero(np.diff(anchor, prepend=-1))  # many strings in a row have one anchor
+    hashes, cuts = hashes[new], np.searchsorted(starts[new], offsets)
     return [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with shared anchors -> the text around each of those."""
     for rows, data, offsets in blocks(batches):
-        keys = [set_key(s) for s in _anchor_sets(data, offsets)]
-        own = np.array([a == b for a, b in zip(keys, rows.column(3).to_pylist())])
         starts, anchor, hashes = _anchors(data, offsets)
+        keys = map(set_key, _sets(starts, anchor, hashes, offsets))
+        own = np.array([a == b for a, b in zip(keys, rows.column(3).to_pylist())])
         shared = np.unique(rows.column(4).flatten().to_numpy().astype(np.int64) & 0xFFFFFFFF)
         doc = np.searchsorted(offsets, starts, "right") - 1
         good = own[doc] & np.isin((hashes & _LOW).astype(np.int64), shared)
