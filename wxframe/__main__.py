@@ -120,7 +120,9 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("sql", help="run SQL over an observation table named 'observations'")
     p.add_argument("table")
     p.add_argument("query")
-    p.add_argument("--out")
+    p.add_argument("--out", help="folder for CSV files, written in parallel")
+    p.add_argument("--single-file", action="store_true",
+                   help="one CSV file, written by a single task: for small results")
 
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"wxframe-{args.job}")
@@ -138,7 +140,7 @@ def main(argv: list[str] | None = None) -> int:
         written = yearly_reports.run_yearly_reports(
             spark, _delivered_lines(spark, args.input, args.text, args.years), args.out,
             years=args.years)
-        written.orderBy("report", "year").show(200, truncate=False)
+        written.orderBy("report", "year").show(written.count(), truncate=False)
     elif args.job == "measurement-means":
         rows = parse_measurement_rows(_lines(spark, args.input, True), strict=args.strict)
         write_single_csv(aggregates.measurement_means(rows), args.out, ["measurement"])
@@ -152,7 +154,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "sql":
         result = sql.query_observations(spark, spark.read.parquet(args.table), args.query)
         if args.out:
-            write_single_csv(result, args.out)
+            if args.single_file:
+                write_single_csv(result, args.out)
+            else:
+                result.write.options(**CSV_OPTIONS).csv(args.out)
         else:
             result.show(50, truncate=False)
     return 0

@@ -12,49 +12,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def delivery_pairs(lines: DataFrame) -> DataFrame:
-    """(file_name, delivered_at, previous_delivered_at) for every delivery
-    that follows an earlier delivery of the same file.
-
-    One row per delivery, so this side stays small whatever the line count.
-    """
-    deliveries = lines.select("file_name", "delivered_at").distinct()
-    w = Window.partitionBy("file_name").orderBy("delivered_at")
-    return (deliveries
-            .withColumn("previous_delivered_at", F.lag("delivered_at").over(w))
-            .where(F.col("previous_delivered_at").isNotNull()))
-
-
 def redelivery_line_changes(lines: DataFrame) -> DataFrame:
     """Lines added or removed by each re-delivery, against the delivery before.
 
     Returns (file_name, delivered_at, previous_delivered_at, line, change,
     n_lines): ``change`` is 'added' or 'removed' and ``n_lines`` how many
     copies of the line were added or removed (lines are compared as exact
-    text and as multisets, so a repeated line counts each time).  Only files
-    delivered more than once are read past the delivery list; lines are
-    counted per delivery with a partial aggregate and compared with a join
-    keyed on the line itself, which spreads evenly.
+    text and as multisets, so a repeated line counts each time).
+
+    One pass: each line counts for its own delivery and against the next one
+    of its file, and what does not cancel out has changed.  The list of
+    deliveries, one row each, is broadcast; lines are only ever shuffled by
+    file, delivery and text together.
     """
-    pairs = delivery_pairs(lines)
-    redelivered = pairs.select("file_name").distinct()
-    counts = (lines.join(redelivered, "file_name", "left_semi")
-              .groupBy("file_name", "delivered_at", "line")
-              .agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("file_name").orderBy("delivered_at")
+    known = (lines.select("file_name", "delivered_at").distinct()
+             .withColumn("before", F.lag("delivered_at").over(w))
+             .withColumn("after", F.lead("delivered_at").over(w))
+             .where("before IS NOT NULL OR after IS NOT NULL"))
+    side = lambda at, previous, n: F.struct(
+        F.col(at).alias("delivered_at"), F.col(previous).alias("previous_delivered_at"),
+        F.lit(n).alias("n"))
     keys = ["file_name", "delivered_at", "previous_delivered_at", "line"]
-    new = (counts.join(pairs, ["file_name", "delivered_at"])
-           .select(*keys, F.col("n").alias("n_new")))
-    old = (counts.withColumnRenamed("delivered_at", "previous_delivered_at")
-           .join(pairs, ["file_name", "previous_delivered_at"])
-           .select(*keys, F.col("n").alias("n_old")))
-    delta = F.coalesce(F.col("n_new"), F.lit(0)) - F.coalesce(F.col("n_old"), F.lit(0))
-    return (new.join(old, keys, "full_outer")
-            .withColumn("_delta", delta)
-            .where(F.col("_delta") != 0)
-            .select(*keys,
-                    F.when(F.col("_delta") > 0, F.lit("added"))
-                     .otherwise(F.lit("removed")).alias("change"),
-                    F.abs(F.col("_delta")).alias("n_lines")))
+    return (lines.join(F.broadcast(known), ["file_name", "delivered_at"])
+            .select("file_name", "line", F.inline(F.array(
+                side("delivered_at", "before", 1), side("after", "delivered_at", -1))))
+            .where("delivered_at IS NOT NULL AND previous_delivered_at IS NOT NULL")
+            .groupBy(*keys).agg(F.sum("n").alias("delta")).where("delta <> 0")
+            .select(*keys, F.when(F.col("delta") > 0, "added").otherwise("removed").alias("change"),
+                    F.abs("delta").alias("n_lines")))
 
 
 # ---------------------------------------------------------------- SQL forms

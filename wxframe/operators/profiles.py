@@ -9,7 +9,7 @@ impossible-reading check is a plain filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions.predicates import (
@@ -178,18 +178,17 @@ def code_variants(obs: DataFrame) -> DataFrame:
     carry the canonical form itself -- the rows every report silently
     leaves out or counts as a separate station.
     """
-    def one(column: str) -> DataFrame:
-        counts = obs.groupBy(F.col(column).alias("code")).agg(F.count(F.lit(1)).alias("n_rows"))
-        canonical = F.upper(strip_whitespace("code"))
-        odd = (counts.where(F.col("code").isNotNull() & (F.col("code") != canonical))
-               .withColumn("canonical", canonical))
-        known = counts.select(F.col("code").alias("canonical"),
-                              F.col("n_rows").alias("canonical_rows"))
-        return (odd.join(known, "canonical", "left")
-                .select(F.lit(column).alias("column"), "code", "canonical", "n_rows",
-                        F.coalesce("canonical_rows", F.lit(0)).alias("canonical_rows")))
-
-    return one("station_id").unionByName(one("element"))
+    codes = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("code"))
+                               for c in ("station_id", "element")]))
+    form = Window.partitionBy("column", "canonical")
+    itself = F.col("code") == F.col("canonical")
+    return (obs.select(codes).where(F.col("code").isNotNull())
+            .groupBy("column", "code").agg(F.count(F.lit(1)).alias("n_rows"))
+            .withColumn("canonical", F.upper(strip_whitespace("code")))
+            .withColumn("canonical_rows", F.coalesce(
+                F.sum(F.when(itself, F.col("n_rows"))).over(form), F.lit(0)))
+            .where(~itself)
+            .select("column", "code", "canonical", "n_rows", "canonical_rows"))
 
 
 def inverted_station_days(obs: DataFrame) -> DataFrame:

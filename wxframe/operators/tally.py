@@ -16,8 +16,13 @@ from wxframe.sources.parsing import key_count_errors, parse_key_counts
 
 
 def sum_by_key(key_counts: DataFrame) -> DataFrame:
-    """(key, total) from (key, count) rows; keys are exact, case-sensitive."""
-    return key_counts.groupBy("key").agg(F.sum("count").alias("total"))
+    """(key, total) from (key, count) rows; keys are exact, case-sensitive.
+
+    Sums are decimal on the way, so partial sums beyond 64 bits do no harm; a
+    final total beyond 64 bits is null.
+    """
+    total = F.sum(F.col("count").cast("decimal(38,0)")).try_cast("bigint")
+    return key_counts.groupBy("key").agg(total.alias("total"))
 
 
 def key_count_totals(lines: DataFrame) -> DataFrame:

@@ -102,7 +102,9 @@ def _stored_deliveries(spark: SparkSession, out_root: str,
         return {}
     try:
         table = spark.read.parquet(out_root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     rows = (table.where(F.col("year").isin(years))
                  .groupBy("kind", "year")
@@ -112,7 +114,7 @@ def _stored_deliveries(spark: SparkSession, out_root: str,
 
 
 def apply_deliveries(spark: SparkSession, deliveries: DataFrame, out_root: str,
-                     years: Iterable[int] = DEFAULT_YEARS) -> list[int]:
+                     years: Iterable[int] | None = None) -> list[int]:
     """Apply deliveries of yearly files to the load at ``out_root``.
 
     ``deliveries`` holds one or more deliveries (file_name, delivered_at,
@@ -120,15 +122,18 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, out_root: str,
     is newer than what the load holds for that year.  That year's
     observations and quarantine are then replaced by the delivery's lines,
     parsed once, with ``delivered_at`` kept on every row; other years are
-    untouched, and applying the same delivery twice is a no-op.  Returns
+    untouched, and applying the same delivery twice is a no-op.  Without
+    ``years``, every yearly file counts.  Returns
     the years that were replaced.
     """
     root = out_root.rstrip("/")
     offered = latest_delivery_micros(deliveries, years)
     stored = _stored_deliveries(spark, root, sorted(offered))
+    # The oldest of a year's partitions counts: a run that was interrupted may
+    # have left one that the delivery did not write.
     held = {}
     for (_, year), micros in stored.items():
-        held[year] = max(micros, held.get(year, micros))
+        held[year] = min(micros, held.get(year, micros))
     newer = sorted(y for y, at in offered.items() if y not in held or at > held[y])
     if not newer:
         return []

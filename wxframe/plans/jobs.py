@@ -271,7 +271,7 @@ def redelivery_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The example job's load step over the current yearly files."""
-    return parsing.parse_measurement_rows(current_deliveries(_lines(spark, data_dir)))
+    return parsing.parse_measurement_rows(current_deliveries(_lines(spark, data_dir), years=None))
 
 
 # ------------------------------------------------------------ key counts (reduce job)

@@ -18,7 +18,7 @@ from wxframe.functions.text import (
     strict_long,
     strip_whitespace,
 )
-from wxframe.sources.yearly_files import CURRENT_LINES_SQL, YEAR_FILE_RE
+from wxframe.sources.yearly_files import ALL_CURRENT_LINES_SQL, CURRENT_LINES_SQL, YEAR_FILE_RE
 
 # Quarantine reasons.
 TOO_FEW_FIELDS = "too_few_fields"
@@ -219,7 +219,7 @@ WHERE n_fields >= 7 AND value IS NOT NULL
 
 PARSED_CURRENT_OBSERVATIONS_WITH_DELIVERY_SQL = f"""
 SELECT {OBS_COLUMNS_SQL}, delivered_at
-FROM ({_parsed_lines_sql(CURRENT_LINES_SQL)})
+FROM ({_parsed_lines_sql(ALL_CURRENT_LINES_SQL)})
 WHERE n_fields >= 7 AND value IS NOT NULL
 """
 
@@ -236,6 +236,6 @@ SELECT station, date, measurement, value FROM (
   SELECT f[1] AS station,
          TRY_CAST(regexp_extract(f[2], '{INTEGER_RE}', 1) AS BIGINT) AS date,
          f[3] AS measurement, f[4] AS value, len(f) AS n_fields
-  FROM (SELECT string_split(line, ',') AS f FROM ({CURRENT_LINES_SQL})))
+  FROM (SELECT string_split(line, ',') AS f FROM ({ALL_CURRENT_LINES_SQL})))
 WHERE n_fields >= 4 AND date IS NOT NULL
 """

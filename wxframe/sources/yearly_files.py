@@ -39,9 +39,8 @@ def current_deliveries(lines: DataFrame,
 
     ``lines`` has ``file_name``, ``delivered_at`` and ``line``.  The latest
     delivery of each file is found with a small aggregate (one row per file)
-    and joined back on (file_name, delivered_at).  When ``years`` is given the
-    aggregate holds at most ``len(years)`` rows, so it is broadcast and the
-    line table is never shuffled; the file-name filter reaches the scan.
+    and joined back on (file_name, delivered_at).  It is broadcast, so the line
+    table is never shuffled.  Without ``years``, every yearly file counts.
     """
     if years is not None:
         names = [year_file_name(y) for y in years]
@@ -50,22 +49,23 @@ def current_deliveries(lines: DataFrame,
         lines = lines.where(year_of_file().isNotNull())
     latest = lines.groupBy("file_name").agg(
         F.max("delivered_at").alias("delivered_at"))
-    if years is not None:
-        latest = F.broadcast(latest)
+    latest = F.broadcast(latest)  # four-digit names: 10,000 rows at most
     # Every kept name is '<yyyy>.csv', so the year is its first four characters.
     return (lines.join(latest, ["file_name", "delivered_at"], "left_semi")
                  .withColumn("year", F.substring("file_name", 1, 4).cast("int")))
 
 
-def latest_delivery_micros(lines: DataFrame, years: Iterable[int]) -> dict[int, int]:
+def latest_delivery_micros(lines: DataFrame,
+                           years: Iterable[int] | None = None) -> dict[int, int]:
     """Latest ``delivered_at`` (microseconds since the epoch) of each requested
-    yearly file that was delivered at all.
+    yearly file that was delivered at all; without ``years``, of every one.
 
     One small aggregate: at most one row per requested year reaches the
     driver.  Microseconds keep the value independent of the session time zone.
     """
-    names = [year_file_name(y) for y in years]
-    rows = (lines.where(F.col("file_name").isin(names))
+    wanted = (year_of_file().isNotNull() if years is None
+              else F.col("file_name").isin([year_file_name(y) for y in years]))
+    rows = (lines.where(wanted)
             .groupBy("file_name")
             .agg(F.max(F.unix_micros("delivered_at")).alias("micros"))
             .collect())
@@ -168,7 +168,7 @@ def delivered_year_files(spark: SparkSession, root: str,
 # ---------------------------------------------------------------- SQL forms
 # The same queries as SQL over an ``obs_lines`` view, used to cross-check the readers.
 
-CURRENT_LINES_SQL = f"""
+ALL_CURRENT_LINES_SQL = f"""
 SELECT l.file_name, l.delivered_at, l.line,
        CAST(substr(l.file_name, 1, 4) AS INTEGER) AS year
 FROM obs_lines l
@@ -179,4 +179,9 @@ WHERE regexp_matches(l.file_name, '{YEAR_FILE_RE}')
   AND CAST(substr(l.file_name, 1, 4) AS INTEGER) BETWEEN {DEFAULT_YEARS[0]} AND {DEFAULT_YEARS[-1]}
 """
 
+CURRENT_LINES_SQL = f"""
+SELECT * FROM ({ALL_CURRENT_LINES_SQL})
+WHERE year BETWEEN {DEFAULT_YEARS[0]} AND {DEFAULT_YEARS[-1]}
+"""
+
 YEAR_LINES_SQL = f"SELECT year, line FROM ({CURRENT_LINES_SQL})"

@@ -15,21 +15,23 @@ BATCH_COLUMN = "batch_id"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType,
-                max_files_per_trigger: int | None = None,
-                file_glob: str | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream with a fixed schema.
-
-    ``file_glob`` restricts the stream to matching file names, so one table
-    can be streamed out of a folder that holds several.
-    """
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 
+def stored_table(data_dir: str, table: str) -> str:
+    """A stored table as a stream's source, be it one file or a folder of parts.
+
+    A stream's source must be a folder or a pattern, so the name is a pattern
+    that matches only itself.
+    """
+    return f"{data_dir}/{{{table}.parquet}}"
+
+
 def batch_update_writer(out_path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each batch's updated rows to its own
     ``batch_id=<n>`` folder.
@@ -69,7 +71,9 @@ def latest_updates(spark: SparkSession, out_path: str, keys: Sequence[str],
     """
     try:
         history = spark.read.parquet(out_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
     return (history.groupBy(*keys).agg(latest)

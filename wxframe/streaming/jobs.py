@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wxframe.functions.predicates import is_valid
 from wxframe.operators.filters import valid_temperatures
+from wxframe.operators.tally import sum_by_key
 from wxframe.plans.ingest import QUARANTINE_COLUMNS
 from wxframe.schema import (
     OBS_COLUMNS,
@@ -37,6 +38,7 @@ from wxframe.streaming.common import (
     read_stream,
     run_to_end,
     start_update_stream,
+    stored_table,
 )
 
 # A backlog of arriving files is taken in micro-batches of at most this many
@@ -48,15 +50,13 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 
 def running_key_totals(lines: DataFrame) -> DataFrame:
     """Running total per key of a stream of key<TAB>count lines."""
-    return (parse_key_counts(lines).groupBy("key")
-            .agg(F.sum("count").alias("total")))
+    return sum_by_key(parse_key_counts(lines))
 
 
 def start_key_totals(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
-                     available_now: bool = True,
-                     file_glob: str | None = None) -> StreamingQuery:
-    lines = read_stream(spark, source, TALLY_LINES_SCHEMA, max_files_per_trigger, file_glob)
+                     available_now: bool = True) -> StreamingQuery:
+    lines = read_stream(spark, source, TALLY_LINES_SCHEMA, max_files_per_trigger)
     return start_update_stream(running_key_totals(lines), out_path, checkpoint,
                                available_now)
 
@@ -76,9 +76,8 @@ def running_yearly_means(obs: DataFrame) -> DataFrame:
 
 def start_yearly_means(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
-                       available_now: bool = True,
-                       file_glob: str | None = None) -> StreamingQuery:
-    obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger, file_glob)
+                       available_now: bool = True) -> StreamingQuery:
+    obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger)
     return start_update_stream(running_yearly_means(obs), out_path, checkpoint,
                                available_now)
 
@@ -111,9 +110,8 @@ def running_records(obs: DataFrame) -> DataFrame:
 
 def start_record_tracker(spark: SparkSession, source: str, out_path: str,
                          checkpoint: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
-                         available_now: bool = True,
-                         file_glob: str | None = None) -> StreamingQuery:
-    obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger, file_glob)
+                         available_now: bool = True) -> StreamingQuery:
+    obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger)
     return start_update_stream(running_records(obs), out_path, checkpoint, available_now)
 
 
@@ -142,8 +140,7 @@ def _with_file_year(lines: DataFrame) -> DataFrame:
 
 def start_obs_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
-                     available_now: bool = True,
-                     file_glob: str | None = None) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Append arriving yearly-file lines to a year-partitioned Parquet table.
 
     Every delivery is kept (rows carry ``delivered_at``).  Each line is
@@ -154,7 +151,7 @@ def start_obs_ingest(spark: SparkSession, source: str, out_path: str, checkpoint
     ``read_ingested`` and ``read_ingest_quarantine``, which go through it.
     """
     lines = _with_file_year(read_stream(spark, source, OBS_LINES_SCHEMA,
-                                        max_files_per_trigger, file_glob))
+                                        max_files_per_trigger))
     writer = (tag_observation_lines(lines).writeStream
               .format("parquet").outputMode("append")
               .partitionBy("kind", "year")
@@ -187,30 +184,27 @@ def read_ingest_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
 def streaming_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running key totals over the stored key-count lines, read as a stream."""
     out = scratch_path(spark, "stream-key-totals")
-    run_to_end(start_key_totals(spark, data_dir, f"{out}/updates", f"{out}/checkpoint",
-                                file_glob="tally_lines.parquet"))
+    run_to_end(start_key_totals(spark, stored_table(data_dir, "tally_lines"), f"{out}/updates", f"{out}/checkpoint"))
     return read_key_totals(spark, f"{out}/updates")
 
 
 def streaming_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly means kept current over the stored observations, read as a stream."""
     out = scratch_path(spark, "stream-yearly-means")
-    run_to_end(start_yearly_means(spark, data_dir, f"{out}/updates", f"{out}/checkpoint",
-                                  file_glob="daily_obs.parquet"))
+    run_to_end(start_yearly_means(spark, stored_table(data_dir, "daily_obs"), f"{out}/updates", f"{out}/checkpoint"))
     return read_yearly_means(spark, f"{out}/updates")
 
 
 def streaming_record_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time records kept current over the stored observations."""
     out = scratch_path(spark, "stream-records")
-    run_to_end(start_record_tracker(spark, data_dir, f"{out}/updates",
-                                    f"{out}/checkpoint", file_glob="daily_obs.parquet"))
+    run_to_end(start_record_tracker(spark, stored_table(data_dir, "daily_obs"), f"{out}/updates",
+                                    f"{out}/checkpoint"))
     return read_records(spark, f"{out}/updates")
 
 
 def streaming_obs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the stored yearly-file lines appended as a stream."""
     out = scratch_path(spark, "stream-ingest")
-    run_to_end(start_obs_ingest(spark, data_dir, f"{out}/rows", f"{out}/checkpoint",
-                                file_glob="obs_lines.parquet"))
+    run_to_end(start_obs_ingest(spark, stored_table(data_dir, "obs_lines"), f"{out}/rows", f"{out}/checkpoint"))
     return read_ingested(spark, f"{out}/rows")
