@@ -28,7 +28,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges, mark = _stored(edges.distinct())
-    while True:
+    while mark[0]:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("near"))
         edges = (both.join(least, "a").where("b > a")
