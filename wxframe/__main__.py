@@ -17,6 +17,7 @@ from wxframe.plans import ingest, sql, yearly_reports
 from wxframe.schema import DEFAULT_YEARS
 from wxframe.session import build_session
 from wxframe.sinks import write_key_totals, write_single_csv, write_text_lines
+from wxframe.sinks.files import CSV_OPTIONS
 from wxframe.sources.parsing import parse_measurement_rows
 from wxframe.sources.yearly_files import delivered_year_files
 
