@@ -50,6 +50,15 @@ def test_encoding_equals_the_library_and_decodes_back(docs, no_docs, rows, vocab
     assert text_encoding.encode_texts(no_docs, path).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_odd_pieces_are_encoded_as_in_the_whole_text(vocabularies, name):
+    encoder, rng = codec(vocabularies[name]), random.Random(3)
+    parts = [*"ab AB  \n\t'sé\u0301\x01\x00|,.19 ß中", "\u2003", "\xa0", "\x85", "<|endoftext|>", " the", " don't"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(3000)]
+    want = [x.ids for x in encoder.library.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in encoder.encode_texts(texts)] == want
+
+
 @pytest.mark.parametrize("leaf", [3, 50])
 def test_halves_join_to_the_encoding_of_the_whole(vocabularies, leaf):
     encoder, rng = codec(vocabularies["byte_bpe_50k"]), random.Random(leaf)

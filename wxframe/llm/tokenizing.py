@@ -21,13 +21,15 @@ import numpy as np
 CUT = re.compile("(?: )(?=[!-~¡-ᙿ])")
 LEAF = 1024
 KEPT_PIECES = 300_000
+PIECES_AT_ONCE = 256
+#: Stands between pieces that are encoded together; no other character has its token.
+MARK = "\x01"
 
 
 def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-
 @lru_cache(maxsize=1)
 def byte_characters() -> dict[str, int]:
     """The printable stand-in of each byte in byte-level vocabularies: itself
@@ -53,6 +55,7 @@ class PieceCodec:
         self.library.no_padding()
         self.kept: dict[str, bytes] = {}
         self._bytes: list[bytes] | None = None
+        self.mark = self._plain([" " + MARK])[0]
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -63,12 +66,14 @@ class PieceCodec:
             self.kept.clear()
         cut = []
         for text in texts:
-            rest = CUT.split(text) if self.joins else text.split(" ")
+            # A normalizer of words takes a line break for a space.
+            rest = CUT.split(text) if self.joins else text.replace("\n", " ").split(" ")
             cut.append((rest.pop(0), rest))
         new = set().union(*[rest for _, rest in cut]).difference(self.kept)
         long = {x for x in new if len(x) > LEAF}
         short = [x for x in new if len(x) <= LEAF]
-        self.kept.update(zip(short, map(_packed, self._plain([" " + x for x in short]))))
+        self._keep([x for x in short if MARK not in x])
+        self.kept.update((x, _packed(self._piece(" " + x))) for x in short if MARK in x)
         self.kept.update((x, _packed(self._piece(" " + x))) for x in long)
         find = self.kept.__getitem__
         found = [np.frombuffer(_packed(self._piece(first)) + b"".join(map(find, rest)), np.uint32)
@@ -77,6 +82,18 @@ class PieceCodec:
             del self.kept[x]
         return found
 
+    def _keep(self, pieces: list[str]) -> None:
+        """Encode pieces that follow a space, many in one text with marks between."""
+        groups = [pieces[k:k + PIECES_AT_ONCE] for k in range(0, len(pieces), PIECES_AT_ONCE)]
+        between = f" {MARK} "
+        texts = [f" {between.join(group)} {MARK}" for group in groups]
+        for group, ids in zip(groups, self._plain(texts)):
+            ids = np.array(ids, np.uint32)
+            ends = 4 * (np.flatnonzero(ids == self.mark[-1]) + 1)
+            starts, packed = np.append(0, ends[:-1]).tolist(), ids.tobytes()
+            ends = (ends - 4 * len(self.mark)).tolist()
+            self.kept.update(zip(group, [packed[a:b] for a, b in zip(starts, ends)]))
+
     def encode(self, text: str) -> list[int]:
         """Token ids of one whole text."""
         return self.encode_texts([text])[0].tolist()
