@@ -171,20 +171,29 @@ def test_similar_groups(docs, no_docs, rows):
     assert jaccard_join.similar_groups(no_docs).count() == 0
 
 
-def test_earlier_passages_are_cut_out(docs, no_docs, rows):
-    def plain(doc, text):
-        text = (text or "").encode()
-        gone = set()
-        for k in range(len(text) - 49):
-            if doc is not None and any(d is not None and d < doc and text[k:k + 50] in (t or "").encode()
-                                       for d, t, *_ in rows):
-                gone |= set(range(k, k + 50))
-        return doc, bytes(b for k, b in enumerate(text) if k not in gone)
+def without_repeats(rows, doc, text):
+    """The text's bytes outside 50-byte strings that earlier documents have."""
+    text = (text or "").encode()
+    gone = set()
+    for k in range(len(text) - 49):
+        if doc is not None and any(d is not None and d < doc and text[k:k + 50] in (t or "").encode()
+                                   for d, t, *_ in rows):
+            gone |= set(range(k, k + 50))
+    return doc, bytes(b for k, b in enumerate(text) if k not in gone)
+
+
+def test_periodic_text_is_cut_out_wherever_it_stands(spark):
+    rows = [(1, "so on. " * 20), (2, "start " + "so on. " * 90 + "middle " + "so on. " * 9 + "end"),
+            (3, "so on. " * 7), (4, "and so on, " * 30), (5, "and so on, " * 12 + "so on. " * 12)]
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, bytes(r.kept)) for r in got} == {without_repeats(rows, *r) for r in rows}
 
+
+def test_earlier_passages_are_cut_out(docs, no_docs, rows):
     short = [r for r in rows if len(r[1] or "") < 6000]
     got = repeated_text.remove_repeats(docs).collect()
     have = Counter((r.doc_id, bytes(r.kept)) for r in got)
-    assert not Counter(plain(*r[:2]) for r in short) - have and len(got) == len(rows)
+    assert not Counter(without_repeats(rows, *r[:2]) for r in short) - have and len(got) == len(rows)
     assert repeated_text.remove_repeats(no_docs).count() == 0
 
 

@@ -4,7 +4,7 @@ A byte goes if a string of ``LENGTH`` bytes over it also starts in a document
 with a smaller id.  Each such string has an anchor: the short string in it with
 the smallest hash.  Equal strings have equal anchors at equal places, so only
 text around anchors that several documents share is compared, where the rows of
-one anchor meet.
+one anchor meet.  Text that a document repeats is sent there once.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ ROWS_AT_ONCE = 1 << 14
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = ~_LOW
 
-PASSAGE_SCHEMA = ("anchor long, doc_id long, text_key long, begin int, first int, last int, "
+PASSAGE_SCHEMA = ("anchor long, doc_id long, text_key long, begins array<int>, first int, last int, "
                   "passage binary")
-REPEAT_SCHEMA = "doc_id long, text_key long, begin int, repeats long"
+REPEAT_SCHEMA = "doc_id long, text_key long, begins array<int>, repeats long"
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,17 +82,26 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.r_[first[1:], len(starts)] - 1
         begin = anchor[first] - PLACES + 1  # where the earliest string would start
         padded = np.concatenate([np.zeros(AROUND, np.uint8), data, np.zeros(AROUND, np.uint8)])
-        for k in range(0, len(first), ROWS_AT_ONCE):
-            some = slice(k, k + ROWS_AT_ONCE)
-            at, d = begin[some], doc[first[some]]
+        starts, ends, doc, hashes = starts[first] - begin, starts[last] - begin, doc[first], hashes[first]
+        at = begin + AROUND
+        texts = hash_spans(padded, at, at + AROUND)
+        for values in (doc, starts, ends):
+            texts = mix(texts + values.astype(np.uint64))
+        _, one, counts = np.unique(texts, return_index=True, return_counts=True)
+        order = np.argsort(texts, kind="stable")  # the places of each text, in turn
+        places = (begin - offsets[doc])[order].astype(np.int32)
+        cuts = np.append(0, np.cumsum(counts)).astype(np.int32)
+        for k in range(0, len(one), ROWS_AT_ONCE):
+            some = one[k:k + ROWS_AT_ONCE]
+            at, d = begin[some], doc[some]
             text = padded[at[:, None] + AROUND + np.arange(AROUND)]
             yield pa.RecordBatch.from_arrays([
-                pa.array(hashes[first[some]].view(np.int64)), rows.column(0).take(pa.array(d)),
-                rows.column(2).take(pa.array(d)), pa.array((at - offsets[d]).astype(np.int32)),
-                pa.array((starts[first[some]] - at).astype(np.int32)),
-                pa.array((starts[last[some]] - at).astype(np.int32)),
+                pa.array(hashes[some].view(np.int64)), rows.column(0).take(pa.array(d)),
+                rows.column(2).take(pa.array(d)),
+                pa.ListArray.from_arrays(pa.array(cuts[k:k + len(some) + 1]), pa.array(places)),
+                pa.array(starts[some].astype(np.int32)), pa.array(ends[some].astype(np.int32)),
                 pa.array([x.tobytes() for x in text], pa.binary())],
-                ["anchor", "doc_id", "text_key", "begin", "first", "last", "passage"])
+                ["anchor", "doc_id", "text_key", "begins", "first", "last", "passage"])
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +146,8 @@ def _compare(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             rows.column("doc_id").take(pa.array(found)).combine_chunks(),
             rows.column("text_key").take(pa.array(found)).combine_chunks(),
-            rows.column("begin").take(pa.array(found)).combine_chunks(), pa.array(bits[found])],
-            ["doc_id", "text_key", "begin", "repeats"])
+            rows.column("begins").take(pa.array(found)).combine_chunks(), pa.array(bits[found])],
+            ["doc_id", "text_key", "begins", "repeats"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +159,10 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = data[offsets[k]:offsets[k + 1]]
             change = np.zeros(len(text) + 1, np.int32)
             if found.values is not None:
-                begin = found.values.field(0).to_numpy().astype(np.int64)
-                row, place = np.nonzero(found.values.field(1).to_numpy()[:, None] >> bit & 1)
+                begins, repeats = found.values.flatten()
+                repeats = np.repeat(repeats.to_numpy(), begins.value_lengths().to_numpy())
+                begin = begins.flatten().to_numpy().astype(np.int64)
+                row, place = np.nonzero(repeats[:, None] >> bit & 1)
                 starts = np.unique(begin[row] + place)
                 change[starts] += 1
                 np.subtract.at(change, starts + LENGTH, 1)
@@ -188,7 +199,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeats = map_arrow(passages.repartition("anchor").sortWithinPartitions("anchor"),
                         _find_repeats, REPEAT_SCHEMA)
     of_doc = repeats.groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("begin", "repeats")).alias("repeats"))
+        F.collect_set(F.struct("begins", "repeats")).alias("repeats"))
     both = docs.select("*", text_key).join(of_doc, ["doc_id", "text_key"], "left")
     return map_arrow(both.select("doc_id", "text", "repeats"), _cut_out,
                      "doc_id long, n_bytes long, removed array<struct<begin long, end long>>, kept binary")
