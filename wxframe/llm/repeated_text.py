@@ -87,8 +87,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = hash_spans(padded, at, at + AROUND)
         for values in (doc, starts, ends):
             texts = mix(texts + values.astype(np.uint64))
-        _, one, counts = np.unique(texts, return_index=True, return_counts=True)
-        order = np.argsort(texts, kind="stable")  # the places of each text, in turn
+        _, one, same, counts = np.unique(texts, return_index=True, return_inverse=True, return_counts=True)
+        order = np.argsort(one[same], kind="stable")  # the places of each text, in turn
+        in_turn = np.argsort(one)  # neighbours overlap, which packs well
+        one, counts = one[in_turn], counts[in_turn]
         places = (begin - offsets[doc])[order].astype(np.int32)
         cuts = np.append(0, np.cumsum(counts)).astype(np.int32)
         for k in range(0, len(one), ROWS_AT_ONCE):
