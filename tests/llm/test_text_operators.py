@@ -200,16 +200,30 @@ def test_earlier_passages_are_cut_out(docs, no_docs, rows):
 def test_near_lines_go(spark, docs, no_docs, rows):
     line = "the quick brown fox jumps over the lazy dog and runs away into the deep dark wood again"
     made_up = [(1, f"{line}\nfirst own line of five words"), (2, f"second own line of five words\n{line.upper()}!"),
-               (3, line), (4, None), (5, "short\nshort")]
+               (3, line), (4, None), (5, "short\nshort"), (6, f"nothing like it stands anywhere else\n{line}")]
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(made_up, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in got.collect()} == {
-        1: made_up[0][1], 2: "second own line of five words", 4: None, 5: "short\nshort"}
+        1: made_up[0][1], 4: None, 5: "short\nshort", 6: "nothing like it stands anywhere else"}
+    assert line_dedup.similar_lines("first own line of five words", "second own line of five words")
     assert line_dedup.similar_lines(line, line.replace("lazy", "idle"))
     assert not line_dedup.similar_lines(line, " ".join(reversed(line.split())))
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_with_one_changed_word_go(spark):
+    rng = random.Random(4)
+    made_up = []
+    for k in range(60):
+        line = [f"w{rng.randrange(10**6)}" for _ in range(5 + k % 15)]
+        other = list(line)
+        at = rng.randrange(len(line))
+        other[at:at + 1] = [[], ["new"], [line[at], "new"]][k % 3] if len(line) > 5 else ["new"]
+        made_up += [(2 * k, " ".join(line)), (2 * k + 1, " ".join(other))]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(made_up, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == made_up[::2]
+
+
 def test_connected_groups(spark):
     edges = [(k, k + 1) for k in range(12)] + [(100, 101), (102, 100), (7, 7)]
     got = connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()
