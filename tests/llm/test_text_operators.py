@@ -224,6 +224,26 @@ def test_lines_with_one_changed_word_go(spark):
     assert sorted(map(tuple, got.collect())) == made_up[::2]
 
 
+def test_lines_of_one_template_are_compared_with_each_other(spark):
+    rng = random.Random(6)
+    lines = []
+    for _ in range(6):
+        template = [f"w{rng.randrange(10**6)}" for _ in range(20)]
+        for _ in range(40):
+            line = list(template)
+            for at in rng.sample(range(20), 4):
+                line[at] = f"x{rng.randrange(3)}"
+            lines.append(" ".join(line))
+    group = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if group[a] != group[b] and line_dedup.similar_lines(lines[a], lines[b]):
+                least, most = sorted((group[a], group[b]))
+                group = [least if g == most else g for g in group]
+    got = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id: r.kept.doc_id for r in got.collect()} == {k: g for k, g in enumerate(group) if g != k}
+
+
 def test_connected_groups(spark):
     edges = [(k, k + 1) for k in range(12)] + [(100, 101), (102, 100), (7, 7)]
     got = connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()
