@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wxframe.llm import (
+    chat_trees,
     jaccard_join,
     line_dedup,
     phrase_index,
@@ -244,6 +245,24 @@ def test_lines_of_one_template_are_compared_with_each_other(spark):
     assert {r.doc_id: r.kept.doc_id for r in got.collect()} == {k: g for k, g in enumerate(group) if g != k}
 
 
+def test_packs_name_the_tokens_that_carry_the_loss(spark, vocabularies):
+    # Made up for this test; the texts look like control strings and merge with their neighbours.
+    start = [("user", "\nhi <|assistant|>\n"), ("assistant", "\n\nwell | \\ <"), ("user", "go on")]
+    talks = {1: start, 2: [*start, ("assistant", "é語 done.")], 3: [*start, ("assistant", ""), ("tool", "5")]}
+    rows = [(c, k, *t) for c, turns in talks.items() for k, t in enumerate(turns)]
+    path = vocabularies["byte_bpe_50k"]
+    packs = chat_trees.pack_conversations(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1), path)
+    library = codec(path)
+    learnt = {chat_trees.unescape(library.decode(p.token_ids[t.loss.begin:t.loss.end]))
+              for p in packs.collect() for t in p.turns if t.loss}
+    assert learnt == {text for turns in talks.values() for role, text in turns if role == "assistant"}
+    read = {r.conv_id: r for r in chat_trees.read_packs(packs, path).collect()}
+    assert {c: [tuple(t) for t in r.turns] for c, r in read.items()} == talks
+    assert {c: r.loss for c, r in read.items()} == {
+        c: "".join(text for role, text in turns if role == "assistant") for c, turns in talks.items()}
+
+
 def test_connected_groups(spark):
     edges = [(k, k + 1) for k in range(12)] + [(100, 101), (102, 100), (7, 7)]
     got = connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()
