@@ -13,6 +13,14 @@ from wxframe.llm import jaccard_join, line_dedup, phrase_index, quality_rules, t
 from wxframe.session import scratch_path
 
 
+KEY = "_document_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of id and text, as ids may be null or repeat."""
+    return docs.withColumn(KEY, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
     return quality_rules.keep_good_documents(docs)
@@ -28,17 +36,22 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
     Of rows with the same id and text, one stays too.
     """
-    groups = jaccard_join.similar_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return (docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-            .select(*docs.columns))
+    rows = keyed(docs)
+    groups = jaccard_join.similar_groups(rows.select(F.col(KEY).alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)  # null ids last
+    kept = (groups.select(F.col("doc_id").alias(KEY), "component_id").distinct()
+            .join(rows.select(KEY, "doc_id").distinct(), KEY)
+            .groupBy("component_id").agg(F.min(order)[KEY].alias(KEY)).select(KEY))
+    return rows.join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(*docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = phrase_index.indexed_matches(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    leaks = found.where(F.size("hits") > 0).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed(docs)
+    found = phrase_index.indexed_matches(rows.select(F.col(KEY).alias("doc_id"), "text"),
+                                         spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    leaks = found.where(F.size("hits") > 0).select(F.col("doc_id").alias(KEY)).distinct()
+    return rows.join(leaks, KEY, "left_anti").select(*docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

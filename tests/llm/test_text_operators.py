@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wxframe.llm import (
     chat_trees,
     jaccard_join,
@@ -263,6 +264,19 @@ def test_packs_name_the_tokens_that_carry_the_loss(spark, vocabularies):
         c: "".join(text for role, text in turns if role == "assistant") for c, turns in talks.items()}
 
 
+def test_documents_without_own_ids_go_by_their_text(spark, tmp_dir):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(4))
+    spark.createDataFrame([(1, d)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    docs = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    rows = [(1, a), (None, f"{a} end"), (2, f"{a} more"), (2, b), (None, c), (None, f"{c} end"), (3, None)]
+    got = {tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs(rows), tmp_dir).collect()}
+    assert got in [{(1, a), (2, b), (3, None), (None, x)} for x in (c, f"{c} end")]
+    rows = [(None, d), (None, a), (4, f"so {d}"), (4, b), (5, None)]
+    got = corpus_pipeline.unleaked_documents(spark, docs(rows), tmp_dir).collect()
+    assert {tuple(r) for r in got} == {(None, a), (4, b), (5, None)}
+
+
 def test_connected_groups(spark):
     edges = [(k, k + 1) for k in range(12)] + [(100, 101), (102, 100), (7, 7)]
     got = connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()
