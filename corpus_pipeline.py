@@ -55,8 +55,10 @@ def unleaked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of the documents that are left."""
-    return text_encoding.encode_texts(docs, text_encoding.vocabulary_path())
+    """Token ids of the documents that are left, and a digest of the text they decode to."""
+    vocabulary = text_encoding.vocabulary_path()
+    both = text_encoding.decode_texts(text_encoding.encode_texts(docs, vocabulary), vocabulary)
+    return both.select("doc_id", "token_ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [

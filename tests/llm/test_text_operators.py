@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -277,6 +278,12 @@ def test_documents_without_own_ids_go_by_their_text(spark, tmp_dir):
     assert {tuple(r) for r in got} == {(None, a), (4, b), (5, None)}
 
 
+def test_last_stage_decodes_what_it_encodes(spark, docs, rows, tmp_dir, vocabularies):
+    got = corpus_pipeline.encoded_documents(spark, docs, tmp_dir).collect()
+    want = Counter((d, hashlib.sha256((t or "").encode()).hexdigest()) for d, t, *_ in rows)
+    assert Counter((r.doc_id, r.decoded_sha256) for r in got) == want
+
+
 def test_connected_groups(spark):
     edges = [(k, k + 1) for k in range(12)] + [(100, 101), (102, 100), (7, 7)]
     got = connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()
