@@ -192,6 +192,27 @@ def test_periodic_text_is_cut_out_wherever_it_stands(spark):
     assert {(r.doc_id, bytes(r.kept)) for r in got} == {without_repeats(rows, *r) for r in rows}
 
 
+def test_a_passage_in_many_documents_does_not_meet_in_one_task(spark, monkeypatch):
+    rng, largest, map_arrow = random.Random(4), [], repeated_text.map_arrow
+    common, rare = ("".join(rng.choices("abcdefgh ", k=70)) for _ in range(2))
+    own = lambda: "".join(rng.choices("ijklmnop ", k=60))
+    texts = {k: own() + common + own() + (rare if k % 400 == 7 else "") for k in range(1200)}
+    first, want = {}, {}
+    for k, text in texts.items():
+        gone = {b for a in range(len(text) - 49) if first.setdefault(text[a:a + 50], k) < k for b in range(a, a + 50)}
+        want[k] = "".join(c for b, c in enumerate(text) if b not in gone)
+
+    def watched(df, function, schema):
+        if function is repeated_text._find_repeats:
+            largest.append(df.groupBy("anchor").count().agg(F.max("count")).first()[0])
+        return map_arrow(df, function, schema)
+
+    monkeypatch.setattr(repeated_text, "map_arrow", watched)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_repeats(docs).collect()}
+    assert got == want and largest[0] <= 1000
+
+
 def test_earlier_passages_are_cut_out(docs, no_docs, rows):
     short = [r for r in rows if len(r[1] or "") < 6000]
     got = repeated_text.remove_repeats(docs).collect()

@@ -4,16 +4,19 @@ A byte goes if a string of ``LENGTH`` bytes over it also starts in a document
 with a smaller id.  Each such string has an anchor: the short string in it with
 the smallest hash.  Equal strings have equal anchors at equal places, so only
 text around anchors that several documents share is compared, where the rows of
-one anchor meet.  Text that a document repeats is sent there once.
+one anchor meet.  Text that a document repeats is sent there once.  Anchors in
+more than ``COMMON`` documents would fill one task; each string around them is
+hashed where it stands, and only the smallest id of each hash is looked up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.llm.shared_hashes import set_key, shared_hashes
@@ -26,12 +29,15 @@ ANCHOR = 16
 PLACES = LENGTH - ANCHOR + 1  # of an anchor in a string
 AROUND = LENGTH + PLACES - 1  # bytes of all strings with one anchor
 ROWS_AT_ONCE = 1 << 14
+COMMON = 1000
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = ~_LOW
 
 PASSAGE_SCHEMA = ("anchor long, doc_id long, text_key long, begins array<int>, first int, last int, "
                   "passage binary")
+STRING_SCHEMA = "string long, doc_id long, text_key long, begin int"
 REPEAT_SCHEMA = "doc_id long, text_key long, begins array<int>, repeats long"
+Found = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,44 +72,65 @@ def _sets(starts: np.ndarray, anchor: np.ndarray, hashes: np.ndarray,
     return [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with shared anchors -> the text around each of those."""
+def _shared_strings(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Found:
+    """Start, anchor, hash of the anchor and document of strings with shared anchors."""
+    starts, anchor, hashes = _anchors(data, offsets)
+    keys = map(set_key, _sets(starts, anchor, hashes, offsets))
+    own = np.array([a == b for a, b in zip(keys, rows.column(3).to_pylist())])
+    shared = np.unique(rows.column(4).flatten().to_numpy().astype(np.int64) & 0xFFFFFFFF)
+    doc = np.searchsorted(offsets, starts, "right") - 1
+    good = own[doc] & np.isin((hashes & _LOW).astype(np.int64), shared)
+    return starts[good], anchor[good], hashes[good], doc[good]
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents with shared anchors -> a hash of each string around those."""
     for rows, data, offsets in blocks(batches):
-        starts, anchor, hashes = _anchors(data, offsets)
-        keys = map(set_key, _sets(starts, anchor, hashes, offsets))
-        own = np.array([a == b for a, b in zip(keys, rows.column(3).to_pylist())])
-        shared = np.unique(rows.column(4).flatten().to_numpy().astype(np.int64) & 0xFFFFFFFF)
-        doc = np.searchsorted(offsets, starts, "right") - 1
-        good = own[doc] & np.isin((hashes & _LOW).astype(np.int64), shared)
-        starts, anchor, hashes, doc = starts[good], anchor[good], hashes[good], doc[good]
-        if not len(starts):
-            continue
-        first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-        last = np.r_[first[1:], len(starts)] - 1
-        begin = anchor[first] - PLACES + 1  # where the earliest string would start
-        padded = np.concatenate([np.zeros(AROUND, np.uint8), data, np.zeros(AROUND, np.uint8)])
-        starts, ends, doc, hashes = starts[first] - begin, starts[last] - begin, doc[first], hashes[first]
-        at = begin + AROUND
-        texts = hash_spans(padded, at, at + AROUND)
-        for values in (doc, starts, ends):
-            texts = mix(texts + values.astype(np.uint64))
-        _, one, same, counts = np.unique(texts, return_index=True, return_inverse=True, return_counts=True)
-        order = np.argsort(one[same], kind="stable")  # the places of each text, in turn
-        in_turn = np.argsort(one)  # neighbours overlap, which packs well
-        one, counts = one[in_turn], counts[in_turn]
-        places = (begin - offsets[doc])[order].astype(np.int32)
-        cuts = np.append(0, np.cumsum(counts)).astype(np.int32)
-        for k in range(0, len(one), ROWS_AT_ONCE):
-            some = one[k:k + ROWS_AT_ONCE]
-            at, d = begin[some], doc[some]
-            text = padded[at[:, None] + AROUND + np.arange(AROUND)]
+        starts, _, hashes, doc = _shared_strings(rows, data, offsets)
+        if len(starts):
+            strings = mix(hash_spans(data, starts, starts + LENGTH) ^ hashes)
             yield pa.RecordBatch.from_arrays([
-                pa.array(hashes[some].view(np.int64)), rows.column(0).take(pa.array(d)),
-                rows.column(2).take(pa.array(d)),
-                pa.ListArray.from_arrays(pa.array(cuts[k:k + len(some) + 1]), pa.array(places)),
-                pa.array(starts[some].astype(np.int32)), pa.array(ends[some].astype(np.int32)),
-                pa.array([x.tobytes() for x in text], pa.binary())],
-                ["anchor", "doc_id", "text_key", "begins", "first", "last", "passage"])
+                pa.array(strings.view(np.int64)), rows.column(0).take(pa.array(doc)),
+                rows.column(2).take(pa.array(doc)), pa.array((starts - offsets[doc]).astype(np.int32))],
+                ["string", "doc_id", "text_key", "begin"])
+
+
+def _passages(common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents with shared anchors -> the text around each of those that is not common."""
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in blocks(batches):
+            found = _shared_strings(rows, data, offsets)
+            rare = ~np.isin((found[2] & _LOW).astype(np.int64), common.value)
+            starts, anchor, hashes, doc = (x[rare] for x in found)
+            if not len(starts):
+                continue
+            first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+            last = np.r_[first[1:], len(starts)] - 1
+            begin = anchor[first] - PLACES + 1  # where the earliest string would start
+            padded = np.concatenate([np.zeros(AROUND, np.uint8), data, np.zeros(AROUND, np.uint8)])
+            starts, ends, doc, hashes = starts[first] - begin, starts[last] - begin, doc[first], hashes[first]
+            at = begin + AROUND
+            texts = hash_spans(padded, at, at + AROUND)
+            for values in (doc, starts, ends):
+                texts = mix(texts + values.astype(np.uint64))
+            _, one, same, counts = np.unique(texts, return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(one[same], kind="stable")  # the places of each text, in turn
+            in_turn = np.argsort(one)  # neighbours overlap, which packs well
+            one, counts = one[in_turn], counts[in_turn]
+            places = (begin - offsets[doc])[order].astype(np.int32)
+            cuts = np.append(0, np.cumsum(counts)).astype(np.int32)
+            for k in range(0, len(one), ROWS_AT_ONCE):
+                some = one[k:k + ROWS_AT_ONCE]
+                at, d = begin[some], doc[some]
+                text = padded[at[:, None] + AROUND + np.arange(AROUND)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(hashes[some].view(np.int64)), rows.column(0).take(pa.array(d)),
+                    rows.column(2).take(pa.array(d)),
+                    pa.ListArray.from_arrays(pa.array(cuts[k:k + len(some) + 1]), pa.array(places)),
+                    pa.array(starts[some].astype(np.int32)), pa.array(ends[some].astype(np.int32)),
+                    pa.array([x.tobytes() for x in text], pa.binary())],
+                    ["anchor", "doc_id", "text_key", "begins", "first", "last", "passage"])
+    return passages
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,6 +207,31 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SPANS = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
 
+def _common_repeats(docs: DataFrame, shared: DataFrame, common: np.ndarray, folder: str) -> DataFrame:
+    """Repeats among the strings around common anchors.
+
+    The smallest id of a string is found before rows meet, and stored, so that
+    Spark can split the join where one string has many rows.
+    """
+    spark = docs.sparkSession
+    codes = spark.createDataFrame(pa.table({"low": common}))
+    own = (shared.select("doc_id", "key", F.explode("shared").alias("code"))
+           .join(F.broadcast(codes), _low("code") == F.col("low"), "left_semi")
+           .groupBy("doc_id", "key").agg(F.collect_set("code").alias("shared")))
+    map_arrow(docs.join(own, "doc_id"), _strings, STRING_SCHEMA).write.parquet(f"{folder}/strings")
+    strings = spark.read.parquet(f"{folder}/strings")
+    (strings.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
+     .where("least < greatest").select("string", "least").write.parquet(f"{folder}/least"))
+    return (strings.join(spark.read.parquet(f"{folder}/least"), "string").where("doc_id > least")
+            .groupBy("doc_id", "text_key", F.expr("begin - begin % 32").alias("begin"))
+            .agg(F.expr("bit_or(shiftleft(1L, begin % 32))").alias("repeats"))
+            .select("doc_id", "text_key", F.array("begin").alias("begins"), "repeats"))
+
+
+def _low(code: str) -> Column:
+    return F.col(code).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for every row of ``doc_id, text``.
 
@@ -195,11 +247,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = shared_hashes(named, _anchor_sets, lambda sizes, shared: shared)
     shared.where(F.size("shared") > 0).distinct().write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    passages = map_arrow(named.select("doc_id", "text", text_key)
-                         .join(shared.select("doc_id", "key", "shared"), "doc_id"),
-                         _passages, PASSAGE_SCHEMA)
+    common = (shared.select(F.explode("shared").alias("code")).groupBy(_low("code").alias("low")).count()
+              .where(F.col("count") > COMMON).select("low").toArrow()["low"].to_numpy())
+    named = named.select("doc_id", "text", text_key)
+    passages = map_arrow(named.join(shared.select("doc_id", "key", "shared"), "doc_id"),
+                         _passages(spark.sparkContext.broadcast(common)), PASSAGE_SCHEMA)
     repeats = map_arrow(passages.repartition("anchor").sortWithinPartitions("anchor"),
                         _find_repeats, REPEAT_SCHEMA)
+    if len(common):
+        repeats = repeats.union(_common_repeats(named, shared.select("doc_id", "key", "shared"), common, folder))
     of_doc = repeats.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("begins", "repeats")).alias("repeats"))
     both = docs.select("*", text_key).join(of_doc, ["doc_id", "text_key"], "left")
