@@ -136,6 +136,15 @@ def test_scores_learn_word_order_of_bytes(spark, no_docs):
     assert suffix_tree_model.score_texts(no_docs.select("doc_id", "text", F.lit(True).alias("held_out"))).count() == 0
 
 
+def test_contexts_count_at_any_size_of_the_corpus(spark):
+    made_up = [(k, "lorem " * 10_000 + "vwxyz", False) for k in range(20)]
+    made_up += [(k, "lorem " * 10_000, False) for k in range(20, 40)] + [(99, "vwxyz", True)]
+    got = suffix_tree_model.score_texts(
+        spark.createDataFrame(made_up, "doc_id long, text string, held_out boolean").repartition(4))
+    assert got.where("held_out").first().score > -7  # by single bytes, about -20
+    assert got.count() == 41
+
+
 def test_phrases_and_near_phrases(spark, docs, no_docs, rows):
     items = spark.createDataFrame(
         [(1, rows[5][1]), (2, "two words"), (3, None), (None, "one"), (4, "not there at all")],
