@@ -9,6 +9,7 @@ from wxframe.functions.predicates import (
     rule_reasons,
 )
 from wxframe.functions.text import (
+    calendar_date,
     decimal_number,
     eight_digit_date,
     field,
@@ -18,7 +19,7 @@ from wxframe.functions.text import (
 )
 
 __all__ = [
-    "decimal_number", "eight_digit_date", "field", "has_source", "is_missing",
+    "calendar_date", "decimal_number", "eight_digit_date", "field", "has_source", "is_missing",
     "is_temperature", "is_valid", "quality_accepted", "rule_reasons",
     "split_fields", "strict_long", "strip_whitespace",
 ]

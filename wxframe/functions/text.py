@@ -89,3 +89,9 @@ def field(fields, i: int) -> Column:
 def eight_digit_date(c) -> Column:
     """True when the text is exactly eight ASCII digits."""
     return _col(c).rlike(EIGHT_DIGITS_RE)
+
+
+def calendar_date(c) -> Column:
+    """A real calendar date written yyyyMMdd or yyyy-MM-dd, or NULL."""
+    dashed = F.regexp_replace(_col(c), r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
+    return F.when(dashed.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), dashed.try_cast("date"))

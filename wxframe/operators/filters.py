@@ -20,7 +20,7 @@ from wxframe.functions.predicates import (
     rule_reasons,
 )
 from wxframe.functions.predicates import VALID_SQL
-from wxframe.functions.text import EIGHT_DIGITS_RE, eight_digit_date
+from wxframe.functions.text import EIGHT_DIGITS_RE, calendar_date, eight_digit_date
 from wxframe.schema import OBS_COLUMNS, TEMPERATURE_ELEMENTS
 
 
@@ -60,6 +60,12 @@ def valid_temperatures(obs: DataFrame) -> DataFrame:
     return obs.where(is_valid() & is_temperature())
 
 
+def dated_temperatures(obs: DataFrame) -> DataFrame:
+    """Valid TMAX and TMIN rows with a real date, as the column ``day``."""
+    return (valid_temperatures(obs).withColumn("day", calendar_date("dt"))
+            .where(F.col("day").isNotNull()))
+
+
 def valid_element(obs: DataFrame, element: str) -> DataFrame:
     """Valid rows of one element."""
     return obs.where(is_valid() & (F.col("element") == element))
