@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import assert_same, duck_connect
 from wxframe.operators import (
     aggregates,
+    climate,
     deliveries,
     filters,
     profiles,
@@ -15,11 +16,33 @@ from wxframe.operators import (
     raw_records,
     reports,
     tally,
+    trends,
+)
+from wxframe.plans import (
+    jobs,
+    percentiles,
+    published_means,
+    sql as sql_plan,
+    station_tables,
+    yearly_reports,
 )
-from wxframe.plans import jobs, sql as sql_plan
 from wxframe.sources import parsing, yearly_files
+from wxframe.streaming import alerts
 
 CASES = {
+    "hot_spells": (jobs.hot_spells, climate.HOT_SPELLS_SQL),
+    "climate_outliers": (jobs.climate_outliers, climate.CLIMATE_OUTLIERS_SQL),
+    "yearly_temperature_anomalies": (jobs.yearly_temperature_anomalies,
+                                     climate.YEARLY_TEMPERATURE_ANOMALIES_SQL),
+    "station_almanac": (jobs.station_almanac, climate.STATION_ALMANAC_SQL),
+    "station_trends": (jobs.station_trends, trends.STATION_TRENDS_SQL),
+    "temperature_percentiles": (jobs.temperature_percentiles,
+                                percentiles.TEMPERATURE_PERCENTILES_SQL),
+    "single_report_run": (jobs.single_report_run, yearly_reports.HOTTEST_DAY_REPORT_SQL),
+    "published_means_history": (jobs.published_means_history, published_means.PUBLISHED_MEANS_SQL),
+    "station_day_table": (jobs.station_day_table, station_tables.STATION_DAYS_SQL),
+    "station_histories": (jobs.station_histories, station_tables.STATION_HISTORIES_SQL),
+    "record_alerts": (alerts.streaming_record_alerts, alerts.RECORD_ALERTS_SQL),
     "valid_readings": (jobs.valid_readings, filters.VALID_READINGS_SQL),
     "temperature_readings": (jobs.temperature_readings, filters.TEMPERATURE_READINGS_SQL),
     "non_missing_readings": (jobs.non_missing_readings, filters.NON_MISSING_READINGS_SQL),

@@ -11,6 +11,8 @@ included.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +49,13 @@ def yearly_temperature_stats(obs: DataFrame) -> DataFrame:
                  F.max("value").alias("max_value")))
 
 
-def yearly_mean_temps(obs: DataFrame) -> DataFrame:
-    """Mean valid TMAX and TMIN per year: (year, element, avg_value)."""
+def yearly_mean_temps(obs: DataFrame, by: Sequence[str] = ("year",)) -> DataFrame:
+    """Mean valid TMAX and TMIN per year: (year, element, avg_value).
+
+    ``by`` names other columns to group by, such as those of a file's delivery.
+    """
     return (valid_temperatures(obs)
-            .groupBy("year", "element")
+            .groupBy(*by, "element")
             .agg(F.avg("value").alias("avg_value")))
 
 

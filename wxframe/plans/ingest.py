@@ -23,6 +23,7 @@ from wxframe.sinks.files import write_partitioned_table
 from wxframe.sources.parsing import (
     OBSERVATION_KIND,
     QUARANTINE_KIND,
+    parse_measurement_rows,
     parse_observations,
     tag_observation_lines,
 )
@@ -40,15 +41,16 @@ QUARANTINE_COLUMNS = ["file_name", "delivered_at", "line", "reason", "year"]
 OBS_CLUSTER_COLUMNS = ("element", "station_id", "dt")
 
 
-def current_versions(lines: DataFrame, years: Iterable[int]) -> dict[int, int]:
+def current_versions(lines: DataFrame, years: Iterable[int],
+                     known: dict[int, int] | None = None) -> dict[int, int]:
     """Latest delivery of each requested yearly file; fails when a requested
-    file has no delivery at all."""
+    file has no delivery at all.  ``known`` saves looking for them in ``lines``."""
     years = list(years)
-    latest = latest_delivery_micros(lines, years)
+    latest = latest_delivery_micros(lines, years) if known is None else known
     missing = [year_file_name(y) for y in years if y not in latest]
     if missing:
         raise FileNotFoundError(f"yearly files not delivered: {', '.join(missing)}")
-    return latest
+    return {y: latest[y] for y in years}
 
 
 def observations_path(out_root: str) -> str:
@@ -64,7 +66,8 @@ def quarantine_path(out_root: str) -> str:
 def ingest_observation_files(lines: DataFrame, out_root: str,
                              years: Iterable[int] = DEFAULT_YEARS,
                              strict: bool = False,
-                             mode: str = "errorifexists") -> None:
+                             mode: str = "errorifexists",
+                             versions: dict[int, int] | None = None) -> None:
     """Load the current yearly files into a Parquet table partitioned by year.
 
     ``lines`` has (file_name, delivered_at, line).  One pass over the lines
@@ -73,8 +76,9 @@ def ingest_observation_files(lines: DataFrame, out_root: str,
     the lines that do not parse, with their file, delivery time and reason.
     ``strict=True`` fails on the first line that does not parse instead.
     A requested year with no delivery at all fails before anything is read.
+    ``versions`` are the files' latest deliveries, where the caller knows them.
     """
-    current = lines_of_deliveries(lines, current_versions(lines, years))
+    current = lines_of_deliveries(lines, current_versions(lines, years, versions))
     if strict:
         tagged = (parse_observations(current, strict=True, keep=("file_name", "delivered_at"))
                   .withColumn("line", F.lit(None).cast("string"))
@@ -86,6 +90,15 @@ def ingest_observation_files(lines: DataFrame, out_root: str,
                             cluster_by=OBS_CLUSTER_COLUMNS)
 
 
+def load_measurement_rows(lines: DataFrame, out_path: str, strict: bool = False) -> None:
+    """Write the first four fields of each line as a table of (station, date,
+    measurement, value).
+
+    Lines that don't load are left out; with ``strict`` the first one fails the job.
+    """
+    parse_measurement_rows(lines, strict=strict).write.parquet(out_path)
+
+
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     """The quarantined lines of a load: (file_name, delivered_at, line, reason, year)."""
     return spark.read.parquet(quarantine_path(out_root)).select(*QUARANTINE_COLUMNS)
@@ -114,7 +127,8 @@ def _stored_deliveries(spark: SparkSession, out_root: str,
 
 
 def apply_deliveries(spark: SparkSession, deliveries: DataFrame, out_root: str,
-                     years: Iterable[int] | None = None) -> list[int]:
+                     years: Iterable[int] | None = None,
+                     versions: dict[int, int] | None = None) -> list[int]:
     """Apply deliveries of yearly files to the load at ``out_root``.
 
     ``deliveries`` holds one or more deliveries (file_name, delivered_at,
@@ -123,11 +137,11 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, out_root: str,
     observations and quarantine are then replaced by the delivery's lines,
     parsed once, with ``delivered_at`` kept on every row; other years are
     untouched, and applying the same delivery twice is a no-op.  Without
-    ``years``, every yearly file counts.  Returns
-    the years that were replaced.
+    ``years``, every yearly file counts.  ``versions`` are the files' latest
+    deliveries, where the caller knows them.  Returns the years that were replaced.
     """
     root = out_root.rstrip("/")
-    offered = latest_delivery_micros(deliveries, years)
+    offered = latest_delivery_micros(deliveries, years) if versions is None else versions
     stored = _stored_deliveries(spark, root, sorted(offered))
     # The oldest of a year's partitions counts: a run that was interrupted may
     # have left one that the delivery did not write.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxframe.operators import (
     aggregates,
+    climate,
     deliveries,
     filters,
     profiles,
@@ -20,8 +21,10 @@ from wxframe.operators import (
     raw_records,
     reports,
     tally,
+    trends,
+    zones,
 )
-from wxframe.plans import ingest, sql, yearly_reports
+from wxframe.plans import ingest, percentiles, published_means, sql, station_tables, yearly_reports
 from wxframe.session import scratch_path
 from wxframe.sources import parsing, tables, yearly_files
 from wxframe.sources.yearly_files import current_deliveries
@@ -181,6 +184,43 @@ def measurement_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.measurement_means(tables.measurements(spark, data_dir))
 
 
+# ------------------------------------------------------------ what is usual, what is not
+
+def hot_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.hot_spells(_obs(spark, data_dir))
+
+
+def climate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.climate_outliers(_obs(spark, data_dir))
+
+
+def yearly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.yearly_temperature_anomalies(_obs(spark, data_dir))
+
+
+def station_almanac(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.station_almanac(_obs(spark, data_dir))
+
+
+def station_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.station_trends(_obs(spark, data_dir))
+
+
+def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.station_breaks(_obs(spark, data_dir))
+
+
+def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.climate_zones(_obs(spark, data_dir))
+
+
+def temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of each year and of all, from a new table of monthly summaries."""
+    table = scratch_path(spark, "temperature-summaries")
+    percentiles.add_to_summaries(_obs(spark, data_dir), table, "stored")
+    return percentiles.percentiles(percentiles.read_summaries(spark, table))
+
+
 # ------------------------------------------------------------ rankings and records
 
 def coldest_stations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,6 +347,32 @@ def all_yearly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_reports.run_yearly_reports(spark, _lines(spark, data_dir), out)
 
 
+def single_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hottest-day report alone: its yearly files and the all-time record."""
+    return yearly_reports.run_report(spark, _lines(spark, data_dir), scratch_path(spark, "report"))
+
+
+def published_means_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly means of every delivery of the yearly files, from a new table."""
+    table = scratch_path(spark, "published-means")
+    published_means.update_published_means(_lines(spark, data_dir), table)
+    return published_means.published_means(spark, table)
+
+
+def station_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned value per station, day and element, written as a table."""
+    out = scratch_path(spark, "station-days")
+    station_tables.build_station_days(_lines(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/station_days").drop("year")
+
+
+def station_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading arranged by station, and a list of what that holds."""
+    out = scratch_path(spark, "station-histories")
+    station_tables.build_station_histories(_lines(spark, data_dir), out)
+    return station_tables.list_histories(spark, out)
+
+
 def sql_over_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly average report run as SQL over the named observation table."""
     return sql.query_observations(spark, _obs(spark, data_dir), sql.YEARLY_AVERAGE_SQL)

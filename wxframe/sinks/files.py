@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CSV_OPTIONS = {"header": "false", "emptyValue": "", "nullValue": ""}
+# Text is written as it is, outer white space included.
+CSV_OPTIONS = {"header": "false", "emptyValue": "", "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_yearly_csv(df: DataFrame, path: str, order_by: Sequence[str] = (),

@@ -192,7 +192,8 @@ def key_count_errors(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- SQL forms
 # The same queries as SQL over an ``obs_lines`` view, used to cross-check the parsers.
 
-def _parsed_lines_sql(source: str) -> str:
+def parsed_lines_sql(source: str) -> str:
+    """The lines of ``source`` with their fields; those that parse have seven and a value."""
     return f"""
 SELECT *, f[1] AS station_id, f[2] AS dt, f[3] AS element,
        TRY_CAST(regexp_extract(f[4], '{INTEGER_RE}', 1) AS BIGINT) AS value,
@@ -207,25 +208,25 @@ OBS_COLUMNS_SQL = "station_id, dt, element, value, m_flag, q_flag, s_flag, obs_t
 MALFORMED_OBS_LINES_SQL = f"""
 SELECT file_name, delivered_at, line,
        CASE WHEN n_fields < 7 THEN 'too_few_fields' ELSE 'bad_value' END AS reason
-FROM ({_parsed_lines_sql("SELECT * FROM obs_lines")})
+FROM ({parsed_lines_sql("SELECT * FROM obs_lines")})
 WHERE n_fields < 7 OR value IS NULL
 """
 
 PARSED_CURRENT_OBSERVATIONS_SQL = f"""
 SELECT {OBS_COLUMNS_SQL}
-FROM ({_parsed_lines_sql(CURRENT_LINES_SQL)})
+FROM ({parsed_lines_sql(CURRENT_LINES_SQL)})
 WHERE n_fields >= 7 AND value IS NOT NULL
 """
 
 PARSED_CURRENT_OBSERVATIONS_WITH_DELIVERY_SQL = f"""
 SELECT {OBS_COLUMNS_SQL}, delivered_at
-FROM ({_parsed_lines_sql(ALL_CURRENT_LINES_SQL)})
+FROM ({parsed_lines_sql(ALL_CURRENT_LINES_SQL)})
 WHERE n_fields >= 7 AND value IS NOT NULL
 """
 
 PARSED_ALL_DELIVERIES_SQL = f"""
 SELECT {OBS_COLUMNS_SQL}, delivered_at
-FROM ({_parsed_lines_sql(
+FROM ({parsed_lines_sql(
     "SELECT *, CAST(regexp_extract(file_name, '" + YEAR_FILE_RE + "', 1) AS INTEGER) AS year "
     "FROM obs_lines")})
 WHERE n_fields >= 7 AND value IS NOT NULL

@@ -146,16 +146,18 @@ def year_file_delivery_micros(spark: SparkSession, root: str,
 
 
 def delivered_year_files(spark: SparkSession, root: str,
-                         years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+                         years: Iterable[int] = DEFAULT_YEARS,
+                         stamps: dict[int, int] | None = None) -> DataFrame:
     """Yearly text inputs as deliveries: (file_name, delivered_at, line).
 
     Each ``<year>.csv`` counts as one delivery stamped with its newest file
     modification time, so reading unchanged files again gives the same
     delivery (and re-applying it changes nothing), while a rewritten file is
-    a newer delivery.
+    a newer delivery.  ``stamps`` are these times, where the caller has them
+    from ``year_file_delivery_micros``.
     """
     years = list(years)
-    stamps = year_file_delivery_micros(spark, root, years)
+    stamps = stamps or year_file_delivery_micros(spark, root, years)
     stamp = None
     for year, micros in sorted(stamps.items()):
         when = F.col("file_name") == year_file_name(year)
@@ -176,7 +178,6 @@ JOIN (SELECT file_name, max(delivered_at) AS delivered_at
       FROM obs_lines GROUP BY file_name) c
   ON l.file_name = c.file_name AND l.delivered_at = c.delivered_at
 WHERE regexp_matches(l.file_name, '{YEAR_FILE_RE}')
-  AND CAST(substr(l.file_name, 1, 4) AS INTEGER) BETWEEN {DEFAULT_YEARS[0]} AND {DEFAULT_YEARS[-1]}
 """
 
 CURRENT_LINES_SQL = f"""

@@ -8,6 +8,8 @@ final result read back from the sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,7 +60,7 @@ def start_key_totals(spark: SparkSession, source: str, out_path: str, checkpoint
                      available_now: bool = True) -> StreamingQuery:
     lines = read_stream(spark, source, TALLY_LINES_SCHEMA, max_files_per_trigger)
     return start_update_stream(running_key_totals(lines), out_path, checkpoint,
-                               available_now)
+                               ["key"], available_now)
 
 
 def read_key_totals(spark: SparkSession, out_path: str) -> DataFrame:
@@ -79,7 +81,7 @@ def start_yearly_means(spark: SparkSession, source: str, out_path: str, checkpoi
                        available_now: bool = True) -> StreamingQuery:
     obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger)
     return start_update_stream(running_yearly_means(obs), out_path, checkpoint,
-                               available_now)
+                               ["year", "element"], available_now)
 
 
 def read_yearly_means(spark: SparkSession, out_path: str) -> DataFrame:
@@ -110,9 +112,12 @@ def running_records(obs: DataFrame) -> DataFrame:
 
 def start_record_tracker(spark: SparkSession, source: str, out_path: str,
                          checkpoint: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         announce: Callable[[list], None] | None = None) -> StreamingQuery:
+    """``announce`` gets the rows of new records once each batch is written."""
     obs = read_stream(spark, source, OBS_SCHEMA, max_files_per_trigger)
-    return start_update_stream(running_records(obs), out_path, checkpoint, available_now)
+    return start_update_stream(running_records(obs), out_path, checkpoint, ["element"], available_now,
+                               announce=announce)
 
 
 def read_records(spark: SparkSession, out_path: str) -> DataFrame:
