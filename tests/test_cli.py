@@ -85,3 +85,40 @@ def test_stream_job_in_process(spark, tmp_dir):
     assert main(["stream-key-totals", os.path.join(src, "batch1"), out, ckpt, "--once"]) == 0
     assert sorted(tuple(r) for r in read_key_totals(spark, out).collect()) == [
         ("j", 5), ("k", 3)]
+
+
+def test_report_and_table_jobs_in_process(spark, tmp_dir, capsys):
+    import datetime as dt
+
+    import pytest
+    from wxframe.__main__ import main
+    from wxframe.schema import OBS_LINES_SCHEMA
+    src, out = os.path.join(tmp_dir, "in"), lambda name: os.path.join(tmp_dir, name)
+    os.makedirs(src)
+    # made-up yearly files
+    _write(os.path.join(src, "2000.csv"), "S1,20000101,TMIN,-5,,,0,\nS1,20000701,TMAX,300,,,0,\n")
+    _write(os.path.join(src, "2001.csv"), "S2,20010101,TMIN,-90,,,0,\n")
+    assert main(["yearly-report", "coldest_day_by_year", src, out("report"), "--text", "--years", "2000-2001"]) == 0
+    assert sorted(_lines_of(out("report/coldest_day_by_year"))) == ["S1,20000101,-5", "S2,20010101,-90"]
+    assert _lines_of(out("report/coldest_day_by_year_all_time")) == ["2001,S2,20010101,-90"]
+
+    _write(os.path.join(src, "bad.csv"), "S1,20000101,TMAX,T\nno date,x,TMAX,1\n")
+    assert main(["measurement-rows", os.path.join(src, "bad.csv"), out("rows"), "--text"]) == 0
+    assert [tuple(r) for r in spark.read.parquet(out("rows")).collect()] == [("S1", 20000101, "TMAX", "T")]
+    with pytest.raises(Exception, match="does not load"):
+        main(["measurement-rows", os.path.join(src, "bad.csv"), out("strict"), "--text", "--strict"])
+
+    at = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([("2000.csv", at, "S1,20000701,TMAX,300,,,0,")], OBS_LINES_SCHEMA) \
+        .coalesce(1).write.parquet(out("lines"))
+    assert main(["measurement-rows", out("lines"), out("rows2")]) == 0
+    for _ in range(2):
+        assert main(["published-means", out("lines"), out("means")]) == 0
+        assert main(["stream-record-alerts", out("lines"), out("alerts"), out("checkpoint"), "--once"]) == 0
+    assert main(["station-days", out("lines"), out("days")]) == 0
+    assert main(["station-histories", out("lines"), out("histories")]) == 0
+    printed = capsys.readouterr().out
+    assert printed.count("added deliveries: 2000.csv") == printed.count("added deliveries: none") == 1
+    assert printed.count("new record: TMAX 300 at S1 on 20000701, before 0") == 1
+    for table in ("rows2", "days/station_days", "histories/histories"):
+        assert spark.read.parquet(out(table)).count() == 1
