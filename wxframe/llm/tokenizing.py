@@ -20,7 +20,7 @@ import numpy as np
 #: vocabulary; the ranges hold no character that any library counts as space.
 CUT = re.compile("(?: )(?=[!-~¡-ᙿ])")
 LEAF = 1024
-KEPT_PIECES = 300_000
+KEPT_PIECES = 1_000_000
 PIECES_AT_ONCE = 256
 #: Stands between pieces that are encoded together; no other character has its token.
 MARK = "\x01"
@@ -76,8 +76,10 @@ class PieceCodec:
         self.kept.update((x, _packed(self._piece(" " + x))) for x in short if MARK in x)
         self.kept.update((x, _packed(self._piece(" " + x))) for x in long)
         find = self.kept.__getitem__
-        found = [np.frombuffer(_packed(self._piece(first)) + b"".join(map(find, rest)), np.uint32)
-                 for first, rest in cut]
+        together = list({first for first, _ in cut if len(first) <= LEAF})
+        firsts = dict(zip(together, map(_packed, self._plain(together))))
+        found = [np.frombuffer((firsts[first] if first in firsts else _packed(self._piece(first)))
+                               + b"".join(map(find, rest)), np.uint32) for first, rest in cut]
         for x in long:
             del self.kept[x]
         return found
