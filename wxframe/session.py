@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any size: adaptive execution re-plans
 # shuffles at run time (coalescing small partitions, splitting skewed join
@@ -84,3 +84,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/wxframe/{name}-{uuid.uuid4().hex}"
+
+
+# Spark keeps shuffle files for as long as a DataFrame might be run again.  A
+# scratch table is read back instead, so its shuffle files can go once it is written.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as a Parquet table in a new ``folder``, read back.
+
+    Cuts the lineage, and frees the disk that the shuffles behind ``df`` took.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(folder)
+
+
+def drop_stored(spark: SparkSession, folder: str) -> None:
+    """Delete a table that this run wrote with ``stored`` and no longer needs."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
