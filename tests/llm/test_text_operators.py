@@ -236,7 +236,7 @@ def test_near_lines_go(spark, docs, no_docs, rows):
                (3, line), (4, None), (5, "short\nshort"), (6, f"nothing like it stands anywhere else\n{line}")]
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(made_up, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in got.collect()} == {
-        1: made_up[0][1], 4: None, 5: "short\nshort", 6: "nothing like it stands anywhere else"}
+        1: made_up[0][1], 4: None, 5: "short", 6: "nothing like it stands anywhere else"}
     assert line_dedup.similar_lines("first own line of five words", "second own line of five words")
     assert line_dedup.similar_lines(line, line.replace("lazy", "idle"))
     assert not line_dedup.similar_lines(line, " ".join(reversed(line.split())))

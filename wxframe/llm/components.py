@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxframe.session import scratch_path
+from wxframe.session import scratch_path, stored
 
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """The edges in the shared folder, and what tells this set from others."""
-    spark = edges.sparkSession
-    folder = scratch_path(spark, "edges")
-    edges.write.parquet(folder)
-    edges = spark.read.parquet(folder)
+    edges = stored(edges, scratch_path(edges.sparkSession, "edges"))
     mark = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
     return edges, tuple(edges.agg(F.count("a"), mark).first())
 
