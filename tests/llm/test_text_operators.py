@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -257,6 +258,24 @@ def test_lines_with_one_changed_word_go(spark):
     assert sorted(map(tuple, got.collect())) == made_up[::2]
 
 
+def test_edit_distances_of_many_pairs():
+    rng = np.random.default_rng(5)
+    sizes = rng.integers(1, 12, (2, 200))
+    x, y = (rng.integers(0, 4, n.sum()) for n in sizes)
+    first = np.cumsum(sizes, axis=1) - sizes
+
+    def plain(a, b):
+        row = list(range(len(b) + 1))
+        for i, word in enumerate(a, 1):
+            last, row = row, [i]
+            for j, other in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (word != other)))
+        return row[-1]
+
+    want = [plain(x[a:a + n], y[b:b + m]) for a, n, b, m in zip(first[0], sizes[0], first[1], sizes[1])]
+    assert line_dedup.edit_distances(x, first[0], sizes[0], y, first[1], sizes[1]).tolist() == want
+
+
 def test_lines_of_one_template_are_compared_with_each_other(spark):
     rng = random.Random(6)
     lines = []
