@@ -166,6 +166,14 @@ def test_phrases_and_near_phrases(spark, docs, no_docs, rows):
     assert phrase_index.find_phrases(phrase_index.build_index(no_docs), items).count() == 0
 
 
+def test_near_phrases_use_each_word_once_whatever_else_is_indexed(spark):
+    texts = ["the end", "the x the", "red x blue x green", "red red green green", "red blue x green", "blue red green"]
+    index = phrase_index.build_index(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+    items = spark.createDataFrame([(1, "the the"), (2, "red blue green")], "item_id long, text string")
+    got = {r.doc_id: (r.hits, r["items"]) for r in phrase_index.find_phrases(index, items, slop=1).collect()}
+    assert got == {0: ([], []), 1: ([0, 2], [1]), 2: ([], []), 3: ([], []), 4: ([0, 1, 3], [2]), 5: ([], [])}
+
+
 def test_similar_groups(docs, no_docs, rows):
     sets = []
     for _, text, *_ in rows:

@@ -68,11 +68,16 @@ def _phrases(items: pa.Table, window: int) -> list[tuple[np.ndarray, np.ndarray]
 
 def _search(terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, phrases: np.ndarray,
             slop: int) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases that occur in a block, and the places of their words."""
+    """Phrases that occur in a block, and the places of their words.
+
+    With a ``slop``, words are looked up in the phrase's order, each at the first
+    place that is free; if any choice of places fits, this one does.
+    """
     at = np.minimum(np.searchsorted(terms, phrases), len(terms) - 1)
     alive = np.flatnonzero((terms[at] == phrases).all(axis=1))
     at = at[alive]
-    rare_first = np.argsort(counts[at], axis=1, kind="stable")
+    rare_first = (np.tile(np.arange(phrases.shape[1]), (len(at), 1)) if slop
+                  else np.argsort(counts[at], axis=1, kind="stable"))
     ends = np.cumsum(counts, dtype=np.int64)
     rarest = np.take_along_axis(at, rare_first[:, :1], 1)[:, 0]
     size = counts[rarest].astype(np.int64)
@@ -87,8 +92,8 @@ def _search(terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, phrase
         column = rare_first[phrase, k]
         wanted = start + column
         term = at[phrase, column].astype(np.int64) << 32
-        found = keys[np.minimum(np.searchsorted(keys, term | np.maximum(wanted - slop, 0)),
-                                len(keys) - 1)]
+        lowest = np.maximum(wanted - slop, places[:, k - 1] + 1) if slop else np.maximum(wanted, 0)
+        found = keys[np.minimum(np.searchsorted(keys, term | lowest), len(keys) - 1)]
         good = (found >> 32 == term >> 32) & (np.abs((found & _LOW) - wanted) <= slop) & (start >= 0)
         places[np.arange(len(phrase)), column] = found & _LOW
         phrase, start, places = phrase[good], start[good], places[good]
@@ -101,7 +106,8 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = WINDOW,
 
     ``items`` has ``item_id, text``; its phrases are all runs of ``window``
     words, or the whole item where it is shorter.  With a ``slop``, each word
-    may stand that many places from where the phrase has it.  ``hits`` are word
+    may stand that many places from where the phrase has it, counted from the
+    phrase's first word; the words keep their order.  ``hits`` are word
     numbers in the document and ``items`` the ids of the items found; an item
     without an id adds hits only.  Items are sent to the tasks in parts of
     bounded size, each searched in all blocks.
