@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wxframe.llm.shared_hashes import set_key, shared_hashes
 from wxframe.llm.text_blocks import blocks, hash_spans, mix
 from wxframe.llm.workers import map_arrow
-from wxframe.session import scratch_path
+from wxframe.session import drop_stored, scratch_path, stored
 
 LENGTH = 50
 ANCHOR = 16
@@ -218,14 +218,17 @@ def _common_repeats(docs: DataFrame, shared: DataFrame, common: np.ndarray, fold
     own = (shared.select("doc_id", "key", F.explode("shared").alias("code"))
            .join(F.broadcast(codes), _low("code") == F.col("low"), "left_semi")
            .groupBy("doc_id", "key").agg(F.collect_set("code").alias("shared")))
-    map_arrow(docs.join(own, "doc_id"), _strings, STRING_SCHEMA).write.parquet(f"{folder}/strings")
-    strings = spark.read.parquet(f"{folder}/strings")
-    (strings.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
-     .where("least < greatest").select("string", "least").write.parquet(f"{folder}/least"))
-    return (strings.join(spark.read.parquet(f"{folder}/least"), "string").where("doc_id > least")
-            .groupBy("doc_id", "text_key", F.expr("begin - begin % 32").alias("begin"))
-            .agg(F.expr("bit_or(shiftleft(1L, begin % 32))").alias("repeats"))
-            .select("doc_id", "text_key", F.array("begin").alias("begins"), "repeats"))
+    strings = stored(map_arrow(docs.join(own, "doc_id"), _strings, STRING_SCHEMA), f"{folder}/strings")
+    least = stored(strings.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
+                   .where("least < greatest").select("string", "least"), f"{folder}/least")
+    repeats = stored(strings.join(least, "string").where("doc_id > least")
+                     .groupBy("doc_id", "text_key", F.expr("begin - begin % 32").alias("begin"))
+                     .agg(F.expr("bit_or(shiftleft(1L, begin % 32))").alias("repeats"))
+                     .select("doc_id", "text_key", F.array("begin").alias("begins"), "repeats"),
+                     f"{folder}/common-repeats")
+    drop_stored(spark, f"{folder}/strings")
+    drop_stored(spark, f"{folder}/least")
+    return repeats
 
 
 def _low(code: str) -> Column:
@@ -245,17 +248,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     named = docs.where("doc_id IS NOT NULL")
     shared = shared_hashes(named, _anchor_sets, lambda sizes, shared: shared)
-    shared.where(F.size("shared") > 0).distinct().write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    shared = stored(shared.where(F.size("shared") > 0).distinct(), f"{folder}/shared")
     common = (shared.select(F.explode("shared").alias("code")).groupBy(_low("code").alias("low")).count()
               .where(F.col("count") > COMMON).select("low").toArrow()["low"].to_numpy())
     named = named.select("doc_id", "text", text_key)
     passages = map_arrow(named.join(shared.select("doc_id", "key", "shared"), "doc_id"),
                          _passages(spark.sparkContext.broadcast(common)), PASSAGE_SCHEMA)
-    repeats = map_arrow(passages.repartition("anchor").sortWithinPartitions("anchor"),
-                        _find_repeats, REPEAT_SCHEMA)
+    repeats = stored(map_arrow(passages.repartition("anchor").sortWithinPartitions("anchor"),
+                               _find_repeats, REPEAT_SCHEMA), f"{folder}/repeats")
     if len(common):
         repeats = repeats.union(_common_repeats(named, shared.select("doc_id", "key", "shared"), common, folder))
+    drop_stored(spark, f"{folder}/shared")
     of_doc = repeats.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("begins", "repeats")).alias("repeats"))
     both = docs.select("*", text_key).join(of_doc, ["doc_id", "text_key"], "left")
