@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 import os
 import random
 import re
@@ -122,19 +124,62 @@ def test_quality_measures(docs, no_docs, rows):
     assert quality_rules.keep_good_documents(no_docs).count() == 0
 
 
-def test_scores_learn_word_order_of_bytes(spark, no_docs):
+def plain_scores(texts):
+    """Scores of (text, held_out) by a suffix tree of plain dictionaries."""
+    tree = suffix_tree_model
+    read = lambda text: [*words(text), None]
+    counts = Counter(tuple(w[k:k + n]) for t, held in texts if not held for w in [read(t)]
+                     for n in range(1, tree.DEPTH + 2) for k in range(len(w) - n + 1))
+    total = sum(n for run, n in counts.items() if len(run) == 1)
+    scale = total + 0.5 * (sum(len(run) == 1 for run in counts) + 1)
+    after = defaultdict(dict)
+    for run, n in counts.items():
+        if n > 1:
+            after[run[:-1]][run[-1]] = n
+
+    @functools.cache
+    def escape(context):
+        return 1 - sum(n - tree.DISCOUNT for n in after[context].values()) / counts[context]
+
+    def own(context, word):
+        n = after[context].get(word, tree.DISCOUNT)
+        return (n - tree.DISCOUNT) / counts[context] + escape(context) * chance(context[1:], word)
+
+    @functools.cache
+    def retained(context):
+        if counts[context] < tree.LEAST_COUNT or not after[context]:
+            return False
+        saved = sum(n * math.log(own(context, w) / chance(context[1:], w)) for w, n in after[context].items())
+        rest = counts[context] - sum(after[context].values())
+        return saved + rest * math.log(escape(context)) >= tree.LEAST_DIVERGENCE * counts[context]
+
+    def chance(context, word):
+        if not context:
+            return (counts[word,] + 0.5) / scale
+        return own(context, word) if retained(context) else chance(context[1:], word)
+
+    for text, _ in texts:
+        w = read(text)
+        yield (len(w), sum(counts[x,] > 0 for x in w), sum(math.log10((counts[x,] + 0.5) / scale) for x in w),
+               sum(math.log10(chance(tuple(w[max(0, k - tree.DEPTH):k]), x)) for k, x in enumerate(w)))
+
+
+def test_scores_equal_a_plain_suffix_tree(spark, docs, no_docs, rows):
     rng = random.Random(2)
-    text = lambda: " ".join(rng.choice(["alpha", "beta", "gammadelta"]) for _ in range(200))
-    made_up = [(k, text(), k % 5 == 1) for k in range(60)]
-    made_up += [(60, "zq xj kv", True), (61, None, True), (None, "alpha", False)]
+    text = lambda: " ".join(rng.choice(["alpha", "Beta", "gamma delta", "one two three"]) for _ in range(100))
+    made_up = [(k, text(), k % 5 == 1) for k in range(40)] + [(d, t, k % 4 == 1) for k, (d, t, *_) in enumerate(rows)]
     got = suffix_tree_model.score_texts(
-        spark.createDataFrame(made_up, "doc_id long, text string, held_out boolean")).collect()
-    held = [r for r in got if r.held_out and r.n_tokens > 100]
-    assert all(r.score / r.n_tokens > -0.6 for r in held)  # three words: log10(3) is 0.48
-    odd = next(r for r in got if r.doc_id == 60)
-    assert odd.n_known == 1 and odd.score / odd.n_tokens < -4
-    assert next(r for r in got if r.doc_id == 61).n_tokens == 1
+        spark.createDataFrame(made_up, "doc_id long, text string, held_out boolean").repartition(3)).collect()
+    order = lambda row: tuple(-1 if x is None else x for x in row)
+    want = sorted(((d, held, *scores) for (d, _, held), scores in zip(made_up, plain_scores([r[1:] for r in made_up]))),
+                  key=order)
+    got = sorted(((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.base_score, r.score) for r in got), key=order)
+    assert [r[:4] for r in got] == [r[:4] for r in want]
+    assert np.allclose([r[4:] for r in got], [r[4:] for r in want], rtol=1e-9)
+    assert sum(r[5] for r in want if r[1]) > sum(r[4] for r in want if r[1]) + 100  # contexts help with new texts
     assert suffix_tree_model.score_texts(no_docs.select("doc_id", "text", F.lit(True).alias("held_out"))).count() == 0
+    untrained = suffix_tree_model.score_texts(docs.select("doc_id", "text", F.lit(True).alias("held_out")))
+    assert all(r.n_known == 0 and r.score == r.base_score == 0 for r in untrained.collect())
 
 
 def test_contexts_count_at_any_size_of_the_corpus(spark):
@@ -142,7 +187,7 @@ def test_contexts_count_at_any_size_of_the_corpus(spark):
     made_up += [(k, "lorem " * 10_000, False) for k in range(20, 40)] + [(99, "vwxyz", True)]
     got = suffix_tree_model.score_texts(
         spark.createDataFrame(made_up, "doc_id long, text string, held_out boolean").repartition(4))
-    assert got.where("held_out").first().score > -7  # by single bytes, about -20
+    assert got.where("held_out").first().score > -7  # by word frequencies, about -8
     assert got.count() == 41
 
 
