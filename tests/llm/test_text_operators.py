@@ -149,8 +149,8 @@ def plain_scores(texts):
     def retained(context):
         if counts[context] < tree.LEAST_COUNT or not after[context]:
             return False
-        saved = sum(n * math.log(own(context, w) / chance(context[1:], w)) for w, n in after[context].items())
-        rest = counts[context] - sum(after[context].values())
+        saved = sum((n - 1) * math.log(own(context, w) / chance(context[1:], w)) for w, n in after[context].items())
+        rest = counts[context] - sum(n - 1 for n in after[context].values())
         return saved + rest * math.log(escape(context)) >= tree.LEAST_DIVERGENCE * counts[context]
 
     def chance(context, word):
