@@ -182,6 +182,16 @@ def test_scores_equal_a_plain_suffix_tree(spark, docs, no_docs, rows):
     assert all(r.n_known == 0 and r.score == r.base_score == 0 for r in untrained.collect())
 
 
+def test_rare_runs_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_model, "FREQUENT_RUN_SHARE", 0.02)
+    rng = random.Random(3)
+    made_up = [(k, " ".join(rng.choice(["alpha", "gamma delta", "one two three"]) for _ in range(60)), k % 5 == 1)
+               for k in range(30)]
+    got = suffix_tree_model.score_texts(spark.createDataFrame(made_up, "doc_id long, text string, held_out boolean"))
+    want = [x[3] for x in plain_scores([r[1:] for r in made_up])]
+    assert np.allclose([r.score for r in got.orderBy("doc_id").collect()], want, rtol=1e-9)
+
+
 def test_contexts_count_at_any_size_of_the_corpus(spark):
     made_up = [(k, "lorem " * 10_000 + "vwxyz", False) for k in range(20)]
     made_up += [(k, "lorem " * 10_000, False) for k in range(20, 40)] + [(99, "vwxyz", True)]
@@ -237,6 +247,21 @@ def test_similar_groups(docs, no_docs, rows):
     assert jaccard_join.similar_groups(no_docs).count() == 0
 
 
+def test_candidate_pairs_come_some_at_a_time():
+    rng = np.random.default_rng(1)
+    common = np.arange(118, dtype=np.uint64)
+    # Every two sets are nearly similar enough.
+    sets = [np.append(common, rng.integers(1000, 1 << 60, 22, dtype=np.uint64)) for _ in range(300)]
+    tree = jaccard_join.SignatureTree(sets)
+    bitmaps, spare = tree.levels[0][0], tree.levels[0][3]
+    room = lambda a, b: int(np.bitwise_count(bitmaps[a] & bitmaps[b]).sum() + min(spare[a], spare[b]))
+    want = {(a, b) for b in range(300) for a in range(b) if 7 * room(a, b) >= 3 * 280}
+    found = list(tree.candidates(np.arange(300)))
+    assert len(want) > 2 * jaccard_join.PAIRS_AT_ONCE >= 2 * max(map(len, found))
+    pairs = [tuple(p) for some in found for p in some.tolist()]
+    assert len(pairs) == len(want) and set(pairs) == want
+
+
 def without_repeats(rows, doc, text):
     """The text's bytes outside 50-byte strings that earlier documents have."""
     text = (text or "").encode()
