@@ -35,6 +35,7 @@ SHINGLE_WORDS = 5
 SIGNATURE_BITS = 2048
 FANOUT = 8
 MEMBERS_AT_ONCE = 2048
+PAIRS_AT_ONCE = 1 << 12
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -69,31 +70,34 @@ class SignatureTree:
             self.levels.append((np.bitwise_or.reduceat(bitmaps, at), np.minimum.reduceat(low, at),
                                 np.maximum.reduceat(high, at), np.maximum.reduceat(spare, at)))
 
-    def candidates(self, group: np.ndarray) -> np.ndarray:
-        """Pairs of sets that may link and are in different groups so far."""
-        pairs = np.zeros((1, 2), np.int64)
-        for level in range(len(self.levels) - 1, -1, -1):
-            bitmaps, low, high, spare = self.levels[level]
-            width = FANOUT ** level
-            at = np.arange(0, len(group), width)
-            first, last = np.minimum.reduceat(group, at), np.maximum.reduceat(group, at)
-            found = []
-            for k in range(0, len(pairs), 1 << 14):
-                a, b = pairs[k:k + (1 << 14)].T
-                done = (first[a] == last[a]) & (first[b] == last[b]) & (first[a] == first[b])
-                sized = (4 * high[a] >= 3 * low[b]) & (4 * high[b] >= 3 * low[a]) & ~done
-                a, b = a[sized], b[sized]
-                room = np.bitwise_count(bitmaps[a] & bitmaps[b]).sum(axis=1) + np.minimum(spare[a], spare[b])
-                fits = 7 * room >= 3 * (low[a] + low[b])
-                found.append(np.stack([a[fits], b[fits]], axis=1))
-            pairs = np.concatenate(found)
-            if level:
-                below = len(self.levels[level - 1][0])
-                step = np.arange(FANOUT)
-                a = np.repeat(pairs[:, :1] * FANOUT + step, FANOUT, axis=1).ravel()
-                b = np.tile(pairs[:, 1:] * FANOUT + step, FANOUT).ravel()
-                pairs = np.stack([a, b], axis=1)[(a <= b) & (b < below)]
-        return pairs[pairs[:, 0] < pairs[:, 1]]
+    def candidates(self, group: np.ndarray) -> Iterator[np.ndarray]:
+        """Pairs of sets that may link and are in different groups so far, some at a time.
+
+        The pairs opened last are searched first, so few wait at any time.
+        """
+        top = len(self.levels) - 1
+        waiting = [(top, np.zeros((1, 2), np.int64))]
+        ends = [(np.minimum.reduceat(group, at), np.maximum.reduceat(group, at))
+                for at in (np.arange(0, len(group), FANOUT ** level) for level in range(top + 1))]
+        step = np.arange(FANOUT)
+        while waiting:
+            level, pairs = waiting.pop()
+            if len(pairs) > PAIRS_AT_ONCE:
+                waiting.append((level, pairs[PAIRS_AT_ONCE:]))
+            a, b = pairs[:PAIRS_AT_ONCE].T
+            (bitmaps, low, high, spare), (first, last) = self.levels[level], ends[level]
+            done = (first[a] == last[a]) & (first[b] == last[b]) & (first[a] == first[b])
+            sized = (4 * high[a] >= 3 * low[b]) & (4 * high[b] >= 3 * low[a]) & ~done
+            a, b = a[sized], b[sized]
+            room = np.bitwise_count(bitmaps[a] & bitmaps[b]).sum(axis=1) + np.minimum(spare[a], spare[b])
+            fits = 7 * room >= 3 * (low[a] + low[b])
+            a, b = a[fits], b[fits]
+            if not level:
+                yield np.stack([a, b], axis=1)[a < b]
+            elif len(a):
+                a = np.repeat(a[:, None] * FANOUT + step, FANOUT, axis=1).ravel()
+                b = np.tile(b[:, None] * FANOUT + step, FANOUT).ravel()
+                waiting.append((level - 1, np.stack([a, b], axis=1)[(a <= b) & (b < len(self.levels[level - 1][0]))]))
 
 
 def link_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -118,8 +122,9 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
         try_link(0, k)
     group = np.array([root(k) for k in range(len(sets))])
     if len(np.unique(group)) > 1:
-        for a, b in SignatureTree(sets).candidates(group).tolist():
-            try_link(a, b)
+        for pairs in SignatureTree(sets).candidates(group):
+            for a, b in pairs.tolist():
+                try_link(a, b)
     return np.array([root(k) for k in range(len(sets))])
 
 
