@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from wxframe.operators import aggregates, filters, profiles, rankings, reports
@@ -302,3 +303,14 @@ def test_coverage_gaps_skip_impossible_dates(spark):
             ("S2", "20001399", "TMAX", 10, "", "0", 2000)]   # no such day
     got = [tuple(r) for r in aggregates.station_coverage_gaps(obs(spark, rows)).collect()]
     assert got == [(2000, "S1", "TMAX", "20000101", "20000103", 2, 1, 1)]
+
+
+@pytest.mark.parametrize("find", [profiles.conflicting_readings, profiles.duplicate_readings])
+def test_rows_are_dealt_out_before_nearly_unique_keys_are_grouped(spark, capsys, monkeypatch, find):
+    monkeypatch.setattr(profiles, "ROWS_IN_PART", 7)
+    df = obs(spark, [(f"S{k % 15}", "d", "TMAX", k // 20, "", "0", 2000) for k in range(40)] * 2)
+    found = find(df)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert found.count() == (15 if find is profiles.conflicting_readings else 40 - 10)

@@ -2,13 +2,16 @@
 
 These count rows by year, element, flag or cleaning rule, find repeated
 deliveries, disagreeing or self-contradicting readings, physically
-impossible valid readings and non-canonical codes.  The aggregations all
-have a partial step before the shuffle and none materialises a group; the
+impossible valid readings and non-canonical codes.  Aggregations with few
+groups have a partial step before the shuffle; those with nearly a group for
+each row are dealt out first.  None materialises a group; the
 impossible-reading check is a plain filter.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ from wxframe.schema import (
     RULE_NO_SOURCE,
 )
 
+ROWS_IN_PART = 1 << 19
+
 
 def _blank_as_empty(c: str):
     return F.coalesce(F.col(c), F.lit(""))
@@ -73,10 +78,19 @@ def source_flag_counts(obs: DataFrame) -> DataFrame:
             .select("year", "s_flag", has_source().alias("sourced"), "n_rows"))
 
 
+def small_parts(obs: DataFrame) -> int:
+    """How many parts to deal rows into before grouping them by keys that are nearly all new.
+
+    Grouped where they are read, such rows would all stay in the memory of the
+    task that reads the file.
+    """
+    return max(1, math.ceil(obs.count() / ROWS_IN_PART))
+
+
 def duplicate_readings(obs: DataFrame) -> DataFrame:
     """Rows that occur more than once (all nine columns equal, NULL equal to
     NULL, '' distinct from NULL), with the number of copies."""
-    return (obs.groupBy(*OBS_COLUMNS)
+    return (obs.repartition(small_parts(obs), *OBS_COLUMNS).groupBy(*OBS_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
@@ -84,13 +98,12 @@ def duplicate_readings(obs: DataFrame) -> DataFrame:
 def conflicting_readings(obs: DataFrame) -> DataFrame:
     """(station_id, dt, element) triples whose valid readings disagree.
 
-    Readings are first reduced to distinct values per triple (a partial
-    aggregate that also collapses exact repeats, so a triple repeated
-    millions of times ships one row per value and map task), then counted
-    per triple.
+    Readings are dealt out by triple, then reduced to distinct values and
+    counted without a further shuffle.
     """
     keys = ["station_id", "dt", "element"]
-    values = valid_readings(obs).select(*keys, "value").distinct()
+    parts = small_parts(obs)
+    values = valid_readings(obs).select(*keys, "value").repartition(parts, *keys).distinct()
     return (values.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_values"),
                  F.min("value").alias("min_value"),
