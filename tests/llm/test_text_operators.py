@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -322,6 +323,20 @@ def test_a_passage_in_many_documents_does_not_meet_in_one_task(spark, monkeypatc
     assert got == want and largest[0] <= 1000
 
 
+def test_anchors_of_many_documents_take_bounded_memory():
+    data = np.random.default_rng(5).integers(97, 123, 1 << 22, np.uint8)
+    offsets = np.arange(0, len(data) + 1, 1 << 12)
+    tracemalloc.start()
+    found = repeated_text._anchor_sets(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * len(data)
+    assert len(found) == len(offsets) - 1
+    for k in (0, 500, 1023):
+        alone, = repeated_text._anchor_sets(data[offsets[k]:offsets[k + 1]], np.array([0, 1 << 12]))
+        assert np.array_equal(found[k], alone)
+
+
 def test_earlier_passages_are_cut_out(docs, no_docs, rows):
     short = [r for r in rows if len(r[1] or "") < 6000]
     got = repeated_text.remove_repeats(docs).collect()
