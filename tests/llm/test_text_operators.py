@@ -25,6 +25,7 @@ from wxframe.llm import (
     quality_rules,
     repeated_text,
     sharding,
+    shared_hashes,
     suffix_tree_model,
     text_encoding,
     token_files,
@@ -269,6 +270,17 @@ def test_similar_groups(docs, no_docs, rows):
     assert jaccard_join.similar_groups(no_docs).count() == 0
 
 
+def test_no_range_of_hashes_takes_the_documents_of_all_blocks(spark):
+    ids = [None, 7, 7, *range(100, 197)]  # one may be null or repeat
+    docs = spark.createDataFrame([(k, f"text {k}") for k in ids], "doc_id long, text string").repartition(20)
+    hashes = lambda data, offsets: [np.arange(3, dtype=np.uint64) << np.uint64(32)] * (len(offsets) - 1)
+    sent = workers.map_arrow(docs, shared_hashes._send(128, hashes), shared_hashes.SENT_SCHEMA)
+    heads = sent.where("doc_ids IS NOT NULL").select("range", "block", "doc_ids").collect()
+    assert Counter(k for r in heads for k in r.doc_ids) == Counter(ids)
+    assert len(heads) == len({r.block for r in heads}) == 20
+    assert max(Counter(r.range for r in heads).values()) < 5
+
+
 def test_candidate_pairs_come_some_at_a_time():
     rng = np.random.default_rng(1)
     common = np.arange(118, dtype=np.uint64)
