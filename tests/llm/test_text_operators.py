@@ -70,6 +70,15 @@ def test_odd_pieces_are_encoded_as_in_the_whole_text(vocabularies, name):
     assert [x.tolist() for x in encoder.encode_texts(texts)] == want
 
 
+def test_columns_of_tokens_decode_as_each_list_does(vocabularies):
+    encoder = codec(vocabularies["byte_bpe_50k"])
+    lists = [x.tolist() for x in encoder.encode_texts(["one two", "", "é 中文 <|endoftext|>", " \n"])]
+    lists += [encoder.encode("語")[:1], []]  # a part of a character
+    column = pa.array(lists, pa.list_(pa.int32()))
+    for some in (column, column.slice(1, 3), column.slice(4), column.slice(0, 0)):
+        assert encoder.decode_texts(some).to_pylist() == [encoder.decode(x) for x in some.to_pylist()]
+
+
 def test_encoding_keeps_few_pieces_after_a_task(docs, vocabularies, monkeypatch):
     path = vocabularies["byte_bpe_50k"]
     monkeypatch.setattr(tokenizing, "FIRST_PIECES", 100)

Text encoding: decode columns of token ids at once

Symptom: Encoding and decoding texts takes much CPU time in Python workers, even where all pieces are known.
Evidence: Decoding turned every token id into a Python object before it was looked up. Over 0.10 GB of documents, the job took 1051 CPU seconds a GB, 905 of them in Python.
Fix: Arrow looks up the bytes of all tokens of some rows and joins them for each text. Bytes that are no valid UTF-8 are still replaced, as before.
Effect: at 0.6 GB of input CPU 848 -> 515 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 68 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6455 -> 4386 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 170 -> 109 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 321 -> 262 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -51,8 +51,7 @@ def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(k, ROWS_AT_ONCE)
-                texts = [decoder.decode(x) for x in rows.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([*rows.columns, decoder.decode_texts(rows.column(1))],
                                                  ["doc_id", "token_ids", "text"])
 
     return map_arrow(

@@ -16,6 +16,8 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A space before a visible character starts a new piece in both kinds of
 #: vocabulary; the ranges hold no character that any library counts as space.
@@ -57,6 +59,7 @@ class PieceCodec:
         self.library.no_padding()
         self.kept: dict[str, bytes] = {}
         self._bytes: list[bytes] | None = None
+        self._byte_strings: pa.BinaryArray | None = None  # the same as a column
         self.mark = self._plain([" " + MARK])[0]
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
@@ -167,6 +170,17 @@ class PieceCodec:
             self.token_bytes(0)
         return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_texts(self, token_ids: pa.ListArray) -> pa.StringArray:
+        """``decode`` of each list, without a Python object for each token."""
+        if self._bytes is None:
+            self.token_bytes(0)
+        if self._byte_strings is None:
+            self._byte_strings = pa.array(self._bytes, pa.binary())
+        ends = np.cumsum([0, *pc.list_value_length(token_ids).to_pylist()]).astype(np.int32)
+        parts = pa.ListArray.from_arrays(pa.array(ends), self._byte_strings.take(token_ids.flatten()))
+        texts = pc.binary_join(parts, b"").to_pylist()
+        return pa.array([x.decode("utf-8", "replace") for x in texts], pa.string())
+
 
 @lru_cache(maxsize=4)
 def codec(path: str) -> PieceCodec:
